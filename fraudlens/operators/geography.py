@@ -190,3 +190,19 @@ SELECT *, CAST(CASE WHEN impossible_travel THEN 50 ELSE 0 END + CASE WHEN countr
   + CASE WHEN new_country THEN 20 ELSE 0 END AS INTEGER) AS geo_risk_score
 FROM f
 """
+
+
+def geo_alerts(txns: DataFrame, accounts: DataFrame, seconds: int = 3600,
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Transactions that end a country hop or a flagged impossible-travel pair."""
+    base = _customer_rows(txns, accounts).select("transaction_id", "customer_id",
+                                                 "location_country", "_m")
+    hops = hop_flags(base, seconds, bucket_seconds)
+    travel = (impossible_travel(txns, accounts, bucket_seconds=bucket_seconds)
+              .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
+    out = (base.select("transaction_id", "customer_id").join(hops, "transaction_id", "left")
+           .join(travel, "transaction_id", "left")
+           .select("transaction_id", "customer_id",
+                   F.coalesce("country_hop", F.lit(False)).alias("country_hop"),
+                   F.coalesce("_it", F.lit(False)).alias("impossible_travel")))
+    return out.where(F.col("country_hop") | F.col("impossible_travel"))
