@@ -385,3 +385,8 @@ SELECT * FROM (
 def rank_rows(df: DataFrame, name: str, *order) -> DataFrame:
     """Number an already bounded (top-k) result 1..n in the given order."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+DISTINCT_TRANSACTIONS_SQL = """
+SELECT DISTINCT * FROM txns
+"""
