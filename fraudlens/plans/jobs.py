@@ -145,3 +145,27 @@ __all__ = ["dedupe_transactions", "load_landing_transactions", "label_transactio
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
            "merge_late_labels", "F"]
+
+
+def generate_sample_dataset(spark: SparkSession, path: str, copies: int = 1) -> DataFrame:
+    """Generate related tables ``copies`` times the dataset's size, write them, and report
+    load checks (row counts and fraud rates) read back from what was written."""
+    from fraudlens.operators import generate
+    t = load(spark, path)
+    base = run_dir(spark, "generate_sample_dataset")
+    tables = generate.generate_dataset(t.customers, t.accounts, t.merchants, t.txns, copies)
+    written = {}
+    for name, df in tables.items():
+        write_parquet(df, f"{base}/{name}")
+        written[name] = spark.read.parquet(f"{base}/{name}")
+    return generate.load_checks(written)
+
+
+def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """Recompute the five dashboard panels and write them as one panel table."""
+    from fraudlens.operators import dashboard
+    t = load(spark, path)
+    out = run_dir(spark, "refresh_dashboard") + "/panels"
+    panels = dashboard.dashboard_panels(t.customers, t.accounts, t.txns, t.fraud_labels, t.alerts)
+    write_parquet(dashboard.panel_rows(panels), out, partition_by=["panel"])
+    return spark.read.parquet(out).select("panel", "position", "payload")
