@@ -231,12 +231,14 @@ IPV6_PATTERN = r"^[0-9A-Fa-f:]+$"
 
 
 def _patterns(v: Column) -> dict[str, Column]:
+    # Digits and colons are only counted for values that pass the cheap character test,
+    # so long free-text columns are not rewritten.
     digits = F.length(F.regexp_replace(v, "[^0-9]", ""))
     colons = F.length(v) - F.length(F.regexp_replace(v, ":", ""))
     return {
         "email": v.rlike(EMAIL_PATTERN),
-        "phone": v.rlike(PHONE_PATTERN) & (digits >= 10) & (digits <= 15),
-        "ip": v.rlike(IPV4_PATTERN) | (v.rlike(IPV6_PATTERN) & (colons >= 2)),
+        "phone": F.when(v.rlike(PHONE_PATTERN), (digits >= 10) & (digits <= 15)).otherwise(False),
+        "ip": v.rlike(IPV4_PATTERN) | F.when(v.rlike(IPV6_PATTERN), colons >= 2).otherwise(False),
     }
 
 
