@@ -12,12 +12,11 @@ LABEL_COLUMNS = ("label_id", "is_fraud", "fraud_type", "confidence_score", "dete
 def distinct_transactions(txns: DataFrame) -> DataFrame:
     """One row per transaction_id.
 
-    Replayed rows are exact copies of the original (all columns equal), so a
-    plain ``distinct`` over the selected columns keeps one per id. It runs as a
-    hash aggregate that drops copies map-side, where de-duplicating on the id
-    alone would sort every row to pick a first copy.
+    Replayed rows are exact copies, so any copy will do. De-duplicating on the
+    id (rather than on whole rows) lets the optimizer drop every column the
+    caller does not use before the shuffle.
     """
-    return txns.distinct()
+    return txns.dropDuplicates(["transaction_id"])
 
 
 def current_labels(labels: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
