@@ -113,3 +113,46 @@ def previous_row(df: DataFrame, key: str, micros: str, id_col: str, payload: lis
     return (rows.join(carried, [key, BUCKET], "inner")
             .withColumn(name, F.coalesce(F.lag(record).over(within), F.col("_carry")))
             .drop(BUCKET, "_carry"))
+
+
+def window_totals(rows: DataFrame, keys: list[str], micros: str, id_col: str,
+                  lookback_seconds: int, sums: dict[str, Column] | None = None,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  count_name: str = "window_count") -> DataFrame:
+    """Per row: count (and sums) over the window ending at it.
+
+    The window of row t holds the rows u of the same ``keys`` with
+    t.time - span <= u.time and u not after t in (time, id) order. Each total is
+    a running total at t minus the running total at a probe row placed at
+    t.time - span, so only incremental (unbounded-preceding) frames are used and
+    the cost does not grow with how many rows a window holds. Returns ``id_col``,
+    the count and the sums, one row per input row.
+    """
+    sums = sums or {}
+    names = list(sums)
+    span = lookback_seconds * MICROS
+    size = max(bucket_seconds, lookback_seconds)
+    base = rows.select(*keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"),
+                       *[sums[n].alias("_v_" + n) for n in names])
+    b = lookback_buckets(base, "_t", lookback_seconds, size)
+    data = b.select(*keys, BUCKET, "_t", F.lit(1).alias("_kind"), F.col("_id").alias("_target"),
+                    (~F.col(CONTEXT)).alias("_own"), *["_v_" + n for n in names])
+    probes = b.where(~F.col(CONTEXT)).select(
+        *keys, BUCKET, (F.col("_t") - F.lit(span)).alias("_t"), F.lit(0).alias("_kind"),
+        F.col("_id").alias("_target"), F.lit(True).alias("_own"),
+        *[F.lit(None).cast(base.schema["_v_" + n].dataType).alias("_v_" + n) for n in names])
+    both = data.unionByName(probes)
+    running = (Window.partitionBy(*keys, BUCKET).orderBy("_t", "_kind", "_target")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = both.select(
+        *keys, BUCKET, "_kind", "_target", "_own",
+        F.sum("_kind").over(running).alias("_rc"),
+        *[F.sum("_v_" + n).over(running).alias("_rs_" + n) for n in names])
+    sign = F.when(F.col("_kind") == 1, 1).otherwise(-1)
+    out = (totals.where(F.col("_own"))
+           .groupBy(*keys, BUCKET, "_target")
+           .agg(F.sum(F.col("_rc") * sign).cast("long").alias(count_name),
+                *[(F.sum(F.when(F.col("_kind") == 1, F.col("_rs_" + n)))
+                   - F.coalesce(F.sum(F.when(F.col("_kind") == 0, F.col("_rs_" + n))), F.lit(0)))
+                  .alias(n) for n in names]))
+    return out.select(F.col("_target").alias(id_col), count_name, *names)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from fraudlens.functions.expressions import haversine_km, ts_micros
 from fraudlens.functions.model import customer_transactions
 from fraudlens.functions.sequence import (BUCKET, CONTEXT, DEFAULT_BUCKET_SECONDS, MICROS,
-                                          bucket_of, earlier_within, lookback_buckets,
-                                          previous_row, same_time_up_to)
+                                          bucket_of, lookback_buckets, previous_row,
+                                          window_totals)
 from fraudlens.functions.sqltext import distinct_txns_cte
 
 
@@ -135,17 +135,18 @@ def hop_flags(rows: DataFrame, seconds: int = 3600,
     """Per row of ``rows`` (transaction_id, customer_id, location_country, _m): whether an
     earlier transaction of the customer within ``seconds`` has another non-NULL country.
 
-    Uses the smallest and largest country in the look-back window instead of pairs.
+    Located transactions in the window minus those in the same country: a
+    positive difference means another country. Both are running-total counts.
     """
-    b = lookback_buckets(rows, "_m", seconds, max(bucket_seconds, seconds))
-    before = earlier_within("customer_id", "_m", seconds)
-    ties = same_time_up_to("customer_id", "_m", "transaction_id")
-    c = F.col("location_country")
-    lo = F.least(F.min(c).over(before), F.min(c).over(ties))
-    hi = F.greatest(F.max(c).over(before), F.max(c).over(ties))
-    hop = c.isNotNull() & ((lo != c) | (hi != c))
-    return (b.select("transaction_id", CONTEXT, F.coalesce(hop, F.lit(False)).alias("country_hop"))
-            .where(~F.col(CONTEXT)).drop(CONTEXT))
+    located = rows.where(F.col("location_country").isNotNull())
+    everyone = window_totals(located, ["customer_id"], "_m", "transaction_id", seconds,
+                             bucket_seconds=bucket_seconds, count_name="_all")
+    same = window_totals(located, ["customer_id", "location_country"], "_m", "transaction_id",
+                         seconds, bucket_seconds=bucket_seconds, count_name="_same")
+    hops = everyone.join(same, "transaction_id").select(
+        "transaction_id", (F.col("_all") > F.col("_same")).alias("country_hop"))
+    return rows.select("transaction_id").join(hops, "transaction_id", "left").select(
+        "transaction_id", F.coalesce("country_hop", F.lit(False)).alias("country_hop"))
 
 
 def geo_risk_score(txns: DataFrame, accounts: DataFrame,

@@ -10,7 +10,8 @@ Rules, in the order they are scored:
 * after_hours  - at night (22:00 up to 06:00) with likelihood + geo points >= 5.
 
 Velocity and geographic need the transaction's customer (from accounts).
-Both windows come from one pass over (customer, time bucket) partitions.
+Window counts are running-total differences over (customer, time bucket)
+partitions, so their cost does not depend on how dense a window is.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from fraudlens.functions.expressions import is_night, ts_micros
 from fraudlens.functions.model import distinct_transactions, with_customer
 from fraudlens.functions.scoring import GEO_SQL, LIKELIHOOD_SQL, geo_points, likelihood_points
-from fraudlens.functions.sequence import (CONTEXT, DEFAULT_BUCKET_SECONDS, earlier_within,
-                                          lookback_buckets, same_time_up_to)
+from fraudlens.functions.sequence import DEFAULT_BUCKET_SECONDS, window_totals
 from fraudlens.functions.sqltext import distinct_txns_cte
-from fraudlens.operators.geography import IMPOSSIBLE_TRAVEL_SQL, impossible_travel
+from fraudlens.operators.geography import IMPOSSIBLE_TRAVEL_SQL, hop_flags, impossible_travel
 
 RULE_SCORES = {"geographic": 90, "high_value": 85, "velocity": 80, "after_hours": 65}
 RULE_NAMES = sorted(RULE_SCORES)
@@ -51,20 +51,13 @@ def rule_flags(txns: DataFrame, accounts: DataFrame,
     known = (rows.where(F.col("customer_id").isNotNull())
              .select("transaction_id", "customer_id", "location_country",
                      ts_micros("transaction_timestamp").alias("_m")))
-    span = max(settings.velocity_seconds, settings.geo_seconds)
-    b = lookback_buckets(known, "_m", span, max(settings.bucket_seconds, span))
-    ties = same_time_up_to("customer_id", "_m", "transaction_id")
-    vel_frame = earlier_within("customer_id", "_m", settings.velocity_seconds)
-    geo_frame = earlier_within("customer_id", "_m", settings.geo_seconds)
-    c = F.col("location_country")
-    lo = F.least(F.min(c).over(geo_frame), F.min(c).over(ties))
-    hi = F.greatest(F.max(c).over(geo_frame), F.max(c).over(ties))
-    windowed = (b.select(
-        "transaction_id", CONTEXT,
-        ((F.count(F.lit(1)).over(vel_frame) + F.count(F.lit(1)).over(ties))
-         >= settings.velocity_count).alias("_vel"),
-        F.coalesce(c.isNotNull() & ((lo != c) | (hi != c)), F.lit(False)).alias("_hop"))
-        .where(~F.col(CONTEXT)).drop(CONTEXT))
+    velocity = window_totals(known, ["customer_id"], "_m", "transaction_id",
+                             settings.velocity_seconds, bucket_seconds=settings.bucket_seconds)
+    hops = hop_flags(known, settings.geo_seconds, settings.bucket_seconds)
+    windowed = (velocity.select("transaction_id", (F.col("window_count") >= settings.velocity_count)
+                                .alias("_vel"))
+                .join(hops.select("transaction_id", F.col("country_hop").alias("_hop")),
+                      "transaction_id"))
     travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds)
               .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
     out = rows.join(windowed, "transaction_id", "left").join(travel, "transaction_id", "left")

@@ -4,7 +4,8 @@ The window ending at transaction t holds the customer's transactions u with
 t.time - span <= u.time and u not after t in (time, transaction_id) order, so
 both bounds are inclusive and equal times are split by id. Windows are
 computed per (customer, time bucket) with context rows copied across bucket
-edges, so a very busy customer is spread over many tasks.
+edges, so a very busy customer is spread over many tasks, and window sizes are
+differences of running totals, so a dense window costs no more than a sparse one.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.expressions import fraud_flag, ts_micros
 from fraudlens.functions.model import current_labels, customer_transactions
-from fraudlens.functions.sequence import (CONTEXT, DEFAULT_BUCKET_SECONDS, earlier_within,
-                                          lookback_buckets, same_time_up_to)
+from fraudlens.functions.sequence import (BUCKET, DEFAULT_BUCKET_SECONDS, MICROS, bucket_of,
+                                          lookback_buckets, window_totals)
 from fraudlens.functions.sqltext import distinct_txns_cte, latest_label_cte
 
 AMOUNT_SUM = "decimal(22,2)"
@@ -23,29 +24,37 @@ AMOUNT_SUM = "decimal(22,2)"
 
 def burst_windows(rows: DataFrame, key: str = "customer_id", seconds: int = 300,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  flag: str | None = None) -> DataFrame:
-    """Per row of ``rows``: size, amount and channels of the window ending at it.
+                  flag: str | None = None, min_count: int | None = None) -> DataFrame:
+    """Per row of ``rows``: size and amount of the window ending at it, and for rows whose
+    window holds at least ``min_count`` rows also its channels (and any_flag).
 
     ``rows`` needs transaction_id, ``key``, transaction_timestamp, amount and
-    channel (and the boolean column ``flag`` when given, reported as any_flag).
+    channel (and the boolean column ``flag`` when given). Sizes and amounts are
+    running totals (cost independent of window density); channels are gathered
+    only for burst rows, by an interval join on (key, span-long time bucket).
     """
     m = "_m"
-    b = lookback_buckets(rows.withColumn(m, ts_micros("transaction_timestamp")), m,
-                         seconds, max(bucket_seconds, seconds))
-    before = earlier_within(key, m, seconds)
-    ties = same_time_up_to(key, m, "transaction_id")
-    out = b.select(
-        "*",
-        (F.count(F.lit(1)).over(before) + F.count(F.lit(1)).over(ties)).alias("burst_count"),
-        (F.coalesce(F.sum("amount").over(before), F.lit(0)) + F.sum("amount").over(ties))
-        .cast(AMOUNT_SUM).alias("burst_amount"),
-        F.array_sort(F.array_union(F.collect_set("channel").over(before),
-                                   F.collect_set("channel").over(ties))).alias("channels"),
-        *([F.coalesce(F.bool_or(flag).over(before), F.lit(False)) | F.bool_or(flag).over(ties)]
-          if flag else []))
-    if flag:
-        out = out.withColumnRenamed(out.columns[-1], "any_flag")
-    return out.where(~F.col(CONTEXT)).drop(CONTEXT, "_bucket", m)
+    base = rows.withColumn(m, ts_micros("transaction_timestamp"))
+    totals = window_totals(base, [key], m, "transaction_id", seconds,
+                           {"burst_amount": F.col("amount")}, bucket_seconds, "burst_count")
+    out = base.join(totals, "transaction_id").withColumn(
+        "burst_amount", F.col("burst_amount").cast(AMOUNT_SUM))
+    if min_count is None:
+        return out.drop(m)
+    ends = out.where(F.col("burst_count") >= min_count)
+    members = lookback_buckets(base.select(key, m, "transaction_id", "channel",
+                                           *([flag] if flag else [])), m, seconds, seconds)
+    a = ends.select(key, m, "transaction_id", bucket_of(F.col(m), seconds).alias(BUCKET)).alias("a")
+    u = members.alias("u")
+    cond = [F.col("a." + key) == F.col("u." + key), F.col("a." + BUCKET) == F.col("u." + BUCKET),
+            F.col("u." + m) >= F.col("a." + m) - F.lit(seconds * MICROS),
+            (F.col("u." + m) < F.col("a." + m))
+            | ((F.col("u." + m) == F.col("a." + m))
+               & (F.col("u.transaction_id") <= F.col("a.transaction_id")))]
+    extra = [F.bool_or(F.coalesce(F.col("u." + flag), F.lit(False))).alias("any_flag")] if flag else []
+    detail = (a.join(u, cond).groupBy(F.col("a.transaction_id").alias("transaction_id"))
+              .agg(F.array_sort(F.collect_set(F.col("u.channel"))).alias("channels"), *extra))
+    return ends.join(detail, "transaction_id").drop(m)
 
 
 def velocity_customers(txns: DataFrame, accounts: DataFrame, seconds: int = 300,
@@ -79,13 +88,13 @@ def velocity_alerts(txns: DataFrame, accounts: DataFrame, labels: DataFrame | No
         rows = (rows.join(lab.select("transaction_id", "is_fraud"), "transaction_id", "left")
                 .withColumn("_fraud", fraud_flag()).drop("is_fraud"))
         flag = "_fraud"
-    w = burst_windows(rows, "customer_id", seconds, bucket_seconds, flag=flag)
+    w = burst_windows(rows, "customer_id", seconds, bucket_seconds, flag=flag, min_count=min_count)
     cols = ["transaction_id", "customer_id",
             F.col("transaction_timestamp").alias("window_end"), "burst_count",
             "burst_amount", "channels"]
     if flag:
         cols.append(F.col("any_flag").alias("any_fraud"))
-    return w.where(F.col("burst_count") >= min_count).select(*cols)
+    return w.select(*cols)
 
 
 def _windows_sql(seconds: int) -> str:
