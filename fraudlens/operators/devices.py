@@ -31,7 +31,7 @@ def _ip_rows(txns: DataFrame) -> DataFrame:
             .withColumn("_m", ts_micros("transaction_timestamp")))
 
 
-# --------------------------------------------------------------------------- D9
+# -------- multi_device_accounts
 def multi_device_accounts(txns: DataFrame, seconds: int = 3600, min_count: int = 2,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Accounts with a window of ``seconds`` holding at least ``min_count`` fingerprints."""
@@ -75,7 +75,7 @@ def _first_ids(rows: DataFrame, keys: list) -> DataFrame:
             .select(F.col("_f.transaction_id").alias("transaction_id")))
 
 
-# --------------------------------------------------------------------------- D10
+# -------- new_device_flags
 def new_device_flags(txns: DataFrame) -> DataFrame:
     """Whether each transaction's fingerprint is new to its account (never the first one).
 
@@ -106,7 +106,7 @@ FROM r x
 """
 
 
-# --------------------------------------------------------------------------- D11
+# -------- shared_devices
 def shared_devices(txns: DataFrame, min_accounts: int = 2) -> DataFrame:
     """Fingerprints used by at least ``min_accounts`` accounts."""
     rows = _ip_rows(txns)
@@ -127,7 +127,7 @@ GROUP BY device_type, ip_address HAVING COUNT(DISTINCT account_id) >= 2
 """
 
 
-# --------------------------------------------------------------------------- D12
+# -------- ip_changes
 def ip_changes(txns: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Transactions whose IP differs from the account's last known (non-NULL) IP."""
     rows = _ip_rows(txns).select("transaction_id", "account_id", "transaction_timestamp",
@@ -149,7 +149,7 @@ FROM p WHERE previous_ip IS NOT NULL AND previous_ip <> ip_address
 """
 
 
-# --------------------------------------------------------------------------- D13
+# -------- device_location_mismatch
 def device_location_mismatch(txns: DataFrame) -> DataFrame:
     """Transactions whose country differs from where the account first used that fingerprint."""
     rows = _ip_rows(txns).where(F.col("location_country").isNotNull())

@@ -31,7 +31,7 @@ def _customer_rows(txns: DataFrame, accounts: DataFrame) -> DataFrame:
             .withColumn("_m", ts_micros("transaction_timestamp")))
 
 
-# --------------------------------------------------------------------------- D3
+# -------- country_hops
 def country_hops(txns: DataFrame, accounts: DataFrame, seconds: int = 3600,
                  bucket_seconds: int | None = None) -> DataFrame:
     """Every pair (a, b) of one customer's transactions, a before b, at most ``seconds``
@@ -71,7 +71,7 @@ FROM r x JOIN r y ON x.customer_id = y.customer_id
 """
 
 
-# --------------------------------------------------------------------------- D4
+# -------- impossible_travel
 def impossible_travel(txns: DataFrame, accounts: DataFrame, kmh: float = 900,
                       min_km: float = 100,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -117,7 +117,7 @@ FROM d
 """
 
 
-# --------------------------------------------------------------------------- D5
+# -------- first_seen_country_ids
 def first_seen_country_ids(rows: DataFrame) -> DataFrame:
     """Transaction ids that bring a country new to their customer (not the customer's first
     located transaction). ``rows`` holds transaction_id, customer_id, location_country, _m."""

@@ -28,7 +28,7 @@ def new_country_ids(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return first_seen_country_ids(rows)
 
 
-# --------------------------------------------------------------------------- D15
+# -------- takeover_signals
 def takeover_signals(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """A new device together with an unusual amount or a country new to the customer."""
     new_dev = new_device_flags(txns).where(F.col("new_device")).select("transaction_id", "account_id")
@@ -43,7 +43,7 @@ def takeover_signals(txns: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("transaction_id", "account_id", "customer_id", "amount_anomaly", "new_country"))
 
 
-# --------------------------------------------------------------------------- K15
+# -------- indicator_flags
 def indicator_flags(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """All seven indicator flags per distinct transaction."""
     flags = rule_flags(txns, accounts)

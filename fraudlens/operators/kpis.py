@@ -39,7 +39,7 @@ def _labelled(txns: DataFrame, labels: DataFrame, how: str = "left") -> DataFram
         lab.select("transaction_id", "is_fraud", "fraud_type"), "transaction_id", how)
 
 
-# --------------------------------------------------------------------------- K1
+# -------- fraud_kpis
 def fraud_kpis(txns: DataFrame, labels: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fraud rate, total fraud amount and number of affected customers."""
     rows = (_labelled(txns.select("transaction_id", "account_id", "amount"), labels)
@@ -67,7 +67,7 @@ LEFT JOIN accounts a ON t.account_id = a.account_id
 """
 
 
-# --------------------------------------------------------------------------- K2
+# -------- average_transaction_value
 def average_transaction_value(txns: DataFrame) -> DataFrame:
     """Total amount over the number of (distinct) transactions; nothing is netted."""
     agg = distinct_transactions(txns.select("transaction_id", "amount")).agg(
@@ -87,7 +87,7 @@ FROM dt
 """
 
 
-# --------------------------------------------------------------------------- K3
+# -------- alert_resolution_rate
 def alert_resolution_rate(alerts: DataFrame, statuses=("Resolved",)) -> DataFrame:
     """Alerts in a resolved status (exact match) as a percentage of all alert rows."""
     agg = alerts.agg(F.count(F.lit(1)).alias("total_alerts"),
@@ -103,7 +103,7 @@ FROM alerts
 """
 
 
-# --------------------------------------------------------------------------- K4
+# -------- high_risk_ratio
 def high_risk_ratio(customers: DataFrame, above: float = 70) -> DataFrame:
     """Fraction (not percentage) of customers whose risk score is strictly above ``above``."""
     agg = customers.agg(F.count(F.lit(1)).alias("total_customers"),
@@ -121,7 +121,7 @@ FROM customers
 """
 
 
-# --------------------------------------------------------------------------- K5
+# -------- detection_precision
 def detection_precision(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """True positives over alerted, labelled transactions (each transaction once)."""
     alerted = (alerts.where(F.col("transaction_id").isNotNull())
@@ -148,7 +148,7 @@ FROM pos
 """
 
 
-# --------------------------------------------------------------------------- K6
+# -------- top_merchants_by_volume
 def top_merchants_by_volume(merchants: DataFrame, txns: DataFrame, k: int = 10) -> DataFrame:
     """The k merchants with the largest amount of (distinct) transactions."""
     per_merchant = (distinct_transactions(txns.select("transaction_id", "merchant_id", "amount"))
@@ -177,7 +177,7 @@ FROM pm ORDER BY volume_rank LIMIT 10
 """
 
 
-# --------------------------------------------------------------------------- K7
+# -------- repeatedly_flagged_customers
 def repeatedly_flagged_customers(txns: DataFrame, accounts: DataFrame, labels: DataFrame,
                                  as_of=AS_OF, days: int = 30, above: int = 5) -> DataFrame:
     """Customers with more than ``above`` fraud-labelled transactions in (as_of - days, as_of]."""
@@ -205,7 +205,7 @@ GROUP BY a.customer_id HAVING COUNT(*) > 5
 """
 
 
-# --------------------------------------------------------------------------- K8
+# -------- average_amount_by_category
 def average_amount_by_category(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Mean amount of (distinct) transactions per merchant category as stored."""
     per_merchant = (distinct_transactions(txns.select("transaction_id", "merchant_id", "amount"))
@@ -230,7 +230,7 @@ GROUP BY m.category ORDER BY avg_amount DESC, m.category ASC NULLS LAST
 """
 
 
-# --------------------------------------------------------------------------- K9
+# -------- value_text
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A column value as text: plain decimals, 'yyyy-MM-dd HH:mm:ss[.ffffff]', 'yyyy-MM-dd'."""
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
@@ -277,7 +277,7 @@ def profile_table(df: DataFrame) -> DataFrame:
             .orderBy("ordinal"))
 
 
-# --------------------------------------------------------------------------- K10
+# -------- _labelled_known
 def _labelled_known(txns: DataFrame, labels: DataFrame) -> DataFrame:
     return _labelled(txns, labels, "inner")
 
@@ -345,7 +345,7 @@ FROM r GROUP BY band_order ORDER BY band_order
 """
 
 
-# --------------------------------------------------------------------------- K11
+# -------- fraud_rate_month_over_month
 def fraud_rate_month_over_month(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Each month's fraud rate next to the previous calendar month's (gaps are not bridged)."""
     rows = _labelled_known(txns.select("transaction_id", "transaction_timestamp"), labels)
@@ -377,7 +377,7 @@ ORDER BY month DESC
 """
 
 
-# --------------------------------------------------------------------------- K12
+# -------- customer_risk_report
 def customer_risk_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                          labels: DataFrame, alerts: DataFrame, k: int = 100) -> DataFrame:
     """The k riskiest customers with their summary figures and alert counts."""
@@ -395,7 +395,7 @@ def customer_risk_report(customers: DataFrame, accounts: DataFrame, txns: DataFr
                       "fraud_rate_pct", "alert_count").orderBy("risk_rank")
 
 
-# --------------------------------------------------------------------------- K13
+# -------- segment_exposure
 def segment_exposure(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                      labels: DataFrame) -> DataFrame:
     """Customer segments ranked by fraud amount, with fraud measures and mean risk score."""
@@ -417,7 +417,7 @@ def segment_exposure(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
         .orderBy("exposure_rank"))
 
 
-# --------------------------------------------------------------------------- K14
+# -------- outlier_merchants
 def outlier_merchants(merchants: DataFrame, txns: DataFrame, labels: DataFrame,
                       min_txns: int = 20, z: float = 2.0) -> DataFrame:
     """Merchants whose fraud rate is far above the overall rate (one-proportion z-score)."""
@@ -456,7 +456,7 @@ FROM sc JOIN merchants m ON sc.merchant_id = m.merchant_id WHERE sc.z_score > 2
 """
 
 
-# --------------------------------------------------------------------------- K16
+# -------- recent_alerts
 def recent_alerts(alerts: DataFrame, txns: DataFrame, customers: DataFrame,
                   k: int = 50) -> DataFrame:
     """The k newest alerts with their transaction's amount, channel and country and the
@@ -489,7 +489,7 @@ ORDER BY a.alert_timestamp DESC NULLS LAST, a.alert_id DESC
 """
 
 
-# --------------------------------------------------------------------------- K17
+# -------- fraud_pattern_breakdown
 def fraud_pattern_breakdown(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Count and amount of fraud transactions per fraud_type as stored."""
     rows = _labelled_known(txns.select("transaction_id", "amount"), labels).where(fraud_flag())
@@ -507,7 +507,7 @@ GROUP BY cur.fraud_type ORDER BY transaction_count DESC, cur.fraud_type ASC NULL
 """
 
 
-# --------------------------------------------------------------------------- K18
+# -------- access_summary
 def access_summary(access_log: DataFrame) -> DataFrame:
     """Per object read: reads, distinct users, rows read, the top reader, first and last read.
 

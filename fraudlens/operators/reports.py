@@ -43,7 +43,7 @@ def _activity_by(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- R1
+# -------- transaction_summary
 def transaction_summary(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                         labels: DataFrame) -> DataFrame:
     """Per-customer transaction and fraud summary; idle customers keep a row of zeros/NULLs.
@@ -96,7 +96,7 @@ GROUP BY c.customer_id, c.customer_name, c.customer_segment, c.risk_score
 """
 
 
-# --------------------------------------------------------------------------- R2
+# -------- daily_fraud_metrics
 def daily_fraud_metrics(txns: DataFrame, labels: DataFrame, alerts: DataFrame) -> DataFrame:
     """Daily metrics with alert counts, newest day first, keeping the view's alert fan-out.
 
@@ -144,7 +144,7 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 
-# --------------------------------------------------------------------------- R11
+# -------- daily_fraud_metrics_exact
 def daily_fraud_metrics_exact(txns: DataFrame, labels: DataFrame, alerts: DataFrame) -> DataFrame:
     """Daily metrics with every transaction and alert counted once (KPI grain)."""
     lab = current_labels(labels, ("label_id", "labeled_at", "is_fraud"))
@@ -199,7 +199,7 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 
-# --------------------------------------------------------------------------- R3
+# -------- merchant_risk
 def merchant_risk(merchants: DataFrame, txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Per-merchant volume and fraud metrics, idle merchants included, highest rate first."""
     per_merchant = _activity_by(
@@ -232,7 +232,7 @@ ORDER BY fraud_rate_pct DESC NULLS FIRST, m.merchant_id
 """
 
 
-# --------------------------------------------------------------------------- R4
+# -------- total_fraud_amount
 def total_fraud_amount(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Sum of amount over labelled transaction rows marked fraud; NULL when there are none."""
     rows = _labelled_rows(txns.select("transaction_id", "amount"), labels, "inner")
@@ -247,7 +247,7 @@ WHERE l.is_fraud
 """
 
 
-# --------------------------------------------------------------------------- R5
+# -------- fraud_rate_by_channel
 def fraud_rate_by_channel(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Fraud rate per channel value as stored, over labelled rows, highest rate first."""
     rows = _labelled_rows(txns.select("transaction_id", "channel"), labels, "inner")
@@ -268,7 +268,7 @@ ORDER BY fraud_rate_pct DESC, t.channel ASC NULLS LAST
 """
 
 
-# --------------------------------------------------------------------------- R6
+# -------- high_risk_customers
 def high_risk_customers(customers: DataFrame, alerts: DataFrame, above: float = 70,
                         k: int = 20) -> DataFrame:
     """The k highest-scoring (name, segment, score) groups above a threshold, with alert counts.
@@ -296,7 +296,7 @@ LIMIT 20
 """
 
 
-# --------------------------------------------------------------------------- R7
+# -------- monthly_fraud_trend
 def monthly_fraud_trend(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly labelled-transaction counts, fraud counts and fraud amount, newest month first."""
     rows = _labelled_rows(txns.select("transaction_id", "transaction_timestamp", "amount"),
@@ -319,7 +319,7 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 
-# --------------------------------------------------------------------------- R8
+# -------- fraud_count_by_name
 def fraud_count_by_name(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                         labels: DataFrame) -> DataFrame:
     """Transaction and fraud counts per customer name as stored (namesakes merge)."""
@@ -346,7 +346,7 @@ ORDER BY fraud_count DESC, c.customer_name ASC
 """
 
 
-# --------------------------------------------------------------------------- R9
+# -------- overall_fraud_rate
 def overall_fraud_rate(labels: DataFrame) -> DataFrame:
     """Share of fraud labels among all label rows, as text like '4.70%'."""
     agg = labels.agg(F.count(F.lit(1)).alias("n"), F.count_if(fraud_flag()).alias("nf"))
@@ -361,7 +361,7 @@ FROM fraud_labels
 """
 
 
-# --------------------------------------------------------------------------- R10
+# -------- table_row_counts
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored row count of each model table, named in upper case, ordered by name."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

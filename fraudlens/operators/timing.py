@@ -22,7 +22,7 @@ def _labelled_known(txns: DataFrame, labels: DataFrame) -> DataFrame:
             .join(lab.select("transaction_id", "is_fraud"), "transaction_id"))
 
 
-# --------------------------------------------------------------------------- D6
+# -------- fraud_by_hour
 def fraud_by_hour(txns: DataFrame, labels: DataFrame, lift: float = 1.25) -> DataFrame:
     """Fraud rate per hour of day; an hour is high risk above ``lift`` times the overall rate.
 
@@ -54,7 +54,7 @@ FROM h, tot ORDER BY hour
 """
 
 
-# --------------------------------------------------------------------------- D7
+# -------- fraud_by_period
 def fraud_by_period(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Fraud rates by ISO day of week (1 = Monday) and night (22:00 up to 06:00) versus day."""
     rows = _labelled_known(txns, labels)
@@ -77,7 +77,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-# --------------------------------------------------------------------------- D8
+# -------- time_risk_score
 def time_risk_score(txns: DataFrame, accounts: DataFrame, min_history: int = 5,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Night (40), weekend (20) and habit (40) points per transaction.

@@ -58,7 +58,7 @@ def _customer_key():
     return F.coalesce(F.col("customer_id"), F.col("account_id"))
 
 
-# --------------------------------------------------------------------------- T8
+# -------- run_incremental_alerts
 def run_incremental_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame,
                            out_dir: str, settings: RuleSettings = RuleSettings(),
                            buckets: int = 64) -> DataFrame:
@@ -87,7 +87,7 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, ALERT_COLUMNS, ALERT_SCHEMA)
 
 
-# --------------------------------------------------------------------------- T4
+# -------- stream_rule_alerts
 def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame,
                        out_dir: str, high_value: float = 5000, min_points: int = 5) -> DataFrame:
     """Live alerts for the two rules that need no history: high value and after hours."""
@@ -114,7 +114,7 @@ def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: Dat
     return _read(spark, f"{out_dir}/alerts", [f.name for f in schema.fields], schema)
 
 
-# --------------------------------------------------------------------------- T5
+# -------- stream_velocity
 VELOCITY_COLUMNS = ["transaction_id", "customer_id", "window_end", "burst_count", "burst_amount",
                     "channels"]
 
@@ -141,7 +141,7 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
     return _read(spark, f"{out_dir}/bursts", VELOCITY_COLUMNS, schema)
 
 
-# --------------------------------------------------------------------------- T6
+# -------- stream_geo
 def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame, out_dir: str,
                buckets: int = 64) -> DataFrame:
     """Live country hops and impossible travel per customer."""
@@ -161,7 +161,7 @@ def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame,
     return _read(spark, f"{out_dir}/geo", [f.name for f in schema.fields], schema)
 
 
-# --------------------------------------------------------------------------- T7
+# -------- window_starts
 def window_starts(micros_col, size_seconds: int, slide_seconds: int):
     """Starts (in micros) of all windows [start, start + size) holding the time, with
     starts at multiples of the slide from 1970-01-01."""
@@ -218,7 +218,7 @@ def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame
                 "txn_count", "total_amount", "fraud_count", "fraud_amount"))
 
 
-# --------------------------------------------------------------------------- labels
+# -------- merge_late_labels
 def merge_late_labels(spark: SparkSession, label_stream: DataFrame, out_dir: str,
                       buckets: int = 64) -> DataFrame:
     """Upsert arriving label rows into a current-label table, one row per transaction."""
