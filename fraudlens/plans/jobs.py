@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.model import distinct_transactions
 from fraudlens.operators import incremental, labelling
 from fraudlens.sources import landing
-from fraudlens.sources.storage import append_parquet, run_dir, write_parquet
+from fraudlens.sources.storage import append_parquet, is_directory, run_dir, write_parquet
 from fraudlens.sources.tables import FRAUD_LABELS, TRANSACTIONS, load, table_path
 from fraudlens.streaming import jobs as streams
 
@@ -102,7 +102,11 @@ def generate_alerts_incremental(spark: SparkSession, path: str, from_ts=SLICE_FR
 
 
 def _source(spark: SparkSession, path: str, name: str, schema):
-    return streams.file_stream(spark, path, schema, glob=table_path(path, name).rsplit("/", 1)[1])
+    """A stream over a table's files: its folder, or the single file inside ``path``."""
+    location = table_path(path, name)
+    if is_directory(spark, location):
+        return streams.file_stream(spark, location, schema)
+    return streams.file_stream(spark, path, schema, glob=location.rsplit("/", 1)[1])
 
 
 def run_incremental_alerts(spark: SparkSession, path: str) -> DataFrame:

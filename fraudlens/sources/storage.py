@@ -50,3 +50,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 def append_parquet(df: DataFrame, path: str) -> str:
     """Append rows to a Parquet table folder."""
     return write_parquet(df, path, mode="append")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (on any Hadoop file system) is a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
