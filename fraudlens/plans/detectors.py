@@ -94,3 +94,19 @@ def evaluate_rules(spark: SparkSession, path: str) -> DataFrame:
 def score_rule_hits(spark: SparkSession, path: str) -> DataFrame:
     t = load(spark, path)
     return rules.score_rule_hits(t.txns, t.accounts)
+
+
+def merchant_velocity(spark: SparkSession, path: str) -> DataFrame:
+    from fraudlens.operators import monitoring
+    return monitoring.merchant_velocity(load(spark, path).txns)
+
+
+def alert_backlog_age(spark: SparkSession, path: str) -> DataFrame:
+    from fraudlens.operators import monitoring
+    return monitoring.alert_backlog_age(load(spark, path).alerts)
+
+
+def label_latency(spark: SparkSession, path: str) -> DataFrame:
+    from fraudlens.operators import monitoring
+    t = load(spark, path)
+    return monitoring.label_latency(t.txns, t.fraud_labels)
