@@ -156,3 +156,58 @@ def window_totals(rows: DataFrame, keys: list[str], micros: str, id_col: str,
                    - F.coalesce(F.sum(F.when(F.col("_kind") == 0, F.col("_rs_" + n))), F.lit(0)))
                   .alias(n) for n in names]))
     return out.select(F.col("_target").alias(id_col), count_name, *names)
+
+
+def window_distinct_counts(rows: DataFrame, keys: list[str], value: Column, micros: str,
+                           id_col: str, lookback_seconds: int,
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                           count_name: str = "distinct_count") -> DataFrame:
+    """Per row: number of distinct ``value`` among the rows of the window ending at it.
+
+    A row v is the first occurrence of its value inside the window of t exactly
+    when t lies in an interval that opens at v (or, if v's previous same-value
+    row p exists, just after p leaves the window: p.time + span) and closes
+    ``span`` after v. The distinct count at t is the number of intervals
+    covering t: a running sum of +1 / -1 events in time order, computed per
+    (keys, time bucket) with only sorting, whatever the window density.
+    Returns ``id_col`` and the count, one row per input row (NULL values are
+    not counted).
+    """
+    span = lookback_seconds * MICROS
+    size = max(bucket_seconds, lookback_seconds) * MICROS
+    base = rows.select(*keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"),
+                       value.alias("_val"))
+    valued = base.where(F.col("_val").isNotNull()).withColumn(
+        "_vk", F.to_json(F.struct(*[F.col(k) for k in keys], F.col("_val"))))
+    prev = previous_row(valued, "_vk", "_t", "_id", [], bucket_seconds, name="_p")
+    after_prev = F.col("_p.m") + F.lit(span + 1)
+    use_prev = F.col("_p").isNotNull() & (after_prev > F.col("_t"))
+    intervals = prev.select(
+        *keys,
+        F.when(use_prev, after_prev).otherwise(F.col("_t")).alias("_s"),
+        F.when(use_prev, F.lit("")).otherwise(F.col("_id")).alias("_sid"),
+        (F.col("_t") + F.lit(span + 1)).alias("_e"))
+    bucket_len = F.lit(size)
+
+    def bucket(c: Column) -> Column:
+        return F.call_function("div", c - F.pmod(c, bucket_len), bucket_len)
+
+    spread = intervals.withColumn(BUCKET, F.explode(F.sequence(bucket(F.col("_s")),
+                                                               bucket(F.col("_e") - 1))))
+    start_key = F.when(F.col("_s") >= F.col(BUCKET) * bucket_len,
+                       F.struct(F.col("_s").alias("t"), F.col("_sid").alias("i"))).otherwise(
+        F.struct((F.col(BUCKET) * bucket_len).alias("t"), F.lit("").alias("i")))
+    opens = spread.select(*keys, BUCKET, start_key.t.alias("_t"), start_key.i.alias("_i"),
+                          F.lit(0).alias("_kind"), F.lit(1).alias("_d"),
+                          F.lit(None).cast("string").alias("_q"))
+    closes = spread.select(*keys, BUCKET, F.col("_e").alias("_t"), F.lit("").alias("_i"),
+                           F.lit(0).alias("_kind"), F.lit(-1).alias("_d"),
+                           F.lit(None).cast("string").alias("_q"))
+    queries = base.select(*keys, bucket(F.col("_t")).alias(BUCKET), "_t", F.col("_id").alias("_i"),
+                          F.lit(1).alias("_kind"), F.lit(0).alias("_d"), F.col("_id").alias("_q"))
+    sweep = (Window.partitionBy(*keys, BUCKET).orderBy("_t", "_i", "_kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    events = opens.unionByName(closes).unionByName(queries)
+    return (events.select("_kind", "_q", F.sum("_d").over(sweep).alias(count_name))
+            .where(F.col("_kind") == 1)
+            .select(F.col("_q").alias(id_col), F.col(count_name).cast("long").alias(count_name)))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.expressions import ts_micros
 from fraudlens.functions.model import distinct_transactions
-from fraudlens.functions.sequence import (CONTEXT, DEFAULT_BUCKET_SECONDS, earlier_within,
-                                          lookback_buckets, previous_row, same_time_up_to)
+from fraudlens.functions.sequence import (DEFAULT_BUCKET_SECONDS, previous_row,
+                                          window_distinct_counts)
 from fraudlens.functions.sqltext import distinct_txns_cte
 
 FINGERPRINT = ("device_type", "ip_address")
@@ -34,18 +34,18 @@ def _ip_rows(txns: DataFrame) -> DataFrame:
 # -------- multi_device_accounts
 def multi_device_accounts(txns: DataFrame, seconds: int = 3600, min_count: int = 2,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Accounts with a window of ``seconds`` holding at least ``min_count`` fingerprints."""
-    rows = _ip_rows(txns).withColumn("_fp", fingerprint())
-    b = lookback_buckets(rows, "_m", seconds, max(bucket_seconds, seconds))
-    before = earlier_within("account_id", "_m", seconds)
-    ties = same_time_up_to("account_id", "_m", "transaction_id")
-
-    def distinct_in_window(c: str) -> Column:
-        return F.size(F.array_union(F.collect_set(c).over(before), F.collect_set(c).over(ties)))
-
-    w = (b.select("account_id", "transaction_timestamp", CONTEXT,
-                  distinct_in_window("_fp").alias("fps"), distinct_in_window("ip_address").alias("ips"))
-         .where(~F.col(CONTEXT)))
+    """Accounts with a window of ``seconds`` holding at least ``min_count`` fingerprints.
+
+    Distinct fingerprints and IPs per window are interval-stabbing counts
+    (``window_distinct_counts``), so a dense account costs no more per row.
+    """
+    rows = _ip_rows(txns)
+    fps = window_distinct_counts(rows, ["account_id"], fingerprint(), "_m", "transaction_id",
+                                 seconds, bucket_seconds, "fps")
+    ips = window_distinct_counts(rows, ["account_id"], F.col("ip_address"), "_m",
+                                 "transaction_id", seconds, bucket_seconds, "ips")
+    w = rows.select("transaction_id", "account_id", "transaction_timestamp").join(
+        fps, "transaction_id").join(ips, "transaction_id")
     hit = F.col("fps") >= min_count
     return (w.groupBy("account_id")
             .agg(F.max("fps").cast("long").alias("max_fingerprints"),

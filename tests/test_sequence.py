@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from fraudlens.functions.sequence import prior_totals, previous_row, window_totals
+from fraudlens.functions.sequence import (previous_row, prior_totals, window_distinct_counts,
+                                          window_totals)
 
 MICROS = 1_000_000
 
@@ -49,3 +50,17 @@ def test_prior_totals_and_previous_row(spark):
         earlier = sorted((t2, i2, v2) for k2, t2, i2, v2 in rows if k2 == k and (t2, i2) < (t, i))
         assert got[i] == (len(earlier), sum(x[2] for x in earlier))
         assert prev[i] == (earlier[-1][1] if earlier else None)
+
+
+def test_window_distinct_counts_match_brute_force(spark):
+    rows = _rows(9)
+    df = spark.createDataFrame(rows, "k string, m long, id string, v long")
+    want = {}
+    for k, t, i, v in rows:
+        members = {v2 % 4 for k2, t2, i2, v2 in rows
+                   if k2 == k and t - 300 * MICROS <= t2 and (t2, i2) <= (t, i)}
+        want[i] = len(members)
+    for bucket in (300, 600, 21600):
+        got = {r.id: r.n for r in window_distinct_counts(
+            df, ["k"], F.col("v") % 4, "m", "id", 300, bucket_seconds=bucket, count_name="n").collect()}
+        assert got == want, bucket
