@@ -10,6 +10,10 @@ entity's timeline into fixed time buckets and partition by (entity, bucket):
 * ``lookback_buckets`` copies the rows that fall within the look-back span of
   the next bucket's start into that bucket as context rows, so bounded
   look-back windows are complete inside each (entity, bucket) partition.
+* ``window_totals`` gives counts and sums over a look-back window as running
+  totals minus running totals at the window's lower edge, and
+  ``window_distinct_counts`` counts distinct values as overlapping intervals;
+  both only sort, so a dense window costs no more than a sparse one.
 * ``prior_totals`` and ``previous_row`` carry unbounded history across
   buckets: a small per-(entity, bucket) summary is scanned in bucket order
   (its size is bounded by the number of buckets, not rows) and joined back.
@@ -53,23 +57,6 @@ def lookback_buckets(df: DataFrame, micros: str, lookback_seconds: int,
             .drop("_own_bucket"))
 
 
-def earlier_within(key: str, micros: str, lookback_seconds: int) -> Window:
-    """Frame of rows strictly earlier in time, at most ``lookback_seconds`` before."""
-    return (Window.partitionBy(key, BUCKET).orderBy(micros)
-            .rangeBetween(-lookback_seconds * MICROS, -1))
-
-
-def same_time_up_to(key: str, micros: str, id_col: str) -> Window:
-    """Frame of rows at the same time that are not after this row in id order.
-
-    Together with ``earlier_within`` it gives the window ending at a row:
-    rows u with t - span <= u.time and u not after t in (time, id) order. It
-    shares the (entity, bucket) partitioning and sort, so it adds no shuffle.
-    """
-    return (Window.partitionBy(key, BUCKET, micros).orderBy(id_col)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
 def prior_totals(df: DataFrame, key: str, micros: str, id_col: str,
                  sums: dict[str, Column], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                  count_name: str = "prior_count") -> DataFrame:
