@@ -24,7 +24,7 @@ from fraudlens.operators.incremental import ALERT_COLUMNS, MERGED_LABEL_COLUMNS,
 from fraudlens.operators.rules import RuleSettings, rule_flags
 from fraudlens.operators.velocity import velocity_alerts
 from fraudlens.sources.tables import FRAUD_LABELS, TRANSACTIONS
-from fraudlens.streaming.sinks import BATCH, BUCKET, BucketRecomputeSink, DeltaSink
+from fraudlens.streaming.sinks import BATCH, BUCKET, BucketRecomputeSink, PartitionPerBatchSink
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -64,7 +64,7 @@ def run_incremental_alerts(spark: SparkSession, txn_stream: DataFrame, accounts:
                            buckets: int = 64) -> DataFrame:
     """Rule alerts over a transaction stream, equal to one run over the whole table."""
     lookup = customer_of_account(accounts)
-    stream = txn_stream.join(lookup, "account_id", "left")
+    stream = txn_stream.dropDuplicates(["transaction_id"]).join(lookup, "account_id", "left")
 
     def compute(history: DataFrame) -> DataFrame:
         return rule_alerts(rule_flags(history.drop("customer_id"), accounts, settings)).select(
@@ -93,8 +93,8 @@ def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: Dat
     """Live alerts for the two rules that need no history: high value and after hours."""
     lookup = customer_of_account(accounts)
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        rows = batch.dropDuplicates(["transaction_id"]).join(lookup, "account_id", "left")
+    def contribute(batch: DataFrame) -> DataFrame:
+        rows = batch.join(lookup, "account_id", "left")
         hits = F.filter(F.array(
             F.when(F.col("amount") > high_value, F.lit("high_value")),
             F.when(is_night("transaction_timestamp")
@@ -103,9 +103,8 @@ def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: Dat
         return rows.select("transaction_id", "customer_id", F.explode(hits).alias("rule"),
                            "amount", "transaction_timestamp")
 
-    sink = DeltaSink(f"{out_dir}/seen", f"{out_dir}/alerts", ["transaction_id", "rule"],
-                     prepare, lambda rows: rows)
-    run_available(txn_stream, sink, f"{out_dir}/checkpoint")
+    sink = PartitionPerBatchSink(f"{out_dir}/alerts", contribute)
+    run_available(txn_stream.dropDuplicates(["transaction_id"]), sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("transaction_id", T.StringType()),
                            T.StructField("customer_id", T.StringType()),
                            T.StructField("rule", T.StringType()),
@@ -123,8 +122,9 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
                     out_dir: str, seconds: int = 300, min_count: int = 3,
                     buckets: int = 64) -> DataFrame:
     """Live velocity bursts per customer; late rows still count in their windows."""
-    stream = txn_stream.join(customer_of_account(accounts), "account_id", "left").where(
-        F.col("customer_id").isNotNull())
+    stream = (txn_stream.dropDuplicates(["transaction_id"])
+              .join(customer_of_account(accounts), "account_id", "left")
+              .where(F.col("customer_id").isNotNull()))
 
     def compute(history: DataFrame) -> DataFrame:
         return velocity_alerts(history.drop("customer_id"), accounts, None, seconds, min_count)
@@ -145,8 +145,9 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
 def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame, out_dir: str,
                buckets: int = 64) -> DataFrame:
     """Live country hops and impossible travel per customer."""
-    stream = txn_stream.join(customer_of_account(accounts), "account_id", "left").where(
-        F.col("customer_id").isNotNull())
+    stream = (txn_stream.dropDuplicates(["transaction_id"])
+              .join(customer_of_account(accounts), "account_id", "left")
+              .where(F.col("customer_id").isNotNull()))
 
     def compute(history: DataFrame) -> DataFrame:
         return geo_alerts(history.drop("customer_id"), accounts)
@@ -184,9 +185,6 @@ def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame
     lab = current_labels(labels, ("label_id", "labeled_at", "is_fraud")).select(
         "transaction_id", "is_fraud")
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("transaction_id", "transaction_timestamp", "amount")
-
     def contribute(rows: DataFrame) -> DataFrame:
         r = rows.join(lab, "transaction_id", "left").withColumn(
             "_f", F.coalesce(F.col("is_fraud"), F.lit(False)))
@@ -197,9 +195,10 @@ def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame
             F.count_if("_f").alias("fraud_count"),
             F.sum(F.when(F.col("_f"), F.col("amount"))).alias("fraud_amount"))
 
-    sink = DeltaSink(f"{out_dir}/seen", f"{out_dir}/windows", ["transaction_id"], prepare,
-                     contribute)
-    run_available(txn_stream, sink, f"{out_dir}/checkpoint")
+    sink = PartitionPerBatchSink(f"{out_dir}/windows", contribute)
+    unique = txn_stream.select("transaction_id", "transaction_timestamp", "amount").dropDuplicates(
+        ["transaction_id"])
+    run_available(unique, sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("_start", T.LongType()),
                            T.StructField("txn_count", T.LongType()),
                            T.StructField("total_amount", T.DecimalType(22, 2)),
@@ -222,7 +221,7 @@ def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame
 def merge_late_labels(spark: SparkSession, label_stream: DataFrame, out_dir: str,
                       buckets: int = 64) -> DataFrame:
     """Upsert arriving label rows into a current-label table, one row per transaction."""
-    stream = label_stream.where(F.col("transaction_id").isNotNull())
+    stream = label_stream.where(F.col("transaction_id").isNotNull()).dropDuplicates(["label_id"])
 
     def compute(history: DataFrame) -> DataFrame:
         merged, _ = merge_labels(None, None, history)

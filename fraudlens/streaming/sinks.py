@@ -10,10 +10,10 @@ sinks keep every row:
   (entity bucket, batch id), recomputes the result for the entity buckets the
   batch touched from their whole history, and overwrites only those output
   partitions. Replaying a batch rewrites the same partitions with the same rows.
-* ``DeltaSink`` writes one partition per batch holding only that batch's new
-  contribution, after removing keys seen in earlier batches; the final result
-  is the union (or re-aggregation) of all partitions. Replays overwrite their
-  own partition.
+* ``PartitionPerBatchSink`` writes one partition per batch holding that batch's
+  contribution, for streams de-duplicated upstream by Structured Streaming's
+  stateful ``dropDuplicates``; the final result is the union (or
+  re-aggregation) of all partitions. Replays overwrite their own partition.
 
 Progress lives in the stream's checkpoint; history and output live under the
 shared folder, so a restarted query on any machine resumes where it stopped.
@@ -26,8 +26,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.sources.storage import shared_dir
-
 BUCKET = "_bucket"
 BATCH = "_batch"
 
@@ -81,39 +79,20 @@ class BucketRecomputeSink:
         _overwrite_partitions(result, self.output_path, BUCKET)
 
 
-class DeltaSink:
-    """foreachBatch sink: per batch, drop keys seen in earlier batches, then write the
-    batch's contribution into its own partition.
+class PartitionPerBatchSink:
+    """foreachBatch sink: write each batch's contribution into its own partition.
 
-    ``prepare`` maps the raw batch to rows with the ``key_cols`` (deduplicated
-    within the batch); ``contribute`` maps the new rows to the output rows of
-    this batch.
+    The stream is de-duplicated upstream with ``dropDuplicates`` (its seen keys
+    live in the checkpointed state store, so lookups cost per batch, not per
+    history). A replayed batch sees the same state version and overwrites its
+    own partition with the same rows; the final result is the union, or a
+    re-aggregation, of all partitions.
     """
 
-    def __init__(self, seen_path: str, output_path: str, key_cols: list[str],
-                 prepare: Callable[[DataFrame], DataFrame],
-                 contribute: Callable[[DataFrame], DataFrame]):
-        self.seen_path = seen_path
+    def __init__(self, output_path: str, contribute: Callable[[DataFrame], DataFrame]):
         self.output_path = output_path
-        self.key_cols = key_cols
-        self.prepare = prepare
         self.contribute = contribute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = self.prepare(batch).dropDuplicates(self.key_cols)
-        try:
-            earlier = spark.read.parquet(self.seen_path).where(F.col(BATCH) < batch_id)
-            rows = rows.join(earlier.select(*self.key_cols), self.key_cols, "left_anti")
-        except Exception as err:  # no batch has been recorded yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        # The new rows were found by reading the seen-key table that is written
-        # next; a reliable checkpoint (in the shared checkpoint folder) cuts that
-        # dependency so the table can be overwritten.
-        shared_dir(spark)
-        rows = rows.checkpoint(eager=True)
-        _overwrite_partitions(rows.select(*self.key_cols).withColumn(BATCH, F.lit(batch_id)),
-                              self.seen_path, BATCH)
-        _overwrite_partitions(self.contribute(rows).withColumn(BATCH, F.lit(batch_id)),
+        _overwrite_partitions(self.contribute(batch).withColumn(BATCH, F.lit(batch_id)),
                               self.output_path, BATCH)
