@@ -24,6 +24,7 @@ from fraudlens.operators.devices import fingerprint, ip_changes, new_device_flag
 from fraudlens.operators.geography import geo_risk_score
 from fraudlens.operators.kpis import ntz
 from fraudlens.operators.rules import rule_flags
+from fraudlens.sources.storage import shared_dir
 
 SPLIT_TS = "2024-03-10 00:00:00"
 CATEGORICAL = ["channel", "transaction_type", "device_type", "account_type", "customer_segment",
@@ -41,25 +42,37 @@ def _flag(df: DataFrame, name: str) -> DataFrame:
     return df.select("transaction_id").distinct().withColumn(name, F.lit(1.0))
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Cut the plan here with a reliable checkpoint in the shared checkpoint folder.
+
+    The feature table joins about ten detector outputs; computing each once and
+    cutting its lineage keeps every stage (and its sort and hash memory) small.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fraud_features(txns: DataFrame, accounts: DataFrame, customers: DataFrame,
                    merchants: DataFrame) -> DataFrame:
     """One feature row per distinct transaction (no label- or alert-derived input)."""
-    flags = rule_flags(txns, accounts)
-    shared = shared_devices(txns).select(
-        F.to_json(F.struct("device_type", "ip_address")).alias("_fp"), F.lit(1.0).alias("shared_device"))
+    flags = _materialise(rule_flags(txns, accounts))
+    shared = _materialise(shared_devices(txns).select(
+        F.to_json(F.struct("device_type", "ip_address")).alias("_fp"), F.lit(1.0).alias("shared_device")))
     base = (flags.join(txns.dropDuplicates(["transaction_id"]).select(
         "transaction_id", "channel", "transaction_type", "device_type", "ip_address",
         "location_country", "merchant_id"), "transaction_id")
         .withColumn("_fp", F.when(F.col("ip_address").isNotNull(), fingerprint())))
-    nd = new_device_flags(txns).where(F.col("new_device")).select(
-        "transaction_id", F.lit(1.0).alias("new_device"))
+    nd = _materialise(new_device_flags(txns).where(F.col("new_device")).select(
+        "transaction_id", F.lit(1.0).alias("new_device")))
+    ip = _materialise(_flag(ip_changes(txns), "ip_change"))
+    anomaly = _materialise(_flag(amount_anomalies(txns, accounts), "amount_anomaly"))
+    geo = _materialise(geo_risk_score(txns, accounts).select("transaction_id", "geo_risk_score"))
     feats = (base
              .join(shared, "_fp", "left")
              .join(nd, "transaction_id", "left")
-             .join(_flag(ip_changes(txns), "ip_change"), "transaction_id", "left")
-             .join(_flag(amount_anomalies(txns, accounts), "amount_anomaly"), "transaction_id", "left")
-             .join(geo_risk_score(txns, accounts).select("transaction_id", "geo_risk_score"),
-                   "transaction_id", "left")
+             .join(ip, "transaction_id", "left")
+             .join(anomaly, "transaction_id", "left")
+             .join(geo, "transaction_id", "left")
              .join(accounts.select("account_id", "account_type"), "account_id", "left")
              .join(customers.select("customer_id", F.col("risk_score").alias("_crisk"),
                                     "customer_segment"), "customer_id", "left")

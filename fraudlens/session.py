@@ -23,11 +23,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "fraudlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings and the web UI off."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings and the web UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -14,7 +14,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="fraudlens-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="fraudlens-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
