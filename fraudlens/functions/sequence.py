@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 6 * 3600
@@ -106,43 +107,45 @@ def window_totals(rows: DataFrame, keys: list[str], micros: str, id_col: str,
                   lookback_seconds: int, sums: dict[str, Column] | None = None,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                   count_name: str = "window_count") -> DataFrame:
-    """Per row: count (and sums) over the window ending at it.
+    """``rows`` with the count (and sums) over the window ending at each row.
 
     The window of row t holds the rows u of the same ``keys`` with
     t.time - span <= u.time and u not after t in (time, id) order. Each total is
     a running total at t minus the running total at a probe row placed at
     t.time - span, so only incremental (unbounded-preceding) frames are used and
-    the cost does not grow with how many rows a window holds. Returns ``id_col``,
-    the count and the sums, one row per input row.
+    the cost does not grow with how many rows a window holds. The probe's total
+    reaches its row through a window keyed by the row id inside the same
+    (keys, time bucket) partition, so no extra shuffle is needed.
     """
     sums = sums or {}
     names = list(sums)
     span = lookback_seconds * MICROS
     size = max(bucket_seconds, lookback_seconds)
-    base = rows.select(*keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"),
-                       *[sums[n].alias("_v_" + n) for n in names])
+    base = rows.withColumn("_t", F.col(micros)).withColumn("_target", F.col(id_col))
+    for n in names:
+        base = base.withColumn("_v_" + n, sums[n])
     b = lookback_buckets(base, "_t", lookback_seconds, size)
-    data = b.select(*keys, BUCKET, "_t", F.lit(1).alias("_kind"), F.col("_id").alias("_target"),
-                    (~F.col(CONTEXT)).alias("_own"), *["_v_" + n for n in names])
+    data = b.withColumn("_kind", F.lit(1))
     probes = b.where(~F.col(CONTEXT)).select(
-        *keys, BUCKET, (F.col("_t") - F.lit(span)).alias("_t"), F.lit(0).alias("_kind"),
-        F.col("_id").alias("_target"), F.lit(True).alias("_own"),
-        *[F.lit(None).cast(base.schema["_v_" + n].dataType).alias("_v_" + n) for n in names])
-    both = data.unionByName(probes)
+        *keys, BUCKET, CONTEXT, (F.col("_t") - F.lit(span)).alias("_t"), "_target",
+        F.lit(0).alias("_kind"))
+    both = data.unionByName(probes, allowMissingColumns=True)
     running = (Window.partitionBy(*keys, BUCKET).orderBy("_t", "_kind", "_target")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = both.select(
-        *keys, BUCKET, "_kind", "_target", "_own",
-        F.sum("_kind").over(running).alias("_rc"),
-        *[F.sum("_v_" + n).over(running).alias("_rs_" + n) for n in names])
-    sign = F.when(F.col("_kind") == 1, 1).otherwise(-1)
-    out = (totals.where(F.col("_own"))
-           .groupBy(*keys, BUCKET, "_target")
-           .agg(F.sum(F.col("_rc") * sign).cast("long").alias(count_name),
-                *[(F.sum(F.when(F.col("_kind") == 1, F.col("_rs_" + n)))
-                   - F.coalesce(F.sum(F.when(F.col("_kind") == 0, F.col("_rs_" + n))), F.lit(0)))
-                  .alias(n) for n in names]))
-    return out.select(F.col("_target").alias(id_col), count_name, *names)
+    totals = both.select("*", F.sum("_kind").over(running).alias("_rc"),
+                         *[F.sum("_v_" + n).over(running).alias("_rs_" + n) for n in names])
+    pair = Window.partitionBy(*keys, BUCKET, "_target")
+    probe = F.col("_kind") == 0
+    out = totals.select(
+        "*", F.max(F.when(probe, F.col("_rc"))).over(pair).alias("_pc"),
+        *[F.max(F.when(probe, F.col("_rs_" + n))).over(pair).alias("_ps_" + n) for n in names])
+    own = out.where((F.col("_kind") == 1) & ~F.col(CONTEXT))
+    result = own.withColumn(count_name, (F.col("_rc") - F.col("_pc")).cast("long"))
+    for n in names:
+        result = result.withColumn(n, F.col("_rs_" + n) - F.coalesce(F.col("_ps_" + n), F.lit(0)))
+    helper = ["_t", "_target", "_kind", "_rc", "_pc", BUCKET, CONTEXT]
+    helper += [c for n in names for c in ("_v_" + n, "_rs_" + n, "_ps_" + n)]
+    return result.drop(*helper)
 
 
 def window_distinct_counts(rows: DataFrame, keys: list[str], value: Column, micros: str,
@@ -164,11 +167,15 @@ def window_distinct_counts(rows: DataFrame, keys: list[str], value: Column, micr
     size = max(bucket_seconds, lookback_seconds) * MICROS
     base = rows.select(*keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"),
                        value.alias("_val"))
-    valued = base.where(F.col("_val").isNotNull()).withColumn(
-        "_vk", F.to_json(F.struct(*[F.col(k) for k in keys], F.col("_val"))))
-    prev = previous_row(valued, "_vk", "_t", "_id", [], bucket_seconds, name="_p")
-    after_prev = F.col("_p.m") + F.lit(span + 1)
-    use_prev = F.col("_p").isNotNull() & (after_prev > F.col("_t"))
+    # Only a previous same-value row inside the look-back span matters, and the
+    # context rows of each bucket hold all of those: a lag per (keys, value, bucket).
+    valued = lookback_buckets(base.where(F.col("_val").isNotNull()), "_t", lookback_seconds,
+                              max(bucket_seconds, lookback_seconds))
+    same_value = Window.partitionBy(*keys, "_val", BUCKET).orderBy("_t", "_id")
+    prev = (valued.withColumn("_pt", F.lag("_t").over(same_value))
+            .where(~F.col(CONTEXT)).drop(BUCKET, CONTEXT))
+    after_prev = F.col("_pt") + F.lit(span + 1)
+    use_prev = F.col("_pt").isNotNull() & (after_prev > F.col("_t"))
     intervals = prev.select(
         *keys,
         F.when(use_prev, after_prev).otherwise(F.col("_t")).alias("_s"),
@@ -198,3 +205,62 @@ def window_distinct_counts(rows: DataFrame, keys: list[str], value: Column, micr
     return (events.select("_kind", "_q", F.sum("_d").over(sweep).alias(count_name))
             .where(F.col("_kind") == 1)
             .select(F.col("_q").alias(id_col), F.col(count_name).cast("long").alias(count_name)))
+
+
+def window_values(rows: DataFrame, keys: list[str], value: Column, micros: str, id_col: str,
+                  lookback_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  name: str = "values", targets: DataFrame | None = None) -> DataFrame:
+    """Per row: the sorted distinct non-NULL ``value`` of the window ending at it.
+
+    A row u makes its value present in the windows of rows from u up to
+    u.time + span. Per (keys, value), occurrences closer than the span merge
+    into runs whose coverage is one interval; pieces are built inside
+    (keys, value, time bucket) partitions with context rows, using only a lag
+    and a running sum. Each row then meets the pieces covering it through a
+    join on span-long buckets: pieces of one value are disjoint and at least a
+    span long, so a row meets at most two per value, whatever the density.
+    ``value`` may also be an array, giving a row several values. Returns
+    ``id_col`` and the array, for every input row (or only for the rows of
+    ``targets``, a subset of ``rows`` with the same columns).
+    """
+    span = lookback_seconds * MICROS
+    base = rows.select(*keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"),
+                       value.alias("_val"))
+    if isinstance(base.schema["_val"].dataType, T.ArrayType):
+        # Several values per row: one occurrence each.
+        occurrences = base.select(*keys, "_t", "_id", F.explode("_val").alias("_val"))
+    else:
+        occurrences = base
+    valued = lookback_buckets(occurrences.where(F.col("_val").isNotNull()), "_t", lookback_seconds,
+                              max(bucket_seconds, lookback_seconds))
+    order = Window.partitionBy(*keys, "_val", BUCKET).orderBy("_t", "_id")
+    prev_t = F.lag("_t").over(order)
+    gap = F.when(prev_t.isNull() | (F.col("_t") > prev_t + F.lit(span)), 1).otherwise(0)
+    runs = valued.withColumn("_run", F.sum(gap).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = (runs.groupBy(*keys, "_val", BUCKET, "_run")
+              .agg(F.min(F.struct("_t", "_id")).alias("_s"), (F.max("_t") + F.lit(span)).alias("_e")))
+    grid = pieces.withColumn("_g", F.explode(F.sequence(
+        bucket_of(F.col("_s._t"), lookback_seconds), bucket_of(F.col("_e"), lookback_seconds))))
+    asked = base if targets is None else targets.select(
+        *keys, F.col(micros).alias("_t"), F.col(id_col).alias("_id"))
+    queries = asked.select(*keys, "_t", "_id", bucket_of(F.col("_t"), lookback_seconds).alias("_g"))
+    q, p = queries.alias("q"), grid.alias("p")
+    cond = [F.col(f"q.{k}") == F.col(f"p.{k}") for k in keys] + [
+        F.col("q._g") == F.col("p._g"),
+        (F.col("p._s._t") < F.col("q._t"))
+        | ((F.col("p._s._t") == F.col("q._t")) & (F.col("p._s._id") <= F.col("q._id"))),
+        F.col("q._t") <= F.col("p._e")]
+    found = (q.join(p, cond).groupBy(F.col("q._id").alias("_id"))
+             .agg(F.array_sort(F.collect_set(F.col("p._val"))).alias(name)))
+    return (asked.select("_id").join(found, "_id", "left")
+            .select(F.col("_id").alias(id_col),
+                    F.coalesce(F.col(name), F.array().cast(found.schema[name].dataType)).alias(name)))
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder, for inputs that several window passes read."""
+    from fraudlens.sources.storage import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ All three work on a customer's distinct transactions ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.expressions import haversine_km, ts_micros
@@ -74,10 +74,16 @@ FROM r x JOIN r y ON x.customer_id = y.customer_id
 # -------- impossible_travel
 def impossible_travel(txns: DataFrame, accounts: DataFrame, kmh: float = 900,
                       min_km: float = 100,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      customer_rows: DataFrame | None = None) -> DataFrame:
     """Distance and time from each located transaction's predecessor; flags travel faster
-    than ``kmh`` over more than ``min_km`` (any such distance at zero elapsed time)."""
-    rows = (_customer_rows(txns, accounts)
+    than ``kmh`` over more than ``min_km`` (any such distance at zero elapsed time).
+
+    ``customer_rows`` may supply the distinct transactions with their customer
+    already attached (as ``_customer_rows`` builds them) to avoid rebuilding them.
+    """
+    source = customer_rows if customer_rows is not None else _customer_rows(txns, accounts)
+    rows = (source
             .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
             .select("transaction_id", "customer_id", "latitude", "longitude", "_m"))
     prev = previous_row(rows, "customer_id", "_m", "transaction_id", ["latitude", "longitude"],
@@ -135,16 +141,26 @@ def hop_flags(rows: DataFrame, seconds: int = 3600,
     """Per row of ``rows`` (transaction_id, customer_id, location_country, _m): whether an
     earlier transaction of the customer within ``seconds`` has another non-NULL country.
 
-    Located transactions in the window minus those in the same country: a
-    positive difference means another country. Both are running-total counts.
+    Among located transactions in (time, id) order, the latest earlier row in
+    another country is the row just before the current run of equal countries;
+    its time is carried along the run with a running ``last``. One sorted pass
+    per (customer, time bucket), with context rows covering the look-back span,
+    whatever the window density.
     """
-    located = rows.where(F.col("location_country").isNotNull())
-    everyone = window_totals(located, ["customer_id"], "_m", "transaction_id", seconds,
-                             bucket_seconds=bucket_seconds, count_name="_all")
-    same = window_totals(located, ["customer_id", "location_country"], "_m", "transaction_id",
-                         seconds, bucket_seconds=bucket_seconds, count_name="_same")
-    hops = everyone.join(same, "transaction_id").select(
-        "transaction_id", (F.col("_all") > F.col("_same")).alias("country_hop"))
+    located = rows.where(F.col("location_country").isNotNull()).select(
+        "transaction_id", "customer_id", "location_country", "_m")
+    b = lookback_buckets(located, "_m", seconds, max(bucket_seconds, seconds))
+    order = Window.partitionBy("customer_id", BUCKET).orderBy("_m", "transaction_id")
+    prev_country = F.lag("location_country").over(order)
+    starts_run = prev_country.isNotNull() & (prev_country != F.col("location_country"))
+    marked = b.withColumn("_mark", F.when(starts_run, F.lag("_m").over(order)))
+    carried = F.last("_mark", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hops = (marked.withColumn("_other", carried).where(~F.col(CONTEXT))
+            .select("transaction_id",
+                    (F.col("_other").isNotNull()
+                     & (F.col("_other") >= F.col("_m") - F.lit(seconds * MICROS)))
+                    .alias("country_hop")))
     return rows.select("transaction_id").join(hops, "transaction_id", "left").select(
         "transaction_id", F.coalesce("country_hop", F.lit(False)).alias("country_hop"))
 

@@ -30,7 +30,7 @@ def merchant_velocity(txns: DataFrame, seconds: int = 300, min_count: int = 10,
             .withColumn("_m", ts_micros("transaction_timestamp")))
     totals = window_totals(rows, ["merchant_id"], "_m", "transaction_id", seconds,
                            {"burst_amount": F.col("amount")}, bucket_seconds, "burst_count")
-    return (rows.join(totals, "transaction_id").where(F.col("burst_count") >= min_count)
+    return (totals.where(F.col("burst_count") >= min_count)
             .select("transaction_id", "merchant_id",
                     F.col("transaction_timestamp").alias("window_end"), "burst_count",
                     F.col("burst_amount").cast("decimal(22,2)").alias("burst_amount")))

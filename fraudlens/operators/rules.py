@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.expressions import is_night, ts_micros
 from fraudlens.functions.model import distinct_transactions, with_customer
 from fraudlens.functions.scoring import GEO_SQL, LIKELIHOOD_SQL, geo_points, likelihood_points
-from fraudlens.functions.sequence import DEFAULT_BUCKET_SECONDS, window_totals
+from fraudlens.functions.sequence import DEFAULT_BUCKET_SECONDS, materialise, window_totals
 from fraudlens.functions.sqltext import distinct_txns_cte
 from fraudlens.operators.geography import IMPOSSIBLE_TRAVEL_SQL, hop_flags, impossible_travel
 
@@ -47,18 +47,23 @@ class RuleSettings:
 def rule_flags(txns: DataFrame, accounts: DataFrame,
                settings: RuleSettings = RuleSettings()) -> DataFrame:
     """One row per distinct transaction with a boolean column per rule."""
-    rows = with_customer(distinct_transactions(txns), accounts, "left")
+    # Every rule reads these rows; compute them once.
+    rows = materialise(with_customer(distinct_transactions(txns), accounts, "left").select(
+        "transaction_id", "account_id", "customer_id", "transaction_timestamp", "amount",
+        "channel", "location_country", "latitude", "longitude",
+        ts_micros("transaction_timestamp").alias("_m")))
     known = (rows.where(F.col("customer_id").isNotNull())
-             .select("transaction_id", "customer_id", "location_country",
-                     ts_micros("transaction_timestamp").alias("_m")))
-    velocity = window_totals(known, ["customer_id"], "_m", "transaction_id",
-                             settings.velocity_seconds, bucket_seconds=settings.bucket_seconds)
+             .select("transaction_id", "customer_id", "location_country", "_m"))
+    velocity = window_totals(known.select("transaction_id", "customer_id", "_m"), ["customer_id"],
+                             "_m", "transaction_id", settings.velocity_seconds,
+                             bucket_seconds=settings.bucket_seconds)
     hops = hop_flags(known, settings.geo_seconds, settings.bucket_seconds)
     windowed = (velocity.select("transaction_id", (F.col("window_count") >= settings.velocity_count)
                                 .alias("_vel"))
                 .join(hops.select("transaction_id", F.col("country_hop").alias("_hop")),
                       "transaction_id"))
-    travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds)
+    travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds,
+                                customer_rows=rows.where(F.col("customer_id").isNotNull()))
               .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
     out = rows.join(windowed, "transaction_id", "left").join(travel, "transaction_id", "left")
     points = likelihood_points() + geo_points()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.expressions import fraud_flag, ts_micros
 from fraudlens.functions.model import current_labels, customer_transactions
-from fraudlens.functions.sequence import (BUCKET, DEFAULT_BUCKET_SECONDS, MICROS, bucket_of,
-                                          lookback_buckets, window_totals)
+from fraudlens.functions.sequence import (DEFAULT_BUCKET_SECONDS, materialise, window_totals,
+                                          window_values)
 from fraudlens.functions.sqltext import distinct_txns_cte, latest_label_cte
 
 AMOUNT_SUM = "decimal(22,2)"
@@ -30,31 +30,30 @@ def burst_windows(rows: DataFrame, key: str = "customer_id", seconds: int = 300,
 
     ``rows`` needs transaction_id, ``key``, transaction_timestamp, amount and
     channel (and the boolean column ``flag`` when given). Sizes and amounts are
-    running totals (cost independent of window density); channels are gathered
-    only for burst rows, by an interval join on (key, span-long time bucket).
+    running totals and channels are run intervals (``window_values``), so the
+    cost does not depend on window density.
     """
     m = "_m"
     base = rows.withColumn(m, ts_micros("transaction_timestamp"))
-    totals = window_totals(base, [key], m, "transaction_id", seconds,
-                           {"burst_amount": F.col("amount")}, bucket_seconds, "burst_count")
-    out = base.join(totals, "transaction_id").withColumn(
-        "burst_amount", F.col("burst_amount").cast(AMOUNT_SUM))
+    if min_count is not None:
+        # Read by the window totals and by the value pass: compute it once.
+        base = materialise(base)
+    out = window_totals(base, [key], m, "transaction_id", seconds,
+                        {"burst_amount": F.col("amount")}, bucket_seconds, "burst_count"
+                        ).withColumn("burst_amount", F.col("burst_amount").cast(AMOUNT_SUM))
     if min_count is None:
         return out.drop(m)
     ends = out.where(F.col("burst_count") >= min_count)
-    members = lookback_buckets(base.select(key, m, "transaction_id", "channel",
-                                           *([flag] if flag else [])), m, seconds, seconds)
-    a = ends.select(key, m, "transaction_id", bucket_of(F.col(m), seconds).alias(BUCKET)).alias("a")
-    u = members.alias("u")
-    cond = [F.col("a." + key) == F.col("u." + key), F.col("a." + BUCKET) == F.col("u." + BUCKET),
-            F.col("u." + m) >= F.col("a." + m) - F.lit(seconds * MICROS),
-            (F.col("u." + m) < F.col("a." + m))
-            | ((F.col("u." + m) == F.col("a." + m))
-               & (F.col("u.transaction_id") <= F.col("a.transaction_id")))]
-    extra = [F.bool_or(F.coalesce(F.col("u." + flag), F.lit(False))).alias("any_flag")] if flag else []
-    detail = (a.join(u, cond).groupBy(F.col("a.transaction_id").alias("transaction_id"))
-              .agg(F.array_sort(F.collect_set(F.col("u.channel"))).alias("channels"), *extra))
-    return ends.join(detail, "transaction_id").drop(m)
+    # One pass for both: channel values tagged "c", and a "f" mark for flagged rows.
+    tagged = F.filter(F.array(F.concat(F.lit("c"), F.col("channel")),
+                              *([F.when(F.col(flag), F.lit("f"))] if flag else [])),
+                      lambda x: x.isNotNull())
+    found = window_values(base, [key], tagged, m, "transaction_id", seconds, bucket_seconds,
+                          "_vals", targets=ends)
+    channels = F.transform(F.filter("_vals", lambda x: x.startswith("c")), lambda x: F.substring(x, 2, 1 << 30))
+    extra = [F.array_contains("_vals", "f").alias("any_flag")] if flag else []
+    return (ends.join(found, "transaction_id")
+            .select("*", F.array_sort(channels).alias("channels"), *extra).drop("_vals", m))
 
 
 def velocity_customers(txns: DataFrame, accounts: DataFrame, seconds: int = 300,

@@ -64,3 +64,18 @@ def test_window_distinct_counts_match_brute_force(spark):
         got = {r.id: r.n for r in window_distinct_counts(
             df, ["k"], F.col("v") % 4, "m", "id", 300, bucket_seconds=bucket, count_name="n").collect()}
         assert got == want, bucket
+
+
+def test_window_values_match_brute_force(spark):
+    from fraudlens.functions.sequence import window_values
+    rows = _rows(13)
+    df = spark.createDataFrame(rows, "k string, m long, id string, v long")
+    want = {}
+    for k, t, i, v in rows:
+        want[i] = sorted({str(v2 % 3) for k2, t2, i2, v2 in rows
+                          if k2 == k and t - 300 * MICROS <= t2 and (t2, i2) <= (t, i) and v2 % 5})
+    for bucket in (300, 600, 21600):
+        value = F.when(F.col("v") % 5 != 0, (F.col("v") % 3).cast("string"))
+        got = {r.id: r.vals for r in window_values(df, ["k"], value, "m", "id", 300,
+                                                   bucket_seconds=bucket, name="vals").collect()}
+        assert got == want, bucket
