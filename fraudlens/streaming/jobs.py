@@ -64,7 +64,7 @@ def run_incremental_alerts(spark: SparkSession, txn_stream: DataFrame, accounts:
                            buckets: int = 64) -> DataFrame:
     """Rule alerts over a transaction stream, equal to one run over the whole table."""
     lookup = customer_of_account(accounts)
-    stream = txn_stream.dropDuplicates(["transaction_id"]).join(lookup, "account_id", "left")
+    stream = txn_stream.join(lookup, "account_id", "left")
 
     def compute(history: DataFrame) -> DataFrame:
         return rule_alerts(rule_flags(history.drop("customer_id"), accounts, settings)).select(
@@ -122,8 +122,7 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
                     out_dir: str, seconds: int = 300, min_count: int = 3,
                     buckets: int = 64) -> DataFrame:
     """Live velocity bursts per customer; late rows still count in their windows."""
-    stream = (txn_stream.dropDuplicates(["transaction_id"])
-              .join(customer_of_account(accounts), "account_id", "left")
+    stream = (txn_stream.join(customer_of_account(accounts), "account_id", "left")
               .where(F.col("customer_id").isNotNull()))
 
     def compute(history: DataFrame) -> DataFrame:
@@ -145,8 +144,7 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
 def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame, out_dir: str,
                buckets: int = 64) -> DataFrame:
     """Live country hops and impossible travel per customer."""
-    stream = (txn_stream.dropDuplicates(["transaction_id"])
-              .join(customer_of_account(accounts), "account_id", "left")
+    stream = (txn_stream.join(customer_of_account(accounts), "account_id", "left")
               .where(F.col("customer_id").isNotNull()))
 
     def compute(history: DataFrame) -> DataFrame:
@@ -221,7 +219,7 @@ def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame
 def merge_late_labels(spark: SparkSession, label_stream: DataFrame, out_dir: str,
                       buckets: int = 64) -> DataFrame:
     """Upsert arriving label rows into a current-label table, one row per transaction."""
-    stream = label_stream.where(F.col("transaction_id").isNotNull()).dropDuplicates(["label_id"])
+    stream = label_stream.where(F.col("transaction_id").isNotNull())
 
     def compute(history: DataFrame) -> DataFrame:
         merged, _ = merge_labels(None, None, history)
