@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.expressions import haversine_km, ts_micros
 from fraudlens.functions.model import customer_transactions
 from fraudlens.functions.sequence import (BUCKET, CONTEXT, DEFAULT_BUCKET_SECONDS, MICROS,
-                                          bucket_of, lookback_buckets, previous_row,
-                                          window_totals)
+                                          bucket_of, lookback_buckets, previous_row)
 from fraudlens.functions.sqltext import distinct_txns_cte
 
 

@@ -8,7 +8,6 @@ storage, so the result has no lineage back to the inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudlens.functions.model import distinct_transactions
 from fraudlens.operators import incremental, labelling
@@ -148,7 +147,7 @@ def merge_late_labels(spark: SparkSession, path: str) -> DataFrame:
 __all__ = ["dedupe_transactions", "load_landing_transactions", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
-           "merge_late_labels", "F"]
+           "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]
 
 
 def generate_sample_dataset(spark: SparkSession, path: str, copies: int = 1) -> DataFrame:

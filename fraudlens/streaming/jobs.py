@@ -23,8 +23,8 @@ from fraudlens.operators.geography import geo_alerts
 from fraudlens.operators.incremental import ALERT_COLUMNS, MERGED_LABEL_COLUMNS, merge_labels, rule_alerts
 from fraudlens.operators.rules import RuleSettings, rule_flags
 from fraudlens.operators.velocity import velocity_alerts
-from fraudlens.sources.tables import FRAUD_LABELS, TRANSACTIONS
-from fraudlens.streaming.sinks import BATCH, BUCKET, BucketRecomputeSink, PartitionPerBatchSink
+from fraudlens.sources.tables import FRAUD_LABELS
+from fraudlens.streaming.sinks import BucketRecomputeSink, PartitionPerBatchSink
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -234,5 +234,5 @@ def merge_late_labels(spark: SparkSession, label_stream: DataFrame, out_dir: str
 
 
 __all__ = ["file_stream", "run_available", "run_incremental_alerts", "stream_rule_alerts",
-           "stream_velocity", "stream_geo", "stream_metrics", "merge_late_labels", "TRANSACTIONS",
-           "BUCKET", "BATCH"]
+           "stream_velocity", "stream_geo", "stream_metrics", "merge_late_labels", "read_alerts",
+           "window_starts"]

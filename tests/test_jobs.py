@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import incremental, labelling
