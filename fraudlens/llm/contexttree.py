@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.common import corpus_table, in_fold, stored, words
 
-DEPTH = 6
+DEPTH = 5
 END = b"\xff"
 BATCH = 1 << 22
 #: Contexts seen less often than once in so many bytes are left to shorter ones.
-RESOLUTION = 1 << 19
+RESOLUTION = 1 << 18
 MEMO_BITS = 22
 
 
@@ -71,17 +71,17 @@ class ContextTree:
         node's estimate for the next bit is mixed with those above it by the weights so found.
         """
         levels = []
-        for depth, (keys, n) in enumerate(counts):
+        for keys, n in counts:
             context, byte = keys >> np.uint64(8), keys & np.uint64(255)
-            ids, bits, seen = [], [], []
+            parts = []
             for k in range(8):
                 prefix = (np.uint64(1) << np.uint64(k)) | (byte >> np.uint64(8 - k))
-                ids.append((context << np.uint64(8)) | prefix)
-                bits.append((byte >> np.uint64(7 - k)) & np.uint64(1))
-                seen.append(n)
-            nodes, at = np.unique(np.concatenate(ids), return_inverse=True)
-            one = np.bincount(at, np.concatenate(seen) * np.concatenate(bits), len(nodes))
-            levels.append((nodes, np.bincount(at, np.concatenate(seen), len(nodes)) - one, one))
+                nodes, at = np.unique((context << np.uint64(8)) | prefix, return_inverse=True)
+                one = np.bincount(at, n * ((byte >> np.uint64(7 - k)) & np.uint64(1)), len(nodes))
+                parts.append((nodes, np.bincount(at, n, len(nodes)) - one, one))
+            nodes, zero, one = map(np.concatenate, zip(*parts))
+            order = np.argsort(nodes)
+            levels.append((nodes[order], zero[order], one[order]))
         parents = [None]
         for depth in range(1, len(levels)):
             kept = np.uint64((1 << 8 * depth) - 1)  # the context without its oldest byte, and the bits
@@ -221,7 +221,8 @@ def train_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
     context = F.shiftright("gram", 8).alias("context")
     usual = (found.groupBy("depth", context).agg(F.sum("n").alias("seen"))
              .filter(F.col("seen") >= total / RESOLUTION))
-    table = found.select("depth", "gram", "n", context).join(usual, ["depth", "context"]).toPandas()
+    table = found.select("depth", "gram", "n", context).join(usual, ["depth", "context"])
+    table = table.select("depth", "gram", "n").toPandas()
     levels = []
     for depth in range(DEPTH + 1):
         part = table[table["depth"] == depth]

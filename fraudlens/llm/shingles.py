@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.common import components, corpus_table, stored, words
@@ -40,16 +40,21 @@ def shingle_set(text: str | None, ids: WordIds, width: int = 5) -> np.ndarray:
     runs = max(len(w) - width + 1, min(len(w), 1))
     total = np.full(runs, min(len(w), width), np.uint64)
     for k in range(min(len(w), width)):
-        total = scramble(total) + w[k:k + runs]
+        total += w[k:k + runs] * np.uint64(2 * 0x51ED270B * k + 1)
     return np.unique(scramble(total))
 
 
-def sketch(items: np.ndarray) -> np.ndarray:
-    """Whether each of 512 hash buckets holds an odd number of items. Sketches of two sets differ
-    in at most as many bits as the sets differ in items."""
-    odd = np.bincount((items % np.uint64(64 * SKETCH_LONGS)).astype(np.int64),
-                      minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def sketch(items: np.ndarray, bits: int) -> bytes:
+    """Whether each of so many hash buckets holds an odd number of items. Sketches of two sets
+    differ in at most as many bits as the sets differ in items."""
+    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketch_distance(x: bytes, y: bytes) -> int:
+    """Differing bits of two sketches; the longer one is folded to the other's size first."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
 
 
 def signatures(items: np.ndarray, threshold: float, common: np.ndarray) -> np.ndarray:
@@ -85,10 +90,10 @@ def signatures(items: np.ndarray, threshold: float, common: np.ndarray) -> np.nd
     return np.concatenate(found).view(np.int64)
 
 
-def common_shingles(docs: DataFrame, sample: int, share: float) -> np.ndarray:
-    """Shingles found in at least ``share`` of a sample of about ``sample`` documents. They only
-    order signatures, so the sample affects speed and never the result. At most the mean number
-    of shingles divided by ``share`` reach the driver."""
+def common_shingles(docs: DataFrame, sample: int, least: int) -> np.ndarray:
+    """Shingles found in ``least`` or more of a sample of about ``sample`` documents. They only
+    order signatures, so the sample affects speed and never the result. At most the shingles of
+    ``sample / least`` documents reach the driver."""
     total = docs.count()
     part = docs.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30))
                        < int(min(1.0, sample / max(total, 1)) * (1 << 30)))
@@ -100,43 +105,67 @@ def common_shingles(docs: DataFrame, sample: int, share: float) -> np.ndarray:
             items, counts = np.unique(np.concatenate(found or [[]]).astype(np.uint64), return_counts=True)
             yield pd.DataFrame({"item": items.view(np.int64), "n": counts})
 
-    least = max(3, share * min(total, sample))
     found = (part.select("text").mapInPandas(sets, "item long, n long").groupBy("item")
              .agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("item").toPandas())
     return np.sort(found["item"].to_numpy(np.int64).view(np.uint64))
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def may_be_similar(x: str, y: str, threshold: float) -> Column:
+    """Whether the sketches and sizes of rows ``x`` and ``y`` allow a similarity of ``threshold``."""
+    apart = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]))
+                for k in range(SKETCH_LONGS))
+    sizes = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    return apart <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs (a, b) whose sets really are similar.
 
-    Only texts of candidates are compared. They are told by a bitmap of their hashed ids, which is
+    Pairs that sketches as long as the sets rule out go first, as do equal sets, which are linked
+    already. Only texts of the others are shuffled. They are told by a bitmap of their hashed ids, which is
     broadcast: it never has more than a million rows of 64 bits. Other texts it lets through
     meet no pair.
     """
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        most = (1 - threshold) / (1 + threshold)
+        for batch in batches:
+            near = [sketch_distance(x, y) <= n * most + 1e-6
+                    for x, y, n in zip(batch["x"], batch["y"], batch["n"])]
+            yield batch.loc[near, ["a", "b"]]
+
+    x, y = sets.alias("x"), sets.alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+             .filter(F.col("x.print") != F.col("y.print"))
+             .select("a", "b", F.col("x.wide").alias("x"), F.col("y.wide").alias("y"),
+                     (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("n")))
+    pairs = stored(pairs.mapInPandas(possible, pairs.select("a", "b").schema), "pairs")
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     word, bit = F.shiftright(slot, 6), F.expr("shiftleft(1L, cast(slot % 64 as int))")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id")).withColumn("slot", slot)
               .groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    texts = (docs.withColumn("slot", slot).withColumn("word", word).join(F.broadcast(wanted), "word")
+             .filter(F.col("bits").bitwiseAND(bit) != 0))
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"))
+    percent = round(100 * threshold)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = WordIds()
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, last, other = WordIds(), None, None
         for batch in batches:
-            found = [shingle_set(t, ids).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "items": found})
+            similar = []
+            for b, x, y in zip(batch["b"], batch["x"], batch["y"]):
+                if b != last:  # rows arrive sorted by b
+                    last, other = b, shingle_set(y, ids)
+                items = shingle_set(x, ids)
+                shared = len(np.intersect1d(items, other, assume_unique=True))
+                similar.append(100 * shared >= percent * (len(items) + len(other) - shared))
+            yield batch.loc[similar, ["a", "b"]]
 
-    texts = (docs.withColumn("slot", slot).withColumn("word", word).join(F.broadcast(wanted), "word")
-             .filter(F.col("bits").bitwiseAND(bit) != 0).select("id", "text"))
-    found = texts.mapInPandas(sets, f"id {docs.schema['id'].dataType.simpleString()}, items array<long>")
-    found = stored(found, "sets")
-    both = (pairs.join(found.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-            .join(found.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    percent = round(100 * threshold)
-    return both.filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.select("a", "b", "x", "y").mapInPandas(compare, pairs.select("a", "b").schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    threshold: float = 0.8, sample: int = 10_000, share: float = 0.002) -> DataFrame:
+                    threshold: float = 0.8, sample: int = 10_000, least: int = 3) -> DataFrame:
     """Groups of documents connected by shingle sets with a Jaccard similarity of ``threshold``.
 
     One row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id that links
@@ -151,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, sample, share))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, sample, least))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = WordIds()
@@ -159,7 +188,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [shingle_set(t, ids) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in found],
                                 "print": [hashlib.md5(s.tobytes()).digest() for s in found],
-                                "sketch": [sketch(s) for s in found]})
+                                "sketch": [np.frombuffer(sketch(s, 64 * SKETCH_LONGS), np.int64)
+                                           for s in found],
+                                "wide": [sketch(s, max(512, 1 << len(s).bit_length())) for s in found]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, seen = WordIds(), set()
@@ -173,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"id": batch["id"], "signs": found})
 
     sets = stored(docs.mapInPandas(describe, f"id {id_type}, n_shingles long, "
-                                           "print binary, sketch array<long>"), "sets")
+                                           "print binary, sketch array<long>, wide binary"), "sets")
     filled = sets.filter("n_shingles > 0 AND id IS NOT NULL")
     first = filled.groupBy("print").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b < last")
     equal = filled.join(first, "print").select(F.col("id").alias("a"), "b").filter("a <> b")
@@ -187,7 +218,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nearest = (shared.filter("id <> first").groupBy("id", "first").count().groupBy("id")
                .agg(F.max_by("first", F.struct("count", "first")).alias("b"))
                .select(F.col("id").alias("a"), "b"))
-    links = stored(equal.union(similar_pairs(stored(nearest, "pairs"), docs, threshold)), "links")
+    links = stored(equal.union(similar_pairs(nearest, docs, sets, threshold)), "links")
     groups = components(links, "a", "b")
 
     labelled = (shared.join(groups, "id", "left")
@@ -197,13 +228,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ = stored(labelled.join(mixed, "sign").select("sign", "id", "label", "low")
                    .join(sets.select("id", "n_shingles", "sketch"), "id"), "open-signatures")
     x, y = open_.filter("label <> low").alias("x"), open_.alias("y")
-    sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
-    apart = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k]))
-                for k in range(SKETCH_LONGS))
-    near = apart <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
-    rest = (x.join(y, (F.col("x.sign") == F.col("y.sign")) & (F.col("x.label") != F.col("y.label")) & near)
+    apart = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.label") != F.col("y.label"))
+    rest = (x.join(y, apart & may_be_similar("x", "y", threshold))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = stored(similar_pairs(stored(rest, "pairs"), docs, threshold), "links")
+    more = stored(similar_pairs(rest, docs, sets, threshold), "links")
     groups = components(links.union(more), "a", "b")
     return (sets.join(groups, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
