@@ -32,7 +32,7 @@ def rate_pct(numerator: str | Column, denominator: str | Column, scale: int = 2)
     d = F.nullif(col(denominator).cast("long"), F.lit(0))
     factor = 2 * 100 * 10 ** scale
     units = F.call_function("div", n * F.lit(factor) + d, d * F.lit(2))
-    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({8 + scale},{scale})")
+    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal(10,{scale})")
 
 
 def mean_half_up(total: str | Column, count: str | Column, total_scale: int, scale: int,
@@ -53,7 +53,9 @@ def mean_half_up(total: str | Column, count: str | Column, total_scale: int, sca
 
 def ts_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(ts))
+    t = col(ts)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def is_night(ts: str | Column) -> Column:

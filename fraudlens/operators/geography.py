@@ -39,6 +39,11 @@ def country_hops(txns: DataFrame, accounts: DataFrame, seconds: int = 3600,
     rows = _customer_rows(txns, accounts).where(F.col("location_country").isNotNull()).select(
         "transaction_id", "customer_id", "location_country", "_m")
     earlier = lookback_buckets(rows, "_m", seconds, max(size, seconds)).drop(CONTEXT)
+    # Only stretches of time with two countries can hold a hop.
+    mixed = (earlier.groupBy("customer_id", BUCKET)
+             .agg(F.min("location_country").alias("_low"), F.max("location_country").alias("_high"))
+             .where("_low < _high").select("customer_id", BUCKET))
+    earlier = earlier.join(mixed, ["customer_id", BUCKET], "left_semi")
     later = rows.withColumn(BUCKET, bucket_of(F.col("_m"), max(size, seconds)))
     a, b = earlier.alias("a"), later.alias("b")
     cond = [F.col("a.customer_id") == F.col("b.customer_id"),

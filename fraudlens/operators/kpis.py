@@ -383,8 +383,11 @@ def customer_risk_report(customers: DataFrame, accounts: DataFrame, txns: DataFr
     """The k riskiest customers with their summary figures and alert counts."""
     order = [F.col("risk_score").desc_nulls_last(), F.col("customer_id").asc()]
     top = customers.orderBy(*order).limit(k)
-    summary = transaction_summary(top, accounts, txns, labels)
-    alert_counts = (alerts.where(F.col("customer_id").isNotNull())
+    ids = F.broadcast(top.select("customer_id"))  # k rows
+    own = accounts.join(ids, "customer_id", "left_semi")
+    summary = transaction_summary(top, own, txns.join(own.select("account_id"), "account_id", "left_semi"),
+                                  labels)
+    alert_counts = (alerts.join(ids, "customer_id", "left_semi")
                     .groupBy("customer_id").agg(F.count_distinct("alert_id").alias("alert_count")))
     out = (summary.withColumnRenamed("customer_risk_score", "risk_score")
            .join(alert_counts, "customer_id", "left")
@@ -421,10 +424,10 @@ def segment_exposure(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
 def outlier_merchants(merchants: DataFrame, txns: DataFrame, labels: DataFrame,
                       min_txns: int = 20, z: float = 2.0) -> DataFrame:
     """Merchants whose fraud rate is far above the overall rate (one-proportion z-score)."""
-    rows = (_labelled_known(txns.select("transaction_id", "merchant_id"), labels)
-            .join(merchants.select("merchant_id"), "merchant_id", "left_semi"))
-    per_merchant = rows.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"),
-                                                   F.count_if(fraud_flag()).alias("fraud_count"))
+    rows = _labelled_known(txns.select("transaction_id", "merchant_id"), labels)
+    per_merchant = (rows.groupBy("merchant_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(fraud_flag()).alias("fraud_count"))
+                    .join(merchants.select("merchant_id"), "merchant_id", "left_semi"))
     overall = per_merchant.agg((F.sum("fraud_count") / F.sum("n")).cast("double").alias("p"))
     rate = F.col("fraud_count").cast("double") / F.col("n").cast("double")
     p = F.col("p")

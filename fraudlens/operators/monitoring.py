@@ -17,7 +17,7 @@ AGE_BANDS = ((1, "<1 day", 1), (2, "1-7 days", 7), (3, "7-30 days", 30), (4, ">=
 
 
 def merchant_velocity(txns: DataFrame, seconds: int = 300, min_count: int = 10,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      bucket_seconds: int = 1800) -> DataFrame:
     """Transactions ending a burst of at least ``min_count`` transactions at one merchant
     within ``seconds`` (across all accounts): a sign of card testing.
 

@@ -29,14 +29,16 @@ def dedupe_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_new_transactions(good: DataFrame, target: str) -> DataFrame:
-    """Append rows whose transaction_id is not yet in ``target``; returns the appended rows.
+    """Append the rows that ``target`` does not hold yet; returns the appended rows.
 
-    The anti-join makes a second load of the same lines append nothing.
+    Rows are compared in all columns, so a second load of the same lines appends nothing, while
+    a known transaction_id that arrives with other values is not lost.
     """
     spark = good.sparkSession
     try:
-        stored = spark.read.schema(TRANSACTIONS).parquet(target).select("transaction_id")
-        new = good.join(stored, "transaction_id", "left_anti")
+        stored = spark.read.schema(TRANSACTIONS).parquet(target)
+        equal = [good[c].eqNullSafe(stored[c]) for c in good.columns]
+        new = good.join(stored, equal, "left_anti")
     except Exception as err:  # an empty target
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -96,7 +96,8 @@ def register_views(spark: SparkSession, db: str) -> None:
 
 
 def list_objects(spark: SparkSession, db: str) -> DataFrame:
-    """Tables of the database plus the session's views, with their kind."""
-    tables = spark.sql(f"SHOW TABLES IN `{db}`")
-    return tables.select(F.col("tableName").alias("name"),
-                         F.when(F.col("isTemporary"), "VIEW").otherwise("TABLE").alias("kind"))
+    """Tables and views of the database plus the session's views, with their kind."""
+    tables = spark.sql(f"SHOW TABLES IN `{db}`").select(F.col("tableName").alias("name"))
+    views = spark.sql(f"SHOW VIEWS IN `{db}`").select(F.col("viewName").alias("name"), F.lit("VIEW").alias("kind"))
+    return (tables.join(views.distinct(), "name", "left")
+            .select("name", F.coalesce("kind", F.lit("TABLE")).alias("kind")))

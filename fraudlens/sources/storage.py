@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.conf.get(key, None) or conf.get(key, None)
         if value:
             return value.rstrip("/")
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = conf.get("spark.master", "")
     if master.startswith("local"):
         # A single-machine session has no shared storage; a fresh temporary

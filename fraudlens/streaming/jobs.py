@@ -24,7 +24,7 @@ from fraudlens.operators.incremental import ALERT_COLUMNS, MERGED_LABEL_COLUMNS,
 from fraudlens.operators.rules import RuleSettings, rule_flags
 from fraudlens.operators.velocity import velocity_alerts
 from fraudlens.sources.tables import FRAUD_LABELS
-from fraudlens.streaming.sinks import BucketRecomputeSink, PartitionPerBatchSink
+from fraudlens.streaming.sinks import LIVE, BucketRecomputeSink, PartitionPerBatchSink
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -47,7 +47,8 @@ def run_available(stream: DataFrame, sink, checkpoint: str) -> None:
 
 def _read(spark: SparkSession, path: str, columns: list[str], schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(*columns)
+        rows = spark.read.parquet(path)
+        return (rows.where(LIVE) if LIVE in rows.columns else rows).select(*columns)
     except Exception as err:  # nothing written yet: an empty result
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise

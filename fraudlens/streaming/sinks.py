@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 BATCH = "_batch"
+LIVE = "_live"
 
 
 def entity_bucket(key: Column, buckets: int) -> Column:
@@ -76,7 +77,10 @@ class BucketRecomputeSink:
                    .where(F.col(BUCKET).isin(touched)).drop(BUCKET, BATCH))
         result = self.compute(history)
         result = result.withColumn(BUCKET, entity_bucket(self.result_key(), self.buckets))
-        _overwrite_partitions(result, self.output_path, BUCKET)
+        # A marker row per touched bucket makes its partition replaced also when nothing is left in it.
+        marks = spark.createDataFrame([(b, False) for b in touched], f"{BUCKET} int, {LIVE} boolean")
+        _overwrite_partitions(result.withColumn(LIVE, F.lit(True))
+                              .unionByName(marks, allowMissingColumns=True), self.output_path, BUCKET)
 
 
 class PartitionPerBatchSink:

@@ -36,13 +36,23 @@ def test_generated_distributions(spark, sf001):
     tx = generate.generate_transactions(t.txns, 2, "7")
     n = tx.count()
     shares = {r.channel: r["count"] / n for r in tx.groupBy("channel").count().collect()}
-    assert abs(shares["Online"] - 0.4) < 0.03 and abs(shares["In-Store"] - 0.3) < 0.03
-    assert tx.where((F.col("amount") < 5) | (F.col("amount") > 20999)).count() == 0
+    for channel, percent in generate.CHANNEL_SHARES.items():
+        assert abs(shares[channel] - percent / 100) < 0.03
+    assert tx.where((F.col("amount") < generate.SMALLEST) | (F.col("amount") > generate.LARGEST)).count() == 0
     # Same rows under another partitioning.
     again = generate.generate_transactions(t.txns.repartition(3), 2, "7")
     assert sorted(map(tuple, tx.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_generated_people_are_invented_and_activity_is_on_active_accounts(spark, odd_dir):
+    t = load(spark, odd_dir)
+    tables = generate.generate_dataset(t.customers, t.accounts, t.merchants, t.txns)
+    for column in ("customer_name", "email"):
+        assert tables["customers"].join(t.customers.select(column), column, "left_semi").count() == 0
+    busy = tables["accounts"].join(tables["transactions"], "account_id", "left_semi")
+    assert {r.status for r in busy.select("status").distinct().collect()} == {"Active"}
+
+
 def test_generate_job_reports_checks(spark, odd_dir):
     rows = jobs.generate_sample_dataset(spark, odd_dir).collect()
     checks = {(r.check, r.item): r.value for r in rows}
