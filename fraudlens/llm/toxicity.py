@@ -39,7 +39,7 @@ def features(text: str | None, hashes: WordHashes) -> np.ndarray:
 class Ftrl:
     """Logistic regression with a learning rate per coordinate and weights held at zero by L1."""
 
-    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 1.5, l2: float = 0.1):
+    def __init__(self, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
