@@ -18,6 +18,7 @@ from fraudlens.llm.common import corpus_table, in_fold, stored, words
 DEPTH = 5
 END = b"\xff"
 BATCH = 1 << 22
+SLICE = 256
 #: Contexts seen less often than once in so many bytes are left to shorter ones.
 RESOLUTION = 1 << 18
 MEMO_BITS = 22
@@ -242,7 +243,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 seen.update(words(text))
                 seen[b""] += 1
-            if len(seen) > 1_000_000:
+            if len(seen) > 400_000:
                 yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                 seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
@@ -251,7 +252,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                frequent: int = 1 << 17) -> DataFrame:
+                rarest: int = 1 << 20) -> DataFrame:
     """Score every text by the context tree and by single words, both learned from ``training``.
 
     Returns the id, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
@@ -259,8 +260,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     tree's log10 probability of the text; null texts count as empty. ``bits_per_byte`` is the code
     length per byte that the tree needs. Rows that repeat an id and text are scored alike.
 
-    The ``frequent`` most frequent words are broadcast; only other words are shuffled to their
-    counts, and none of those is frequent enough to crowd one task.
+    Words that make up at least one in ``rarest`` tokens are broadcast, so never more than that many;
+    only rarer words are shuffled to their counts, and none of those can crowd one task.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -268,12 +269,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     tree = spark.sparkContext.broadcast(train_tree(training))
     counts = stored(word_counts(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("n").desc(), "word").limit(frequent).toPandas()
+    top = counts.filter(F.col("n") * rarest >= total).toPandas()
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), np.log10(top["n"] + 1).tolist())))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer, table = scorer_of(tree), known.value
-        for batch in batches:
+        for batch in (b[k:k + SLICE] for b in batches for k in range(0, len(b), SLICE)):
             rows, texts = [], [words(t) for t in batch["text"]]
             for found, value in zip(texts, scorer.score(texts)):
                 values = [table.get(w) for w in found]

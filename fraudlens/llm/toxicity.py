@@ -18,10 +18,10 @@ LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).l
 
 
 class WordHashes(dict):
-    """Hash of each word, remembered; forgets all when it holds a million words."""
+    """Hash of each word, remembered; forgets all when it holds too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 400_000:
             self.clear()
         self[word] = value = crc32(word)
         return value

@@ -185,7 +185,7 @@ def test_likelihood_of_words_and_bytes(spark, docs, texts):
     training = [t for k, t in enumerate(texts) if k % 3]
     counts = Counter(w for t in training for w in [*(t or "").encode().lower().split(), b""])
     total = sum(counts.values())
-    found = contexttree.score_texts(docs, docs.filter("doc_id % 3 <> 0"), frequent=5).collect()
+    found = contexttree.score_texts(docs, docs.filter("doc_id % 3 <> 0"), rarest=100).collect()
     for r in found:
         w = [*(texts[r.doc_id] or "").encode().lower().split(), b""]
         base = sum(math.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in w)
