@@ -20,7 +20,7 @@ END = b"\xff"
 BATCH = 1 << 22
 SLICE = 256
 #: Contexts seen less often than once in so many bytes are left to shorter ones.
-RESOLUTION = 1 << 18
+RESOLUTION = 1 << 17
 MEMO_BITS = 22
 
 
