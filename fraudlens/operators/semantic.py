@@ -142,3 +142,79 @@ SELECT CAST(date_trunc('month', transaction_timestamp) AS TIMESTAMP) AS period,
   COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions
 FROM e GROUP BY 1, 2, 3
 """
+
+
+# What can be measured, what it can be grouped by, and the ids that lead from a table to its parents.
+FACTS = {"customers": ["risk_score"], "accounts": ["balance", "credit_limit"], "txns": ["amount"],
+         "merchants": ["risk_rating"], "fraud_labels": ["confidence_score"], "alerts": ["risk_score"]}
+CATEGORIES = {
+    "customers": ["customer_segment", "state", "country"],
+    "accounts": ["account_type", "currency", "status"],
+    "txns": ["transaction_type", "channel", "location_country", "device_type", "status"],
+    "merchants": ["category", "is_verified"],
+    "fraud_labels": ["is_fraud", "fraud_type", "detection_method"],
+    "alerts": ["alert_type", "severity", "status"],
+}
+PARENTS = {"accounts": {"customers": "customer_id"},
+           "txns": {"accounts": "account_id", "merchants": "merchant_id"},
+           "fraud_labels": {"txns": "transaction_id"}, "alerts": {"txns": "transaction_id"}}
+
+
+def with_categories(tables: dict[str, DataFrame], name: str, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of a table with its own and all its parents' categories, as text in
+    columns named ``table.column``. Every row stays once; missing parents give NULL."""
+    parents = PARENTS.get(name, {})
+    rows = tables[name].select(*dict.fromkeys([*keep, *parents.values()]),
+                               *[F.col(c).cast("string").alias(f"{name}.{c}") for c in CATEGORIES[name]])
+    for parent, key in parents.items():
+        rows = rows.join(with_categories(tables, parent, [key]), key, "left")
+    return rows
+
+
+def facts_by_dimension(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every fact by every category it can reach, each at its own grain: a balance counts once per
+    account, however many transactions the account has.
+
+    ``tables`` holds the six model tables under the names of ``FACTS``. A table's rows are read
+    once for all its categories and added up before the shuffle, which so carries only totals.
+    """
+    tables = tables | {"txns": distinct_transactions(tables["txns"])}
+    results = []
+    for name, facts in FACTS.items():
+        rows = with_categories(tables, name, facts)
+        dims = [c for c in rows.columns if "." in c]
+        pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"`{d}`").alias("value")) for d in dims])
+        sums = rows.select(*facts, F.explode(pairs).alias("by")).groupBy("by.dimension", "by.value").agg(
+            F.count("*").alias("row_count"),
+            *[F.struct(F.lit(f"{name}.{f}").alias("fact"), F.count(f).alias("filled_count"),
+                       F.sum(f).cast("decimal(25,2)").alias("total")).alias(f) for f in facts])
+        results.append(sums.withColumn("of", F.explode(F.array(*facts))).select(
+            "of.fact", "dimension", "value", "row_count", "of.filled_count", "of.total"))
+    out = results[0]
+    for more in results[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _facts_sql() -> str:
+    """One grouped SELECT for each fact and category over the tables' joins."""
+    joins = {"customers": "customers", "merchants": "merchants",
+             "accounts": "accounts LEFT JOIN customers ON customers.customer_id = accounts.customer_id"}
+    above = ("LEFT JOIN accounts ON accounts.account_id = txns.account_id "
+             "LEFT JOIN customers ON customers.customer_id = accounts.customer_id "
+             "LEFT JOIN merchants ON merchants.merchant_id = txns.merchant_id")
+    joins["txns"] = f"dt AS txns {above}"
+    for child in ("fraud_labels", "alerts"):
+        joins[child] = f"{child} LEFT JOIN dt AS txns ON txns.transaction_id = {child}.transaction_id {above}"
+    selects = [
+        f"SELECT '{name}.{fact}' AS fact, '{table}.{column}' AS dimension, "
+        f"CAST({table}.{column} AS VARCHAR) AS value, COUNT(*) AS row_count, "
+        f"COUNT({name}.{fact}) AS filled_count, CAST(SUM({name}.{fact}) AS DECIMAL(25,2)) AS total "
+        f"FROM {source} GROUP BY ALL"
+        for name, source in joins.items() for fact in FACTS[name]
+        for table, columns in CATEGORIES.items() if table == name or f"JOIN {table} " in source
+        or f"dt AS {table} " in source for column in columns]
+    return f"WITH {distinct_txns_cte()} " + " UNION ALL ".join(selects)
+
+
+FACTS_BY_DIMENSION_SQL = _facts_sql()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import amounts, devices, geography, indicators, rules, timing, velocity
+from fraudlens.operators import amounts, devices, geography, indicators, monitoring, rules, timing, velocity
 from fraudlens.sources.tables import load
 
 
@@ -97,16 +97,27 @@ def score_rule_hits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merchant_velocity(spark: SparkSession, path: str) -> DataFrame:
-    from fraudlens.operators import monitoring
     return monitoring.merchant_velocity(load(spark, path).txns)
 
 
 def alert_backlog_age(spark: SparkSession, path: str) -> DataFrame:
-    from fraudlens.operators import monitoring
     return monitoring.alert_backlog_age(load(spark, path).alerts)
 
 
 def label_latency(spark: SparkSession, path: str) -> DataFrame:
-    from fraudlens.operators import monitoring
     t = load(spark, path)
     return monitoring.label_latency(t.txns, t.fraud_labels)
+
+
+def merchant_velocity_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return monitoring.merchant_velocity_accounts(load(spark, path).card_auths)
+
+
+def fraud_label_maturity(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return monitoring.fraud_label_maturity(t.txns, t.fraud_labels)
+
+
+def customer_fraud_exposure_trend(spark: SparkSession, path: str) -> DataFrame:
+    t = load(spark, path)
+    return monitoring.customer_fraud_exposure_trend(t.txns, t.accounts, t.fraud_labels)

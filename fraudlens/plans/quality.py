@@ -61,3 +61,11 @@ def approx_daily_affected_customers(spark: SparkSession, path: str) -> DataFrame
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, path: str) -> DataFrame:
     return sampling.approx_amount_quantiles_by_channel(load(spark, path).txns)
+
+
+def facts_by_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """Every fact of the semantic model by every category it can reach."""
+    t = load(spark, path)
+    return semantic.facts_by_dimension({
+        "customers": t.customers, "accounts": t.accounts, "merchants": t.merchants, "txns": t.txns,
+        "fraud_labels": t.fraud_labels, "alerts": t.alerts})

@@ -1,8 +1,9 @@
 """Schemas of the fraud model and loading of its tables.
 
 The model has six tables (customers, accounts, merchants, transactions,
-fraud_labels, alerts) plus two inputs around it: ``txn_landing``, raw CSV
+fraud_labels, alerts) plus inputs around it: ``txn_landing``, raw CSV
 lines of newly arrived transactions, and ``access_log``, reads of the data.
+``card_auths`` holds card authorisations, approved or declined.
 The transactions table is stored under the file name ``txns``.
 """
 
@@ -64,6 +65,12 @@ ACCESS_LOG = _fields(
     ("rows_read", T.LongType()),
 )
 
+CARD_AUTHS = _fields(
+    ("auth_id", T.LongType()), ("account_id", S), ("merchant_id", S), ("auth_timestamp", NTZ),
+    ("amount", T.DecimalType(12, 2)), ("status", S), ("decline_reason", S),
+    ("device_id", T.LongType()),
+)
+
 # Model table name -> (file name, schema).  The six model tables come first.
 MODEL_TABLES = ("customers", "accounts", "merchants", "transactions", "fraud_labels", "alerts")
 TABLES = {
@@ -75,6 +82,7 @@ TABLES = {
     "alerts": ("alerts", ALERTS),
     "txn_landing": ("txn_landing", TXN_LANDING),
     "access_log": ("access_log", ACCESS_LOG),
+    "card_auths": ("card_auths", CARD_AUTHS),
 }
 
 
@@ -134,6 +142,10 @@ class FraudTables:
     def access_log(self) -> DataFrame:
         return self.table("access_log")
 
+    @property
+    def card_auths(self) -> DataFrame:
+        return self.table("card_auths")
+
 
 def load(spark: SparkSession, path: str) -> FraudTables:
     """Open the dataset stored under ``path`` (one Parquet folder per table)."""

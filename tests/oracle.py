@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_FILES = ["customers", "accounts", "merchants", "txns", "fraud_labels", "alerts",
-               "txn_landing", "access_log"]
+               "txn_landing", "access_log", "card_auths"]
 
 
 def duckdb_rows(path: str, sql: str):
