@@ -90,6 +90,15 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     return weights
 
 
+def sample_labels(labels: DataFrame, size: int = 40_000, id_col: str = "doc_id",
+                  label_col: str = "toxic") -> DataFrame:
+    """The label of about ``size`` ids, drawn by a hash of the id; the highest where an id has several.
+    That bound allows broadcasting them, so that only texts to learn from are shuffled."""
+    rows = labels.filter(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
                    keep: list[str] = ["doc_id"]) -> DataFrame:
     """The ``keep`` columns and ``score``, the probability (0 to 1) that a whole text is toxic.
@@ -108,7 +117,7 @@ def document_toxicity(spark: SparkSession, path: str, threshold: float = 0.3) ->
     """Toxicity of every document, learned from three of four folds of the labelled ones."""
     docs, labels = (corpus_table(spark, path, t) for t in ("documents", "labels"))
     labels = labels.select("doc_id", "toxic").filter(~in_fold("doc_id", 4, 2))
-    weights = train_toxicity(labels.join(docs.select("doc_id", "text"), "doc_id"))
+    weights = train_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels)), "doc_id"))
     scored = score_toxicity(docs.select("doc_id", "text", in_fold("doc_id", 4, 2).alias("held_out")),
                             weights, keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

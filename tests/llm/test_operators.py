@@ -125,6 +125,14 @@ def test_toxicity(spark, docs):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, weights).collect())
 
 
+def test_sampled_labels_are_one_per_id_and_bounded(spark):
+    rows = [(k, k % 2) for k in range(5000)] + [(7, 0)] * 5000 + [(8, None), (None, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    found = [r.doc_id for r in toxicity.sample_labels(labels, 1000).collect()]
+    assert len(found) == len(set(found)) and 800 < len(found) < 1200
+    assert {r.doc_id: r.toxic for r in toxicity.sample_labels(labels).collect()}[7] == 1
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(docs, texts):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(tokens.vocabulary_file())
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
