@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,14 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def pieces(batches: Iterator[pd.DataFrame | pd.Series], rows: int = 256) -> Iterator[pd.DataFrame | pd.Series]:
+    """The rows of batches in smaller ones, so that what a function makes of a batch of long texts
+    is never in memory as a whole."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row falls into one of ``folds`` repeatable folds; rows without an id never do."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold,

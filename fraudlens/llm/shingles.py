@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import components, corpus_table, stored, words
+from fraudlens.llm.common import components, corpus_table, pieces, stored, words
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SKETCH_LONGS = 8
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = WordIds()
-        for batch in batches:
+        for batch in pieces(batches):
             found = [shingle_set(t, ids) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in found],
                                 "print": [hashlib.md5(s.tobytes()).digest() for s in found],
@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, seen = WordIds(), set()
-        for batch in batches:
+        for batch in pieces(batches):
             found = []
             for text in batch["text"]:
                 items = shingle_set(text, ids)

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import corpus_table
+from fraudlens.llm.common import corpus_table, pieces
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,7 +50,7 @@ class ChunkCoder:
                                        special_tokens=special)
         self.bytes = {rank: token for token, rank in ranks.items()} | {
             rank: token.encode() for token, rank in special.items()}
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, np.ndarray] = {}
         self.held = 0
 
     @staticmethod
@@ -74,19 +74,19 @@ class ChunkCoder:
         edges = [0, *at.tolist(), len(data)]
         return [data[a:b] for a, b in zip(edges, edges[1:])]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for null."""
-        ids: list[int] = []
+        ids = []
         for chunk in self.chunks((text or "").encode()):
             found = self.known.get(chunk)
             if found is None:
-                found = self.coder.encode(chunk.decode(), allowed_special="all")
-                self.held += len(chunk) + 8 * len(found) + 200
+                found = self.coder.encode_to_numpy(chunk.decode(), allowed_special="all").astype(np.int32)
+                self.held += len(chunk) + 4 * len(found) + 250
                 if self.held > CACHE_BYTES:
                     self.known, self.held = {}, 0
                 self.known[chunk] = found
-            ids += found
-        return ids
+            ids.append(found)
+        return np.concatenate(ids)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
@@ -111,8 +111,8 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text_col: str =
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = coder_of(content.value)
-        for texts in batches:
-            yield pd.Series([np.array(coder.encode(t), np.int32) for t in texts], dtype=object)
+        for texts in pieces(batches):
+            yield pd.Series([coder.encode(t) for t in texts], dtype=object)
 
     return docs.select(*keep, encode(text_col).alias("ids"))
 
@@ -126,9 +126,9 @@ def document_tokens(spark: SparkSession, path: str, vocabulary: str | None = Non
         coder = coder_of(content.value)
         decimal = {k: str(k) for k in coder.bytes}
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for texts in batches:
+        for texts in pieces(batches):
             rows = []
-            for ids in map(coder.encode, texts):
+            for ids in (coder.encode(t).tolist() for t in texts):
                 rows.append((len(ids), sha(",".join(map(decimal.__getitem__, ids))), sha(coder.decode(ids))))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
