@@ -1,8 +1,10 @@
 """Runnable jobs that write tables: ``job(spark, path) -> DataFrame``.
 
-Each run writes under a fresh folder in the shared output location (see
-``fraudlens.sources.storage``) and returns what it wrote, read back from
-storage, so the result has no lineage back to the inputs.
+Jobs that add to a table take ``out``, the folder that keeps their tables and stream progress from
+run to run: a later run appends only rows not stored yet, and a stream takes only files it has not
+read. Without it a run starts anew under the shared output location (see
+``fraudlens.sources.storage``). Results are read back from storage, so they have no lineage back
+to the inputs.
 """
 
 from __future__ import annotations
@@ -28,78 +30,62 @@ def dedupe_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTIONS).parquet(out)
 
 
-def append_new_transactions(good: DataFrame, target: str) -> DataFrame:
+def append_new(rows: DataFrame, target: str, key: str | None = None) -> DataFrame:
     """Append the rows that ``target`` does not hold yet; returns the appended rows.
 
-    Rows are compared in all columns, so a second load of the same lines appends nothing, while
-    a known transaction_id that arrives with other values is not lost.
+    Rows are known by ``key``, or else compared in all columns, so that a known id which arrives
+    with other values is not lost. Appending the same rows again appends nothing.
     """
-    spark = good.sparkSession
     try:
-        stored = spark.read.schema(TRANSACTIONS).parquet(target)
-        equal = [good[c].eqNullSafe(stored[c]) for c in good.columns]
-        new = good.join(stored, equal, "left_anti")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(target)
+        equal = [rows[c].eqNullSafe(stored[c]) for c in ([key] if key else rows.columns)]
+        rows = rows.join(stored, equal, "left_anti")
     except Exception as err:  # an empty target
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        new = good
-    staged = new.checkpoint(eager=True)
+    staged = rows.checkpoint(eager=True)
     append_parquet(staged, target)
     return staged
 
 
-def load_landing_transactions(spark: SparkSession, path: str) -> DataFrame:
+def load_landing_transactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Parse landing lines, quarantine bad ones with a reason, append good rows once."""
-    base = run_dir(spark, "load_landing_transactions")
+    base = out or run_dir(spark, "load_landing_transactions")
     good, bad = landing.load_landing_transactions(load(spark, path).txn_landing)
     good = good.checkpoint(eager=True)
-    write_parquet(bad, f"{base}/quarantine")
-    append_new_transactions(good, f"{base}/transactions")
+    append_new(bad, f"{base}/quarantine")
+    append_new(good, f"{base}/transactions")
     return good
 
 
-def label_transactions(spark: SparkSession, path: str) -> DataFrame:
+def label_transactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Label every transaction and append the labels to a fraud_labels table."""
-    out = run_dir(spark, "label_transactions") + "/fraud_labels"
+    table = (out or run_dir(spark, "label_transactions")) + "/fraud_labels"
     labels = labelling.label_transactions(load(spark, path).txns)
-    append_parquet(labels.select(*[f.name for f in FRAUD_LABELS.fields]), out)
-    return (spark.read.schema(FRAUD_LABELS).parquet(out)
+    append_new(labels.select(*[f.name for f in FRAUD_LABELS.fields]), table, "label_id")
+    return (spark.read.schema(FRAUD_LABELS).parquet(table)
             .select("label_id", "transaction_id", "is_fraud", "fraud_type", "confidence_score",
                     "detection_method", "labeled_at", "labeled_by"))
 
 
-def build_alerts(spark: SparkSession, path: str) -> DataFrame:
+def build_alerts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Derive alert cases from labelled transactions and append them to an alerts table."""
     t = load(spark, path)
-    out = run_dir(spark, "build_alerts") + "/alerts"
+    table = (out or run_dir(spark, "build_alerts")) + "/alerts"
     alerts = labelling.build_alerts(t.txns, t.fraud_labels, t.accounts)
-    append_parquet(labelling.alert_rows(alerts), out)
-    return spark.read.parquet(out).select(
+    append_new(labelling.alert_rows(alerts), table, "alert_id")
+    return spark.read.parquet(table).select(
         "alert_id", "transaction_id", "account_id", "customer_id", "alert_timestamp",
         "alert_type", "severity", "status", "risk_score")
 
 
-def append_rule_alerts(new_alerts: DataFrame, target: str) -> None:
-    """Append generated alerts, skipping ids already stored (repeat-safe)."""
-    spark = new_alerts.sparkSession
-    try:
-        stored = spark.read.parquet(target).select("alert_id")
-        new_alerts = new_alerts.join(stored, "alert_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    append_parquet(new_alerts.checkpoint(eager=True), target)
-
-
 def generate_alerts_incremental(spark: SparkSession, path: str, from_ts=SLICE_FROM,
-                                to_ts=SLICE_TO) -> DataFrame:
+                                to_ts=SLICE_TO, out: str | None = None) -> DataFrame:
     """Check one time slice against the four rules and append the alerts not yet stored."""
     t = load(spark, path)
-    out = run_dir(spark, "generate_alerts_incremental") + "/rule_alerts"
+    table = (out or run_dir(spark, "generate_alerts_incremental")) + "/rule_alerts"
     new = incremental.generate_alerts_incremental(t.txns, t.accounts, t.alerts, from_ts, to_ts)
-    new = new.checkpoint(eager=True)
-    append_rule_alerts(new, out)
-    return new
+    return append_new(new, table, "alert_id")
 
 
 def _source(spark: SparkSession, path: str, name: str, schema):
@@ -110,40 +96,40 @@ def _source(spark: SparkSession, path: str, name: str, schema):
     return streams.file_stream(spark, path, schema, glob=location.rsplit("/", 1)[1])
 
 
-def run_incremental_alerts(spark: SparkSession, path: str) -> DataFrame:
+def run_incremental_alerts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Alert generation as a restartable stream over arriving transaction files."""
     t = load(spark, path)
     return streams.run_incremental_alerts(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                                          t.accounts, run_dir(spark, "run_incremental_alerts"))
+                                          t.accounts, out or run_dir(spark, "run_incremental_alerts"))
 
 
-def stream_rule_alerts(spark: SparkSession, path: str) -> DataFrame:
+def stream_rule_alerts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = load(spark, path)
     return streams.stream_rule_alerts(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                                      t.accounts, run_dir(spark, "stream_rule_alerts"))
+                                      t.accounts, out or run_dir(spark, "stream_rule_alerts"))
 
 
-def stream_velocity(spark: SparkSession, path: str) -> DataFrame:
+def stream_velocity(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = load(spark, path)
     return streams.stream_velocity(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                                   t.accounts, run_dir(spark, "stream_velocity"))
+                                   t.accounts, out or run_dir(spark, "stream_velocity"))
 
 
-def stream_geo(spark: SparkSession, path: str) -> DataFrame:
+def stream_geo(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = load(spark, path)
     return streams.stream_geo(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                              t.accounts, run_dir(spark, "stream_geo"))
+                              t.accounts, out or run_dir(spark, "stream_geo"))
 
 
-def stream_metrics(spark: SparkSession, path: str) -> DataFrame:
+def stream_metrics(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = load(spark, path)
     return streams.stream_metrics(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                                  t.fraud_labels, run_dir(spark, "stream_metrics"))
+                                  t.fraud_labels, out or run_dir(spark, "stream_metrics"))
 
 
-def merge_late_labels(spark: SparkSession, path: str) -> DataFrame:
+def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return streams.merge_late_labels(spark, _source(spark, path, "fraud_labels", FRAUD_LABELS),
-                                     run_dir(spark, "merge_late_labels"))
+                                     out or run_dir(spark, "merge_late_labels"))
 
 
 __all__ = ["dedupe_transactions", "load_landing_transactions", "label_transactions",

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import incremental, labelling
@@ -84,8 +85,8 @@ def test_landing_reads_csv_with_quotes(spark, tmp_path):
 def test_landing_append_is_once(spark, odd_dir, tmp_path):
     good, _ = landing.load_landing_transactions(load(spark, odd_dir).txn_landing)
     target = str(tmp_path / "transactions")
-    first = jobs.append_new_transactions(good, target).count()
-    second = jobs.append_new_transactions(good, target).count()
+    first = jobs.append_new(good, target).count()
+    second = jobs.append_new(good, target).count()
     assert first == good.count() and second == 0
     assert spark.read.parquet(target).count() == first
 
@@ -95,7 +96,7 @@ def test_incremental_alerts_rerun_appends_nothing(spark, odd_dir, tmp_path):
     new = incremental.generate_alerts_incremental(t.txns, t.accounts, t.alerts,
                                                   jobs.SLICE_FROM, jobs.SLICE_TO)
     target = str(tmp_path / "alerts")
-    jobs.append_rule_alerts(new, target)
+    jobs.append_new(new, target, "alert_id")
     stored = spark.read.parquet(target)
     assert stored.count() == new.count() > 0
     again = incremental.generate_alerts_incremental(t.txns, t.accounts, stored,
@@ -108,6 +109,18 @@ def test_incremental_alerts_rerun_appends_nothing(spark, odd_dir, tmp_path):
     assert hits.count() == new.count()
 
 
+@pytest.mark.parametrize("job, table", [
+    (jobs.label_transactions, "fraud_labels"), (jobs.build_alerts, "alerts"),
+    (jobs.generate_alerts_incremental, "rule_alerts"), (jobs.load_landing_transactions, "transactions"),
+    (jobs.load_landing_transactions, "quarantine"), (jobs.stream_rule_alerts, "alerts"),
+    (jobs.stream_metrics, "windows"), (jobs.stream_velocity, "history")])
+def test_second_run_into_the_same_folder_adds_nothing(spark, odd_dir, tmp_path, job, table):
+    job(spark, odd_dir, out=str(tmp_path))
+    first = spark.read.parquet(str(tmp_path / table)).count()
+    job(spark, odd_dir, out=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / table)).count() == first > 0
+
+
 def test_merge_labels_is_order_free_and_repeat_safe(spark, odd_dir):
     labels = load(spark, odd_dir).fraud_labels
     a, b = labels.randomSplit([0.5, 0.5], seed=7)
