@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,13 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+@cache
+def place_weights(width: int) -> np.ndarray:
+    """An odd 64-bit factor for each place of a run. They are unrelated, so that runs of the same
+    words in another order differ in their weighted sums."""
+    return np.frombuffer(hashlib.shake_128(b"places").digest(8 * width), "<u8") | np.uint64(1)
+
+
 def shingle_set(text: str | None, ids: WordIds, width: int = 5) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct runs of ``width`` words. A shorter text is one
     run; null and texts without a word have none."""
@@ -40,7 +48,7 @@ def shingle_set(text: str | None, ids: WordIds, width: int = 5) -> np.ndarray:
     runs = max(len(w) - width + 1, min(len(w), 1))
     total = np.full(runs, min(len(w), width), np.uint64)
     for k in range(min(len(w), width)):
-        total += w[k:k + runs] * np.uint64(2 * 0x51ED270B * k + 1)
+        total += w[k:k + runs] * place_weights(width)[k]
     return np.unique(scramble(total))
 
 

@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions on small rows made up for these tests."""
 
+import itertools
 import math
 import os
 import random
@@ -159,6 +160,16 @@ def groups_of(n, linked):
     return root
 
 
+def test_runs_of_few_words_in_any_order_are_told_apart():
+    ids = shingles.WordIds()
+    runs = [" ".join(run) for run in itertools.product("ab", repeat=5)]
+    assert len({int(shingles.shingle_set(run, ids)[0]) for run in runs}) == 32
+    draw = random.Random(5)
+    for pool in ("01", "xyz"):
+        found = draw.choices(pool, k=3000)
+        assert len(shingles.shingle_set(" ".join(found), ids)) == len(set(zip(*(found[k:] for k in range(5)))))
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, texts):
     draw = random.Random(5)
     base = prose(draw, 60).split()
