@@ -7,7 +7,7 @@ stored before the next step reads it. All steps but the last return documents wi
 2. keep one document of each set of equal texts;
 3. keep one document of each group of near copies;
 4. repeat and order documents so that the sources reach their target weights;
-5. encode the texts into token ids.
+5. encode the texts into token ids, in training order.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    return encode_texts(docs)
+    return encode_texts(docs.orderBy("training_position"), keep=["doc_id", "training_position"])
 
 
 STAGES = [
@@ -52,7 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, path: str) -> DataFrame:
-    """Apply all stages to the documents of a dataset folder; returns doc_id and token ids."""
+    """Apply all stages to the documents of a dataset folder; returns doc_id, training_position and
+    token ids, sorted by position."""
     docs = corpus_table(spark, path, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, path), name.replace(" ", "-"))

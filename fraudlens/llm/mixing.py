@@ -93,10 +93,12 @@ def training_position(copy):
 
 def curriculum(docs: DataFrame, **mix) -> DataFrame:
     """The mixed training set: each document as often as the mix takes it, all columns kept,
-    range-sorted by training position."""
+    range-sorted by ``training_position``, which is added from 0 to 1 since files do not keep the
+    order of their rows when they are read in parallel."""
     plan = plan_mix(docs, docs.columns, **mix).filter("copies > 0")
     copies = plan.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return copies.orderBy(training_position(F.col("copy"))).select("row.*")
+    return (copies.select("row.*", training_position(F.col("copy")).alias("training_position"))
+            .orderBy("training_position"))
 
 
 def document_mix(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fraudlens.llm import contexttree, exact, language, mixing, sharding, shingles, tokens, toxicity, urls, vectors
 from fraudlens.llm.common import components
 from tests.oracle import duckdb_rows
@@ -85,6 +86,18 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.curriculum(docs).count() == found["copies"].sum()
 
 
+def test_training_order_outlasts_stored_files(spark, tmp_path):
+    draw = random.Random(3)
+    rows = [(k, prose(draw, draw.randint(5, 400)), "abc"[k % 3]) for k in range(300)]
+    mixed = mixing.curriculum(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    want = [r.doc_id for r in mixed.collect()]
+    # Files of unlike sizes: readers take the largest first, whatever their names.
+    mixed.repartitionByRange(7, "doc_id").write.parquet(str(tmp_path / "mix"))
+    found = corpus_pipeline.encode_documents(spark, spark.read.parquet(str(tmp_path / "mix")), "").collect()
+    assert [r.doc_id for r in found] == want
+    assert [r.training_position for r in found] == sorted(r.training_position for r in found)
+
+
 def test_url_rules(spark, odd_dir):
     cols, want = duckdb_rows(odd_dir, "WITH pages AS (FROM '%s/pages.parquet') %s" % (
         odd_dir, urls.VERDICTS_SQL.strip().replace("WITH", ",", 1)))
