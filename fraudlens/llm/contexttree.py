@@ -3,37 +3,45 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import corpus_table, in_fold, stored, words
+from fraudlens.llm.common import corpus_table, in_fold, pieces, stored, words
 
-DEPTH = 5
+DEPTH = 6
+#: Contexts up to this many bytes are weighed on the driver: at most 65,536 of them.
+TOP = 2
 END = b"\xff"
-BATCH = 1 << 22
-SLICE = 256
-#: Contexts seen less often than once in so many bytes are left to shorter ones.
-RESOLUTION = 1 << 17
-MEMO_BITS = 22
+#: Bytes of text whose grams are counted, and later looked up, together.
+BLOCK = 1 << 25
+#: Bytes of training text for each bucket of grams.
+BUCKET = 1 << 23
+SLICE = 1 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams(text: list[bytes]) -> np.ndarray:
-    """For every byte of a text and its end: the ``DEPTH`` bytes before it and itself, as a number.
-    The model reads words in lower case with one space between them."""
-    x = np.frombuffer(END * DEPTH + b" ".join(text) + END, np.uint8).astype(np.uint64)
+def grams(text: bytes) -> np.ndarray:
+    """For every byte of a text and its end: the ``DEPTH`` bytes before it and itself, as a number."""
+    x = np.frombuffer(END * DEPTH + text + END, np.uint8).astype(np.uint64)
     keys = np.zeros(len(x) - DEPTH, np.uint64)
     for k in range(DEPTH + 1):
         keys = (keys << np.uint64(8)) | x[k:len(x) - DEPTH + k]
     return keys
 
 
+def body(text: str | None) -> bytes:
+    """A text as the model reads it: words in lower case with one space between them."""
+    return b" ".join(words(text))
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence of such counts."""
     def log_gamma(x):
@@ -49,190 +57,243 @@ def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == wanted
 
 
-@dataclass
-class ContextTree:
-    """For every depth the known nodes, sorted, and the mixed probability that their bit is one;
-    and the known grams, sorted, with the log10 probability of their last byte.
+def low(size: int) -> np.uint64:
+    """Mask of the last ``size`` bytes of a number."""
+    return np.uint64((1 << 8 * size) - 1)
+
+
+def bit_nodes(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of distinct grams, sorted, and how often a zero and a one followed each.
 
-    A node is a context of that many bytes and the bits already read of the next byte (after a
-    leading one), as one number.
+    A node is a context and the bits already read of the next byte (after a leading one), as one
+    number.
     """
+    context, byte, parts = keys >> np.uint64(8) << np.uint64(8), keys & np.uint64(255), []
+    for k in range(8):
+        prefix = (np.uint64(1) << np.uint64(k)) | (byte >> np.uint64(8 - k))
+        nodes, at = np.unique(context | prefix, return_inverse=True)
+        one = np.bincount(at, n * ((byte >> np.uint64(7 - k)) & np.uint64(1)), len(nodes))
+        parts.append((nodes, np.bincount(at, n, len(nodes)) - one, one))
+    nodes, zero, one = map(np.concatenate, zip(*parts))
+    order = np.argsort(nodes)
+    return nodes[order], zero[order], one[order]
+
+
+def weigh(nodes: np.ndarray, zero: np.ndarray, one: np.ndarray, split: np.ndarray | None,
+          depth: int, until: int) -> tuple[list[tuple], tuple]:
+    """Weigh nodes from ``depth`` up to the shorter contexts of ``until`` bytes.
+
+    A node's weighted probability is half its own estimate and half the product of its children's,
+    ``split`` (none for the deepest). Returns for every depth, deepest first, the nodes, their
+    estimates, the weight of these and the places of their parents; and the parents of the last:
+    nodes, zeros, ones and split.
+    """
+    levels = []
+    for size in range(depth, until - 1, -1):
+        own = log_kt(zero, one)
+        both = own if split is None else np.logaddexp(own, split)
+        weighted = own if split is None else both - math.log(2)
+        parents, at = np.unique(nodes & low(size), return_inverse=True)
+        levels.append((nodes, (one + 0.5) / (zero + one + 1), np.exp(own - both), at))
+        nodes, (zero, one, split) = parents, (np.bincount(at, x, len(parents)) for x in (zero, one, weighted))
+    return levels, (nodes, zero, one, split)
+
 
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    grams: list[np.ndarray]
-    values: list[np.ndarray]
-
-    @classmethod
-    def build(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From (grams, counts) of every depth, 0 first.
-
-        Going up, a node's weighted probability is half its own estimate and half the product of
-        its children's; what rare contexts left out counts as one more child. Going down, each
-        node's estimate for the next bit is mixed with those above it by the weights so found.
-        """
-        levels = []
-        for keys, n in counts:
-            context, byte = keys >> np.uint64(8), keys & np.uint64(255)
-            parts = []
-            for k in range(8):
-                prefix = (np.uint64(1) << np.uint64(k)) | (byte >> np.uint64(8 - k))
-                nodes, at = np.unique((context << np.uint64(8)) | prefix, return_inverse=True)
-                one = np.bincount(at, n * ((byte >> np.uint64(7 - k)) & np.uint64(1)), len(nodes))
-                parts.append((nodes, np.bincount(at, n, len(nodes)) - one, one))
-            nodes, zero, one = map(np.concatenate, zip(*parts))
-            order = np.argsort(nodes)
-            levels.append((nodes[order], zero[order], one[order]))
-        parents = [None]
-        for depth in range(1, len(levels)):
-            kept = np.uint64((1 << 8 * depth) - 1)  # the context without its oldest byte, and the bits
-            parents.append(np.searchsorted(levels[depth - 1][0], levels[depth][0] & kept))
-        stay, below = [None] * len(levels), None
+def mix(levels: list[tuple], given: np.ndarray, carry: np.ndarray) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """For every depth, shortest contexts first, the nodes and the mixed probability of a one.
+
+    Each node's estimate is mixed with those above it by the weights. ``given`` is what the
+    contexts above contribute, ``carry`` the weight they leave; both are returned for the deepest.
+    """
+    found = []
+    for nodes, estimate, stay, at in reversed(levels):
+        given, carry = given[at], carry[at]
+        found.append((nodes, given + carry * estimate))
+        given, carry = given + carry * stay * estimate, carry * (1 - stay)
+    return found, given, carry
+
+
+def log10_by_bits(levels: list[tuple], keys: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of grams, each bit from the deepest known node."""
+    total = np.zeros(len(keys))
+    context, byte = keys >> np.uint64(8) << np.uint64(8), keys & np.uint64(255)
+    for k in range(8):
+        node = context | (np.uint64(1) << np.uint64(k)) | (byte >> np.uint64(8 - k))
+        one, left = np.full(len(keys), 0.5), np.arange(len(keys))
         for depth in range(len(levels) - 1, -1, -1):
-            nodes, zero, one = levels[depth]
-            own = log_kt(zero, one)
-            if below is None:
-                weighted, stay[depth] = own, np.ones(len(nodes))
-            else:
-                at, (_, zero_in, one_in), value = parents[depth + 1], levels[depth + 1], below
-                rest = [np.maximum(n - np.bincount(at, m, len(nodes)), 0)
-                        for n, m in ((zero, zero_in), (one, one_in))]
-                split = np.bincount(at, value, len(nodes)) + log_kt(*rest)
-                weighted = np.logaddexp(own, split) - math.log(2)
-                stay[depth] = np.exp(own - np.logaddexp(own, split))
-            below = weighted
-        mixed, carry, given = [], np.ones(len(levels[0][0])), np.zeros(len(levels[0][0]))
-        for depth, (nodes, zero, one) in enumerate(levels):
-            if depth:
-                carry, given = carry[parents[depth]], given[parents[depth]]
-            estimate = (one + 0.5) / (zero + one + 1)
-            mixed.append((given + carry * estimate).astype(np.float32))
-            given, carry = given + carry * stay[depth] * estimate, carry * (1 - stay[depth])
-        tree = cls([nodes for nodes, _, _ in levels], mixed, [keys for keys, _ in counts], [])
-        for depth, (keys, _) in enumerate(counts):
-            tree.values.append(tree.by_bits(keys, depth).astype(np.float32))
-        return tree
-
-    def by_bits(self, keys: np.ndarray, deepest: int) -> np.ndarray:
-        """Log10 probability of the last byte of grams, each bit from the deepest known node."""
-        total = np.zeros(len(keys))
-        context, byte = keys >> np.uint64(8), keys & np.uint64(255)
-        for k in range(8):
-            node = (context << np.uint64(8)) | (np.uint64(1) << np.uint64(k)) | (byte >> np.uint64(8 - k))
-            one, left = np.full(len(keys), 0.5), np.arange(len(keys))
-            for depth in range(deepest, -1, -1):
-                at, hit = find(self.nodes[depth], node[left] & np.uint64((1 << 8 * (depth + 1)) - 1))
-                one[left[hit]] = self.ones[depth][at[hit]]
-                left = left[~hit]
-                if not len(left):
-                    break
-            total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1) == 1, one, 1 - one))
-        return total
+            nodes, ones = levels[depth]
+            at, hit = find(nodes, node[left] & low(depth + 1))
+            one[left[hit]] = ones[at[hit]]
+            left = left[~hit]
+            if not len(left):
+                break
+        total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1) == 1, one, 1 - one))
+    return total
 
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of every gram after the bytes before it. Grams known
-        in their deepest known context have it ready; bytes new to that context go by bits."""
-        total, left, new = np.zeros(len(keys)), np.arange(len(keys)), []
-        for depth in range(len(self.nodes) - 1, -1, -1):
-            wanted = keys[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
-            at, hit = find(self.grams[depth], wanted)
-            total[left[hit]] = self.values[depth][at[hit]]
-            left, wanted = left[~hit], wanted[~hit]
-            inside = find(self.nodes[depth], (wanted >> np.uint64(8) << np.uint64(8)) | np.uint64(1))[1]
-            new.append(left[inside])
-            left = left[~inside]
-        rest = np.concatenate([*new, left])
-        total[rest] = self.by_bits(keys[rest], len(self.nodes) - 1)
-        return total
 
+def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of grams by bucket, the buckets in it and where each starts. Grams whose contexts
+    end in the same ``TOP + 1`` bytes share a bucket, and with them all longer contexts."""
+    bucket = (((keys >> np.uint64(8)) & low(TOP + 1)) * MIX >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    return order, found.astype(np.int64), starts
 
-class Scorer:
-    """Scores texts with a tree; remembers the values of grams it has met in a table of fixed size."""
 
-    def __init__(self, tree: ContextTree):
-        self.tree = tree
-        self.keys = np.full(1 << MEMO_BITS, ~np.uint64(0))
-        self.values = np.zeros(1 << MEMO_BITS, np.float32)
+def packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Parts of an array, compressed with the first bytes of all numbers first, then the second."""
+    return [zlib.compress(part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes(), 1)
+            for part in np.split(values, starts[1:])]
+
+
+def unpacked(column: pd.Series, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(zlib.decompress(part), np.uint8).reshape(size, -1).T)
+            .view(kind).ravel() for part in column]
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text."""
-        sums, held, size = [], [], 0
-        for k, text in enumerate(texts):
-            held.append(grams(text))
-            size += len(held[-1])
-            if size >= BATCH // 4 or k == len(texts) - 1:
-                starts = np.cumsum([0, *map(len, held[:-1])])
-                sums.append(np.add.reduceat(self.values_of(np.concatenate(held)), starts))
-                held, size = [], 0
-        return np.concatenate(sums) if sums else np.zeros(0)
 
-    def values_of(self, keys: np.ndarray) -> np.ndarray:
-        slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)).astype(np.int64)
-        values, unknown = self.values[slot].astype(float), np.flatnonzero(self.keys[slot] != keys)
-        if len(unknown):
-            new, at = np.unique(keys[unknown], return_inverse=True)
-            found = self.tree.log10(new)
-            place = ((new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)).astype(np.int64)
-            self.keys[place], self.values[place] = new, found
-            kept = self.keys[place] == new
-            self.values[place[kept]] = found[kept]
-            values[unknown] = found[at]
-        return values
+def joined(column: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *unpacked(column, kind)])
 
 
-@lru_cache(maxsize=1)
-def scorer_of(tree) -> Scorer:
-    """The scorer of a broadcast tree, kept by a worker from task to task."""
-    return Scorer(tree.value)
+def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams, sorted, with the sums of their counts."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, n, len(keys)).astype(np.int64)
+
+
+def counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of some texts, sorted, and their counts."""
+    found, held, size = [], [], 0
+    for k, text in enumerate(texts):
+        held.append(grams(text))
+        size += len(held[-1])
+        if size >= 4 * SLICE or k == len(texts) - 1:
+            found.append(np.unique(np.concatenate(held), return_counts=True))
+            held, size = [], 0
+    return found[0] if len(found) == 1 else merged(*map(np.concatenate, zip(*found)))
+
+
+@dataclass
+class ContextTree:
+    """A context tree that lies in the cluster: every gram of the training texts with its count, by
+    bucket; and, on every executor, the short contexts and what they pass on to longer ones."""
+
+    counts: DataFrame
+    buckets: int
+    top: Broadcast
+
+    def values(self, asked: DataFrame) -> DataFrame:
+        """(block, grams, found) for (block, bucket, grams): log10 probabilities of the last bytes."""
+        top = self.top
+
+        def look_up(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+            levels, given, carry = top.value
+            if len(known) and len(asked):
+                nodes = bit_nodes(joined(known["grams"], np.uint64), joined(known["n"], np.int64))
+                below, above = weigh(*nodes, None, DEPTH, TOP + 1)
+                at = np.searchsorted(levels[-1][0], above[0])
+                levels = levels + mix(below, given[at], carry[at])[0]
+            keys = unpacked(asked["grams"], np.uint64)
+            if not keys:
+                return pd.DataFrame({"block": [], "grams": [], "found": []})
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            found = log10_by_bits(levels, distinct).astype(np.float32)[at]
+            starts = np.cumsum([0, *map(len, keys[:-1])])
+            return pd.DataFrame({"block": asked["block"], "grams": asked["grams"],
+                                 "found": packed(found, starts)})
+
+        return (self.counts.groupBy("bucket").cogroup(asked.groupBy("bucket"))
+                .applyInPandas(look_up, "block long, grams binary, found binary"))
+
+    def log10(self, keys: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of every gram after the bytes before it."""
+        order, found, starts = by_bucket(keys, self.buckets)
+        rows = list(zip(range(len(found)), found.tolist(), packed(keys[order], starts)))
+        asked = self.counts.sparkSession.createDataFrame(rows, "block long, bucket long, grams binary")
+        total = np.zeros(len(keys))
+        total[order] = joined(self.values(asked).toPandas().sort_values("block")["found"], np.float32)
+        return total
 
 
 def train_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
-    """Count the contexts of all ``docs`` in the cluster and weigh the tree they make.
+    """Count the contexts of all ``docs`` and weigh the tree they make, both in the cluster.
 
-    Every depth keeps the contexts seen at least once in ``RESOLUTION`` bytes, with all bytes that
-    follow them. So no more than that many contexts reach the driver, however large the corpus;
-    the counts of the rest stay in the shorter contexts they belong to.
+    Every context is kept, however rare. Grams are counted before they are shuffled, so a common
+    passage crowds no task; there are more buckets for more text. Only sums for contexts of ``TOP``
+    bytes reach the driver.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, merged = [], 0, []
+    spark, docs = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
+    buckets = max(64, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET)
 
-        def flush():
-            if held:
-                merged.append(np.unique(np.concatenate(held), return_counts=True))
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(grams(words(text)))
-                size += len(held[-1])
-                if size >= BATCH:
-                    flush()
-                    held, size = [], 0
-        flush()
-        if not merged:
-            return
-        keys, n = (np.concatenate(x) for x in zip(*merged))
-        for depth in range(DEPTH, -1, -1):
-            keys, at = np.unique(keys & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-            n = np.bincount(at, n).astype(np.int64)
-            yield pd.DataFrame({"depth": np.int32(depth), "gram": keys.view(np.int64), "n": n})
-
-    found = stored(docs.select(F.col(text_col).alias("text"))
-                   .mapInPandas(count, "depth int, gram long, n long")
-                   .groupBy("depth", "gram").agg(F.sum("n").alias("n")), "grams")
-    total = found.filter("depth = 0").agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("gram", 8).alias("context")
-    usual = (found.groupBy("depth", context).agg(F.sum("n").alias("seen"))
-             .filter(F.col("seen") >= total / RESOLUTION))
-    table = found.select("depth", "gram", "n", context).join(usual, ["depth", "context"])
-    table = table.select("depth", "gram", "n").toPandas()
-    levels = []
-    for depth in range(DEPTH + 1):
-        part = table[table["depth"] == depth]
-        keys = part["gram"].to_numpy(np.int64).view(np.uint64)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in blocks(batches):
+            keys, n = counted(texts["body"])
+            order, found, starts = by_bucket(keys, buckets)
+            yield pd.DataFrame({"bucket": found, "grams": packed(keys[order], starts),
+                                "n": packed(n[order].astype(np.int64), starts)})
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        keys, n = merged(joined(parts["grams"], np.uint64), joined(parts["n"], np.int64))
+        return pd.DataFrame({"bucket": parts["bucket"].iloc[:1], "grams": packed(keys, [0]), "n": packed(n, [0])})
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in pieces(batches, 1):
+            nodes = bit_nodes(joined(batch["grams"], np.uint64), joined(batch["n"], np.int64))
+            node, zero, one, split = weigh(*nodes, None, DEPTH, TOP + 1)[1]
+            yield pd.DataFrame({"node": node.astype(np.int64), "zero": zero, "one": one, "split": split})
+
+    schema = "bucket long, grams binary, n binary"
+    counts = stored(docs.mapInPandas(count, schema).groupBy("bucket").applyInPandas(merge, schema), "grams")
+    short = (counts.mapInPandas(sums, "node long, zero double, one double, split double")
+             .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zero", "one", "split")))
+             .toPandas().sort_values("node"))
+    if short.empty:
+        short = pd.DataFrame({"node": [0], "zero": [0.0], "one": [0.0], "split": [0.0]})
+    levels, _ = weigh(short["node"].to_numpy(np.uint64), *(short[c].to_numpy() for c in ("zero", "one", "split")),
+                      TOP, 0)
+    return ContextTree(counts, buckets, spark.sparkContext.broadcast(mix(levels, np.zeros(1), np.ones(1))))
+
+
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of batches with ``body`` for ``text``, in blocks of about ``BLOCK`` bytes."""
+    held, size = [], 0
+    for batch in pieces(batches):
+        held.append(batch.drop(columns="text").assign(body=[body(t) for t in batch["text"]]))
+        size += sum(map(len, held[-1]["body"]))
+        if size >= BLOCK:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+class Lookup:
+    """Values of the grams of a block. Most are found in a table of hashed places; grams that lost
+    their place to another are searched."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
-        levels.append((keys[order], part["n"].to_numpy(float)[order]))
-    if not total:
-        levels = [(np.zeros(1, np.uint64), np.zeros(1))]
-    return ContextTree.build([level for level in levels if len(level[0])])
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(64 - max(1, (2 * len(keys)).bit_length()))
+        self.places = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.places[(self.keys * MIX) >> self.shift] = np.arange(len(keys))
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text."""
+        sums, held, size = [], [], 0
+        for k, text in enumerate(texts):
+            held.append(grams(text))
+            size += len(held[-1])
+            if size >= SLICE or k == len(texts) - 1:
+                keys = np.concatenate(held)
+                at = self.places[(keys * MIX) >> self.shift]
+                lost = np.flatnonzero(self.keys[at] != keys)
+                at[lost] = np.searchsorted(self.keys, keys[lost])
+                starts = np.cumsum([0, *map(len, held[:-1])])
+                sums.append(np.add.reduceat(self.values[at].astype(float), starts))
+                held, size = [], 0
+        return np.concatenate(sums)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -266,29 +327,43 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     training = training.select(F.col(text_col).alias("text"))
-    tree = spark.sparkContext.broadcast(train_tree(training))
+    tree = train_tree(training)
+    buckets = tree.buckets
     counts = stored(word_counts(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.filter(F.col("n") * rarest >= total).toPandas()
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), np.log10(top["n"] + 1).tolist())))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer, table = scorer_of(tree), known.value
-        for batch in (b[k:k + SLICE] for b in batches for k in range(0, len(b), SLICE)):
-            rows, texts = [], [words(t) for t in batch["text"]]
-            for found, value in zip(texts, scorer.score(texts)):
-                values = [table.get(w) for w in found]
-                rare = Counter(w for w, v in zip(found, values) if v is None) if None in values else {}
-                values = [v for v in values if v is not None] + [table.get(b"", 0.0)]
-                rows.append((len(found) + 1, len(values) - (b"" not in table), math.fsum(values),
-                             value, sum(map(len, found)) + len(found) + (not found),
-                             list(rare), list(rare.values())))
-            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "bytes", "rare", "times"]
-                               ).assign(id=batch["id"].to_numpy())
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
+        for block, texts in enumerate(blocks(batches), first):
+            yield texts.assign(block=block, bucket=None, grams=None)
+            keys, _ = counted(texts["body"])
+            order, found, starts = by_bucket(keys, buckets)
+            yield pd.DataFrame({"id": None, "body": None, "block": block, "bucket": found,
+                                "grams": packed(keys[order], starts)})
+
+    def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        table, rows = known.value, []
+        lookup = Lookup(joined(values["grams"], np.uint64), joined(values["found"], np.float32))
+        for text, value in zip(texts["body"], lookup.log10(texts["body"])):
+            found = text.split()
+            logs = [table.get(w) for w in found]
+            rare = Counter(w for w, v in zip(found, logs) if v is None) if None in logs else {}
+            logs = [v for v in logs if v is not None] + [table.get(b"", 0.0)]
+            rows.append((len(found) + 1, len(logs) - (b"" not in table), math.fsum(logs), value,
+                         len(text) + 1, list(rare), list(rare.values())))
+        return pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "bytes", "rare", "times"]
+                            ).assign(id=texts["id"].to_numpy())
 
     id_type = docs.schema["id"].dataType.simpleString()
-    scored = docs.mapInPandas(score, f"id {id_type}, n_tokens long, known long, base double, score double, "
-                                     "bytes long, rare array<binary>, times array<long>")
+    asked = stored(docs.mapInPandas(ask, f"id {id_type}, body binary, block long, bucket long, grams binary"),
+                   "blocks")
+    texts = asked.filter("bucket IS NULL").select("block", "id", "body")
+    values = tree.values(asked.filter("bucket IS NOT NULL").select("block", "bucket", "grams"))
+    scored = texts.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(
+        score, f"id {id_type}, n_tokens long, known long, base double, score double, "
+               "bytes long, rare array<binary>, times array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
     rare = (rare.select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))

@@ -230,6 +230,15 @@ def test_likelihood_of_words_and_bytes(spark, docs, texts):
         assert (10 ** tree.log10(keys)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_contexts_are_learned_however_long_the_corpus(spark):
+    draw = random.Random(11)
+    rare = prose(draw, 40, "uvwxyz")
+    rows = [(k, prose(draw, 30_000)) for k in range(6)] + [(6, rare), (7, rare)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contexttree.score_texts(corpus.filter("doc_id = 6"), corpus).first()
+    assert found.bits_per_byte < 1.5
+
+
 def test_components_of_chains_and_nulls(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 102), (102, 101), (None, 5), (7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
