@@ -62,17 +62,20 @@ class LanguageModel:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """Language, cosine to its nearest centroid (0 to 1), and whether that is near enough."""
+        """Language, cosine to its nearest centroid (0 to 1), and whether that is near enough.
+        Without any centroid nothing is too far: every text with a letter is accepted."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lettered = np.zeros(len(texts), bool)
         for start in range(0, len(texts), 256):
             counts = [ngram_counts(t) for t in texts.iloc[start:start + 256]]
             at = [k for k, c in enumerate(counts) if c is not None]
+            lettered[start + np.array(at, int)] = True
             if at and self.languages:
                 near = self.vectors([counts[k] for k in at]) @ self.centroids.T
                 names[start + np.array(at)] = np.array(self.languages, object)[near.argmax(axis=1)]
                 scores[start + np.array(at)] = near.max(axis=1).clip(0, 1)
         return pd.DataFrame({"lang": names, "score": scores,
-                             "accepted": (names != UNDETERMINED) & (scores >= self.min_similarity)})
+                             "accepted": lettered & (scores >= self.min_similarity if self.languages else True)})
 
 
 def cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
@@ -141,7 +144,8 @@ def language_of(model: LanguageModel, text_col: str | Column = "text") -> Column
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised; what has no letter or is far from every
-    centroid goes. The model learns from the labelled documents themselves."""
+    centroid goes. The model learns from the labelled documents themselves; if none is labelled,
+    every text with a letter stays."""
     return docs.filter(language_of(train_languages(docs))["accepted"])
 
 

@@ -128,6 +128,11 @@ def test_languages(spark, docs):
         assert (r.f.lang == "und") == (not any(c.isalpha() for c in r.text or "")) and 0 <= r.f.score <= 1
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(docs, texts):
+    kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r.doc_id for r in kept} == {k for k, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
+
+
 def test_toxicity(spark, docs):
     draw = random.Random(2)
     rows = [(k, prose(draw, 40) + (" Nasty! " if k % 5 == 0 else " ") + prose(draw, 5), int(k % 5 == 0))
