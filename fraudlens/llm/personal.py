@@ -42,13 +42,15 @@ def is_iban(found: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``context`` words within 40 characters add 0.4 to ``score``."""
+    """A kind of personal data. ``context`` words within 40 characters add 0.4 to ``score``.
+    Texts without the character ``sign``, or without a digit if there is none, are not searched."""
 
     name: str
     pattern: str
     valid: Callable[[Column], Column]
     score: float
     context: str
+    sign: str = ""
 
 
 #: A run starts where none of its characters comes before, or where the last match ended. Repeats are
@@ -56,10 +58,10 @@ class Kind:
 START = r"(?:\G|(?<![{0}]))[{0}]++"
 CONTACTS = (
     Kind("email", START.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda found: F.lit(True), 0.6, "mail|contact|write to"),
+         lambda found: F.lit(True), 0.6, "mail|contact|write to", "@"),
     Kind("ip", START.format("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, 0.5, "address|host|login|server"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", is_card, 0.6, "card|visa|credit|payment"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.6, "phone|call|tel|mobile|fax"),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.6, "phone|call|tel|mobile|fax", "+"),
 )
 NUMBERS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -93,19 +95,19 @@ def personal_data(docs: DataFrame, text_col: str = "text", keep: list[str] = ["d
     and texts without personal data get an empty array.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct(*keep).alias("row"), text.alias("text"))
-    rows = rows.select("*", *[F.split("text", k.pattern, -1).alias(f"gaps_{k.name}") for k in kinds])
-    # Only texts that a pattern cuts are searched for what lay between the pieces.
-    rows = rows.select("*", *[
-        F.when(F.size(f"gaps_{k.name}") > 1, F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)))
-        .otherwise(F.array().cast("array<string>")).alias(f"hits_{k.name}") for k in kinds])
-    rows = rows.select("*", *[
-        F.zip_with(f"gaps_{k.name}", f"hits_{k.name}",
-                   lambda gap, hit: (F.length(gap) + F.coalesce(F.length(hit), F.lit(0))).cast("long"))
-        .alias(f"sizes_{k.name}") for k in kinds])
-    rows = rows.select("*", *[
-        F.when(F.size(f"hits_{k.name}") > 0, running_totals(F.col(f"sizes_{k.name}"))).alias(f"ends_{k.name}")
-        for k in kinds])
+    rows = docs.select(F.struct(*keep).alias("row"), text.alias("text"), text.rlike("[0-9]").alias("digits"))
+
+    def added(name: str, column: Callable[[str, Kind], Column]) -> DataFrame:
+        return rows.select("*", *[column(k.name, k).alias(f"{name}_{k.name}") for k in kinds])
+
+    rows = added("gaps", lambda _, kind: F.when(
+        F.contains("text", F.lit(kind.sign)) if kind.sign else F.col("digits"), F.split("text", kind.pattern, -1)))
+    rows = added("hits", lambda name, kind: F.when(
+        F.size(f"gaps_{name}") > 1, F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))))
+    rows = added("sizes", lambda name, _: F.when(F.col(f"hits_{name}").isNotNull(), F.zip_with(
+        f"gaps_{name}", f"hits_{name}",
+        lambda gap, hit: (F.length(gap) + F.coalesce(F.length(hit), F.lit(0))).cast("long"))))
+    rows = added("ends", lambda name, _: F.when(F.col(f"hits_{name}").isNotNull(), running_totals(F.col(f"sizes_{name}"))))
 
     def spans(rank: int, kind: Kind) -> Column:
         gaps, ends = F.col(f"gaps_{kind.name}"), F.col(f"ends_{kind.name}")
@@ -120,7 +122,8 @@ def personal_data(docs: DataFrame, text_col: str = "text", keep: list[str] = ["d
 
         return F.filter(F.transform(f"hits_{kind.name}", span), lambda s: s.isNotNull() & (s["score"] >= min_score))
 
-    found = F.array_sort(F.concat(*[spans(rank, k) for rank, k in enumerate(kinds)]))
+    each = F.filter(F.array(*[spans(rank, k) for rank, k in enumerate(kinds)]), lambda found: found.isNotNull())
+    found = F.array_sort(F.flatten(each))
     return rows.select("row.*", found.alias("found"))
 
 
