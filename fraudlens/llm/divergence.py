@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,50 +17,57 @@ from fraudlens.llm.common import corpus_table, stored
 #: Lower-cases A-Z and turns every other ASCII character into a space.
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).lower()
 SCALE = 1_000_000_000
-#: Distinct terms a task holds before it passes their counts on.
-HELD = 400_000
+#: Bytes of text whose words are counted together.
+BLOCK_BYTES = 1 << 25
 #: Postings whose meetings with others are worked out together.
 BLOCK = 1 << 20
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences of each term and the documents holding it.
+    """(lang, source, term, n, docs) for parts of the documents: occurrences of each term and the
+    documents holding it. Blank ends of a text count as an empty term.
 
-    Every group also has a row with an empty term, so that groups without a term are known. Counts
-    are added up in each task before the shuffle.
+    A block of texts is translated and cut into words as a whole; then each word is a number.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = defaultdict(lambda: (Counter(), Counter())), 0
-
-        def passed_on() -> Iterator[pd.DataFrame]:
-            for (lang, source), (n, docs) in held.items():
-                yield pd.DataFrame({"lang": lang, "source": source, "term": [b"", *n], "n": [0, *n.values()],
-                                    "docs": [0, *map(docs.__getitem__, n)]})
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
-                n, docs = held[lang, source]
-                size -= len(n)
-                found = Counter(text.translate(LETTERS).split())
-                n.update(found)
-                docs.update(found.keys())
-                size += len(n)
-                if size > HELD:
-                    yield from passed_on()
-                    held.clear()
-                    size = 0
-        yield from passed_on()
-
-    schema = "lang string, source string, term binary, n long, docs long"
-    return (docs.mapInPandas(count, schema).groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-
-
-def share(count: Column | str, total: Column | str, terms: Column | str) -> Column:
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            starts = np.unique(np.cumsum(sizes) // BLOCK_BYTES, return_index=True)[1].tolist()
+            for start, end in pairwise([*starts, len(batch)]):
+                yield counted(batch.slice(start, end - start))
+
+    def counted(rows: pa.RecordBatch) -> pa.RecordBatch:
+        text = rows["text"]
+        _, ends, data = text.buffers()
+        plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(LETTERS))
+        words = pc.ascii_split_whitespace(
+            pa.Array.from_buffers(pa.string(), len(text), [None, ends, plain], offset=text.offset))
+        coded = words.flatten().dictionary_encode()
+        terms = len(coded.dictionary)
+        lang, source = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
+        sources = len(source.dictionary)
+        group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
+        doc = np.repeat(np.arange(len(text)), pc.list_value_length(words).to_numpy())
+        used, n = np.unique(doc * terms + coded.indices.to_numpy(), return_counts=True)
+        key = group[used // terms] * terms + used % terms
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        group, term = np.divmod(key[order][first], terms)
+        return pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(group // sources)), source.dictionary.take(pa.array(group % sources)),
+             coded.dictionary.take(pa.array(term)), pa.array(np.add.reduceat(n[order], first)),
+             pa.array(np.diff(first, append=len(order)))], ["lang", "source", "term", "n", "docs"])
+
+    return docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+
+
+def share(count: Column, total: Column, terms: Column) -> Column:
     """One more than the billionths, rounded down, that a term with one occurrence added has of all
-    occurrences with one added for every term. Exact for any count."""
-    above, below = ((F.col(a) if isinstance(a, str) else a).cast("decimal(26,0)") for a in (count, total))
-    return 1 + F.call_function("div", (above + 1) * F.lit(SCALE).cast("decimal(10,0)"), below + F.col(terms))
+    occurrences with one added for every term. Two steps of division keep it exact in 64 bits for
+    up to 9e13 occurrences."""
+    div = lambda a, b: F.call_function("div", a, b)
+    part, whole = (count + 1) * F.lit(100_000).cast("long"), total + terms
+    return 1 + div(part, whole) * 10_000 + div(part % whole * 10_000, whole)
 
 
 def gap(p: Column, q: Column) -> Column:
@@ -128,23 +137,25 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     often each share occurs, so only terms present in both groups need to meet. An empty table
     gives no rows.
     """
-    text, lang, source = (F.coalesce(F.col(c), F.lit("")) for c in (text_col, lang_col, source_col))
-    counts = stored(term_counts(docs.select(text.cast("binary").alias("text"), lang.alias("lang"),
-                                            source.alias("source"))), "term-counts")
-    index = stored(counts.filter("term <> ''").groupBy("lang", "term")
-                   .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"),
-                        F.collect_list(F.struct("source", "n")).alias("postings"))
+    rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in
+                         ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))])
+    # One shuffle serves both sums: rows of a term lie together, whatever their source.
+    counts = term_counts(rows).filter("term <> ''").repartition("lang", "term")
+    index = stored(counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                   .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"),
+                                                F.collect_list(F.struct("source", "n")).alias("postings"))
                    .filter(F.col("docs") >= min_docs), "term-index")
     langs = index.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     uses = index.select("lang", "term", F.col("n").alias("lang_n"), F.explode("postings").alias("use"))
     uses = uses.select("lang", "term", "lang_n", "use.source", "use.n")
-    groups = stored(counts.select("lang", "source").distinct()
-                    .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held")),
-                          ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-                    .withColumn("absent", F.when(F.col("terms") > 0, share(F.lit(0), "total", "terms"))), "groups")
-    uses = stored(uses.join(groups, ["lang", "source"])
-                  .select("lang", "source", "term", "absent", share("n", "total", "terms").alias("p"),
-                          share("lang_n", "lang_total", "terms").alias("q")), "shares")
+    groups = (rows.select("lang", "source").distinct()
+              .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held")),
+                    ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0))
+    groups = stored(groups.withColumn("absent", F.when(
+        F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms")))), "groups")
+    uses = stored(uses.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", "absent", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q")), "shares")
 
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     terms = (uses.filter("p > q").select("lang", "source", F.col("term").alias("item"), gap(F.col("p"), F.col("q")).alias("value"))
