@@ -5,18 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-TABLE_FILES = ["customers", "accounts", "merchants", "txns", "fraud_labels", "alerts",
-               "txn_landing", "access_log", "card_auths"]
-
-
 def duckdb_rows(path: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLE_FILES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
+    for file in Path(path).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM read_parquet('{file}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
