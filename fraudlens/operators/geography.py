@@ -214,16 +214,17 @@ FROM f
 
 
 def geo_alerts(txns: DataFrame, accounts: DataFrame, seconds: int = 3600,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Transactions that end a country hop or a flagged impossible-travel pair."""
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions that end a country hop or a flagged impossible-travel pair; ``keep`` names
+    more columns of theirs to return."""
     base = _customer_rows(txns, accounts).select("transaction_id", "customer_id",
-                                                 "location_country", "_m")
+                                                 "location_country", "_m", *keep)
     hops = hop_flags(base, seconds, bucket_seconds)
     travel = (impossible_travel(txns, accounts, bucket_seconds=bucket_seconds)
               .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
-    out = (base.select("transaction_id", "customer_id").join(hops, "transaction_id", "left")
+    out = (base.select("transaction_id", "customer_id", *keep).join(hops, "transaction_id", "left")
            .join(travel, "transaction_id", "left")
            .select("transaction_id", "customer_id",
                    F.coalesce("country_hop", F.lit(False)).alias("country_hop"),
-                   F.coalesce("_it", F.lit(False)).alias("impossible_travel")))
+                   F.coalesce("_it", F.lit(False)).alias("impossible_travel"), *keep))
     return out.where(F.col("country_hop") | F.col("impossible_travel"))

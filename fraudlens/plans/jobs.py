@@ -124,7 +124,14 @@ def stream_geo(spark: SparkSession, path: str, out: str | None = None) -> DataFr
 def stream_metrics(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = load(spark, path)
     return streams.stream_metrics(spark, _source(spark, path, "transactions", TRANSACTIONS),
-                                  t.fraud_labels, out or run_dir(spark, "stream_metrics"))
+                                  t.fraud_labels, out or run_dir(spark, "stream_metrics"),
+                                  label_stream=_source(spark, path, "fraud_labels", FRAUD_LABELS))
+
+
+def stream_missed_fraud(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    t = load(spark, path)
+    return streams.stream_missed_fraud(spark, _source(spark, path, "fraud_labels", FRAUD_LABELS), t.alerts,
+                                       t.txns, out or run_dir(spark, "stream_missed_fraud"))
 
 
 def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -135,7 +142,7 @@ def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) ->
 __all__ = ["dedupe_transactions", "load_landing_transactions", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
-           "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]
+           "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]
 
 
 def generate_sample_dataset(spark: SparkSession, path: str, copies: int = 1) -> DataFrame:

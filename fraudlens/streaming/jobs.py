@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlens.functions.expressions import is_night, ts_micros
-from fraudlens.functions.model import current_labels, customer_of_account
+from fraudlens.functions.model import current_labels, customer_of_account, distinct_transactions
 from fraudlens.functions.scoring import geo_points, likelihood_points
 from fraudlens.functions.sequence import MICROS
 from fraudlens.operators.geography import geo_alerts
 from fraudlens.operators.incremental import ALERT_COLUMNS, MERGED_LABEL_COLUMNS, merge_labels, rule_alerts
 from fraudlens.operators.rules import RuleSettings, rule_flags
 from fraudlens.operators.velocity import velocity_alerts
-from fraudlens.sources.tables import FRAUD_LABELS
-from fraudlens.streaming.sinks import LIVE, BucketRecomputeSink, PartitionPerBatchSink
+from fraudlens.sources.tables import ALERTS, FRAUD_LABELS, TRANSACTIONS
+from fraudlens.streaming.sinks import DAY, LIVE, BucketRecomputeSink, DayRecomputeSink, PartitionPerBatchSink
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -55,25 +55,21 @@ def _read(spark: SparkSession, path: str, columns: list[str], schema: T.StructTy
         return spark.createDataFrame([], schema).select(*columns)
 
 
-def _customer_key():
-    return F.coalesce(F.col("customer_id"), F.col("account_id"))
+#: Rules, bursts and hops look back hours at most. Nowhere on Earth is a day's flight away, so
+#: travel is only impossible between transactions less than a day apart.
+REACH_DAYS = 1
 
 
 # -------- run_incremental_alerts
 def run_incremental_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame,
-                           out_dir: str, settings: RuleSettings = RuleSettings(),
-                           buckets: int = 64) -> DataFrame:
+                           out_dir: str, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Rule alerts over a transaction stream, equal to one run over the whole table."""
-    lookup = customer_of_account(accounts)
-    stream = txn_stream.join(lookup, "account_id", "left")
-
     def compute(history: DataFrame) -> DataFrame:
-        return rule_alerts(rule_flags(history.drop("customer_id"), accounts, settings)).select(
-            *ALERT_COLUMNS)
+        return rule_alerts(rule_flags(history, accounts, settings)).select(*ALERT_COLUMNS)
 
-    sink = BucketRecomputeSink(f"{out_dir}/history", f"{out_dir}/alerts", _customer_key, compute,
-                               buckets)
-    run_available(stream, sink, f"{out_dir}/checkpoint")
+    sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/alerts", compute,
+                            result_time="alert_timestamp", reach_days=REACH_DAYS)
+    run_available(txn_stream, sink, f"{out_dir}/checkpoint")
     return read_alerts(spark, f"{out_dir}/alerts")
 
 
@@ -94,8 +90,8 @@ def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: Dat
     """Live alerts for the two rules that need no history: high value and after hours."""
     lookup = customer_of_account(accounts)
 
-    def contribute(batch: DataFrame) -> DataFrame:
-        rows = batch.join(lookup, "account_id", "left")
+    def compute(history: DataFrame) -> DataFrame:
+        rows = distinct_transactions(history).join(lookup, "account_id", "left")
         hits = F.filter(F.array(
             F.when(F.col("amount") > high_value, F.lit("high_value")),
             F.when(is_night("transaction_timestamp")
@@ -104,8 +100,9 @@ def stream_rule_alerts(spark: SparkSession, txn_stream: DataFrame, accounts: Dat
         return rows.select("transaction_id", "customer_id", F.explode(hits).alias("rule"),
                            "amount", "transaction_timestamp")
 
-    sink = PartitionPerBatchSink(f"{out_dir}/alerts", contribute)
-    run_available(txn_stream.dropDuplicates(["transaction_id"]), sink, f"{out_dir}/checkpoint")
+    sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/alerts", compute)
+    run_available(txn_stream.select("transaction_id", "account_id", "transaction_timestamp", "amount", "channel",
+                                    "location_country"), sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("transaction_id", T.StringType()),
                            T.StructField("customer_id", T.StringType()),
                            T.StructField("rule", T.StringType()),
@@ -120,18 +117,15 @@ VELOCITY_COLUMNS = ["transaction_id", "customer_id", "window_end", "burst_count"
 
 
 def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame,
-                    out_dir: str, seconds: int = 300, min_count: int = 3,
-                    buckets: int = 64) -> DataFrame:
+                    out_dir: str, seconds: int = 300, min_count: int = 3) -> DataFrame:
     """Live velocity bursts per customer; late rows still count in their windows."""
-    stream = (txn_stream.join(customer_of_account(accounts), "account_id", "left")
-              .where(F.col("customer_id").isNotNull()))
-
     def compute(history: DataFrame) -> DataFrame:
-        return velocity_alerts(history.drop("customer_id"), accounts, None, seconds, min_count)
+        return velocity_alerts(history, accounts, None, seconds, min_count)
 
-    sink = BucketRecomputeSink(f"{out_dir}/history", f"{out_dir}/bursts", lambda: F.col("customer_id"),
-                               compute, buckets)
-    run_available(stream, sink, f"{out_dir}/checkpoint")
+    sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/bursts", compute,
+                            result_time="window_end", reach_days=-(-seconds // 86400))
+    run_available(txn_stream.select("transaction_id", "account_id", "transaction_timestamp", "amount", "channel"),
+                  sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("transaction_id", T.StringType()),
                            T.StructField("customer_id", T.StringType()),
                            T.StructField("window_end", T.TimestampNTZType()),
@@ -142,18 +136,14 @@ def stream_velocity(spark: SparkSession, txn_stream: DataFrame, accounts: DataFr
 
 
 # -------- stream_geo
-def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame, out_dir: str,
-               buckets: int = 64) -> DataFrame:
+def stream_geo(spark: SparkSession, txn_stream: DataFrame, accounts: DataFrame, out_dir: str) -> DataFrame:
     """Live country hops and impossible travel per customer."""
-    stream = (txn_stream.join(customer_of_account(accounts), "account_id", "left")
-              .where(F.col("customer_id").isNotNull()))
-
     def compute(history: DataFrame) -> DataFrame:
-        return geo_alerts(history.drop("customer_id"), accounts)
+        return geo_alerts(history, accounts, keep=("transaction_timestamp",))
 
-    sink = BucketRecomputeSink(f"{out_dir}/history", f"{out_dir}/geo", lambda: F.col("customer_id"),
-                               compute, buckets)
-    run_available(stream, sink, f"{out_dir}/checkpoint")
+    sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/geo", compute, reach_days=REACH_DAYS)
+    run_available(txn_stream.select("transaction_id", "account_id", "transaction_timestamp", "location_country",
+                                    "latitude", "longitude"), sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("transaction_id", T.StringType()),
                            T.StructField("customer_id", T.StringType()),
                            T.StructField("country_hop", T.BooleanType()),
@@ -174,30 +164,39 @@ def window_starts(micros_col, size_seconds: int, slide_seconds: int):
 
 
 def stream_metrics(spark: SparkSession, txn_stream: DataFrame, labels: DataFrame, out_dir: str,
-                   size_seconds: int = 3600, slide_seconds: int | None = None) -> DataFrame:
+                   size_seconds: int = 3600, slide_seconds: int | None = None,
+                   label_stream: DataFrame | None = None) -> DataFrame:
     """Live fraud metrics per event-time window; replays count once, late rows count.
 
-    Each batch contributes partial sums for the windows its new transactions
-    fall in; the result re-aggregates the contributions.
+    Each day keeps the partial sums that its transactions add to windows; the result adds them up.
+    ``label_stream`` brings the rows that arrive in ``labels``: days whose transactions got a new or
+    corrected label are then counted again, so windows follow later verdicts.
     """
     slide = slide_seconds or size_seconds
     lab = current_labels(labels, ("label_id", "labeled_at", "is_fraud")).select(
         "transaction_id", "is_fraud")
 
-    def contribute(rows: DataFrame) -> DataFrame:
-        r = rows.join(lab, "transaction_id", "left").withColumn(
+    def compute(history: DataFrame) -> DataFrame:
+        r = distinct_transactions(history).join(lab, "transaction_id", "left").withColumn(
             "_f", F.coalesce(F.col("is_fraud"), F.lit(False)))
-        w = r.select("amount", "_f", F.explode(window_starts(
+        w = r.select("amount", "_f", F.to_date("transaction_timestamp").alias("_date"), F.explode(window_starts(
             ts_micros("transaction_timestamp"), size_seconds, slide)).alias("_start"))
-        return w.groupBy("_start").agg(
+        return w.groupBy("_start", "_date").agg(
             F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
             F.count_if("_f").alias("fraud_count"),
             F.sum(F.when(F.col("_f"), F.col("amount"))).alias("fraud_amount"))
 
-    sink = PartitionPerBatchSink(f"{out_dir}/windows", contribute)
-    unique = txn_stream.select("transaction_id", "transaction_timestamp", "amount").dropDuplicates(
-        ["transaction_id"])
-    run_available(unique, sink, f"{out_dir}/checkpoint")
+    sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/windows", compute, result_time="_date")
+
+    def relabel(batch: DataFrame, batch_id: int) -> None:
+        stored = _read(spark, sink.history_path, ["transaction_id", DAY], T.StructType([
+            T.StructField("transaction_id", T.StringType()), T.StructField(DAY, T.DateType())]))
+        days = stored.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        sink.recompute(spark, [r[0] for r in days.select(DAY).distinct().collect()])
+
+    if label_stream is not None:
+        run_available(label_stream, relabel, f"{out_dir}/label-checkpoint")
+    run_available(txn_stream.select("transaction_id", "transaction_timestamp", "amount"), sink, f"{out_dir}/checkpoint")
     schema = T.StructType([T.StructField("_start", T.LongType()),
                            T.StructField("txn_count", T.LongType()),
                            T.StructField("total_amount", T.DecimalType(22, 2)),
@@ -234,6 +233,38 @@ def merge_late_labels(spark: SparkSession, label_stream: DataFrame, out_dir: str
     return _read(spark, f"{out_dir}/current", MERGED_LABEL_COLUMNS, schema)
 
 
+# -------- stream_missed_fraud
+MISSED_FRAUD = T.StructType([
+    *[ALERTS[c] for c in ("alert_id", "transaction_id", "alert_type", "resolved_at")],
+    *[FRAUD_LABELS[c] for c in ("fraud_type", "labeled_at")], TRANSACTIONS["amount"]])
+
+
+def stream_missed_fraud(spark: SparkSession, label_stream: DataFrame, alerts: DataFrame, txns: DataFrame,
+                        out_dir: str) -> DataFrame:
+    """Alerts that were closed before their transaction was found to be fraud, to be reopened.
+
+    Each batch adds, for every closed alert it speaks of, its latest label, fraud or not. The result
+    takes the latest of all batches and keeps it if it is fraud. So a correction withdraws a row,
+    whichever label arrives first, and a batch costs the same however many came before.
+    """
+    closed = alerts.where("resolved_at IS NOT NULL AND transaction_id IS NOT NULL").select(
+        "alert_id", "transaction_id", "alert_type", "resolved_at")
+    columns = ("label_id", "is_fraud", "fraud_type", "labeled_at")
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        found = closed.join(current_labels(batch, columns), "transaction_id")
+        amounts = distinct_transactions(txns.select("transaction_id", "amount")
+                                        .join(found.select("transaction_id"), "transaction_id", "left_semi"))
+        return found.join(amounts, "transaction_id", "left")
+
+    run_available(label_stream, PartitionPerBatchSink(f"{out_dir}/verdicts", contribute), f"{out_dir}/checkpoint")
+    schema = T.StructType([*MISSED_FRAUD.fields, FRAUD_LABELS["label_id"], FRAUD_LABELS["is_fraud"]])
+    rows = _read(spark, f"{out_dir}/verdicts", schema.names, schema)
+    latest = F.max_by(F.struct("*"), F.struct("labeled_at", "label_id")).alias("row")
+    return (rows.groupBy("alert_id").agg(latest).select("row.*")
+            .where("is_fraud AND labeled_at > resolved_at").select(*MISSED_FRAUD.names))
+
+
 __all__ = ["file_stream", "run_available", "run_incremental_alerts", "stream_rule_alerts",
-           "stream_velocity", "stream_geo", "stream_metrics", "merge_late_labels", "read_alerts",
+           "stream_velocity", "stream_geo", "stream_metrics", "merge_late_labels", "stream_missed_fraud", "read_alerts",
            "window_starts"]

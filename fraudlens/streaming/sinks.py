@@ -6,14 +6,16 @@ its customer (a burst now holds one more row, a predecessor changes). Dropping
 rows behind a watermark would make results depend on arrival order, so these
 sinks keep every row:
 
-* ``BucketRecomputeSink`` appends each batch to a history table partitioned by
-  (entity bucket, batch id), recomputes the result for the entity buckets the
-  batch touched from their whole history, and overwrites only those output
-  partitions. Replaying a batch rewrites the same partitions with the same rows.
+* ``DayRecomputeSink`` appends each batch to a history table partitioned by
+  (day, batch id) and recomputes only the days whose results the batch can
+  change, from those days and the few before them. Repeated transactions are
+  dropped there, so a stream needs no state for the ids it has seen.
+* ``BucketRecomputeSink`` does the same by bucket of an entity, for rows that
+  have no time to go by; it recomputes a touched bucket from its whole history.
 * ``PartitionPerBatchSink`` writes one partition per batch holding that batch's
-  contribution, for streams de-duplicated upstream by Structured Streaming's
-  stateful ``dropDuplicates``; the final result is the union (or
-  re-aggregation) of all partitions. Replays overwrite their own partition.
+  contribution; the result is merged from all partitions when it is read.
+
+Replaying a batch rewrites the same partitions with the same rows.
 
 Progress lives in the stream's checkpoint; history and output live under the
 shared folder, so a restarted query on any machine resumes where it stopped.
@@ -21,12 +23,14 @@ shared folder, so a restarted query on any machine resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+DAY = "_day"
 BATCH = "_batch"
 LIVE = "_live"
 
@@ -41,6 +45,54 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
+class DayRecomputeSink:
+    """foreachBatch sink: keep history by day and recompute only the days a batch can change.
+
+    ``compute`` turns history rows into result rows; ``time`` and ``result_time`` name the columns
+    that give a row of either its day. Two rows at most ``reach_days`` apart may affect each
+    other's results: so a late row changes results up to that many days after its own, and those
+    need as many days of history before them.
+    """
+
+    def __init__(self, history_path: str, output_path: str, compute: Callable[[DataFrame], DataFrame],
+                 time: str = "transaction_timestamp", result_time: str | None = None, reach_days: int = 0):
+        self.history_path = history_path
+        self.output_path = output_path
+        self.compute = compute
+        self.time = time
+        self.result_time = result_time or time
+        self.reach_days = reach_days
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = self._by_day(batch, self.time).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        _overwrite_partitions(rows, self.history_path, DAY, BATCH)
+        spark = batch.sparkSession
+        written = spark.read.parquet(self.history_path).where(F.col(BATCH) == batch_id)
+        self.recompute(spark, [r[0] for r in written.select(DAY).distinct().collect()])
+
+    def recompute(self, spark: SparkSession, touched: list[dt.date]) -> None:
+        """Replace the results that rows of the ``touched`` days can affect."""
+        if not touched:
+            return
+        changed = sorted({d + dt.timedelta(k) for d in touched for k in range(self.reach_days + 1)})
+        needed = sorted({d - dt.timedelta(k) for d in changed for k in range(self.reach_days + 1)})
+        history = spark.read.parquet(self.history_path).where(F.col(DAY).isin(needed)).drop(DAY, BATCH)
+        result = self._by_day(self.compute(history), self.result_time).where(F.col(DAY).isin(changed))
+        # A marker row per changed day makes its partition replaced also when nothing is left in it.
+        marks = spark.createDataFrame([(d, False) for d in changed], f"{DAY} date, {LIVE} boolean")
+        _overwrite_partitions(result.withColumn(LIVE, F.lit(True)).unionByName(marks, allowMissingColumns=True),
+                              self.output_path, DAY)
+
+    @staticmethod
+    def _by_day(rows: DataFrame, time: str) -> DataFrame:
+        """Rows with their day (the first of 1970 without a time); large days are split over tasks,
+        small ones share one."""
+        day = F.coalesce(F.to_date(time), F.lit(dt.date(1970, 1, 1)))
+        return rows.withColumn(DAY, day).hint("rebalance", F.col(DAY))
+
+
 class BucketRecomputeSink:
     """foreachBatch sink: keep history per entity bucket and recompute touched buckets.
 
@@ -86,11 +138,8 @@ class BucketRecomputeSink:
 class PartitionPerBatchSink:
     """foreachBatch sink: write each batch's contribution into its own partition.
 
-    The stream is de-duplicated upstream with ``dropDuplicates`` (its seen keys
-    live in the checkpointed state store, so lookups cost per batch, not per
-    history). A replayed batch sees the same state version and overwrites its
-    own partition with the same rows; the final result is the union, or a
-    re-aggregation, of all partitions.
+    A replayed batch overwrites its own partition with the same rows. The result is what merging all
+    partitions gives, so contributions must merge the same way in any order.
     """
 
     def __init__(self, output_path: str, contribute: Callable[[DataFrame], DataFrame]):

@@ -1,6 +1,7 @@
 """Streams must give the batch answer whatever the arrival order, batch split,
 replays or restarts."""
 
+import datetime as dt
 import shutil
 
 import pyarrow as pa
@@ -8,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.functions.sqltext import distinct_txns_cte, latest_label_cte
 from fraudlens.operators.geography import geo_alerts
 from fraudlens.operators.incremental import ALERT_COLUMNS, MERGED_LABEL_COLUMNS, generate_alerts_incremental, merge_labels
 from fraudlens.operators.rules import rule_flags
 from fraudlens.operators.velocity import velocity_alerts
 from fraudlens.sources.tables import FRAUD_LABELS, TRANSACTIONS, load
 from fraudlens.streaming import jobs as S
+from fraudlens.streaming.sinks import DayRecomputeSink
 from tests.oracle import assert_same
 
 
@@ -55,8 +58,7 @@ def _same(a, b):
 def test_run_incremental_alerts_equals_batch(spark, odd_dir, tmp_path):
     t = load(spark, odd_dir)
     got = _run_in_two_phases(spark, tmp_path, odd_dir, "txns", TRANSACTIONS,
-                             lambda s, out: S.run_incremental_alerts(spark, s, t.accounts, out,
-                                                                     buckets=8))
+                             lambda s, out: S.run_incremental_alerts(spark, s, t.accounts, out))
     empty = spark.createDataFrame([], S.ALERT_SCHEMA)
     want = generate_alerts_incremental(t.txns, t.accounts, empty, "1900-01-01 00:00:00",
                                        "2100-01-01 00:00:00")
@@ -67,7 +69,7 @@ def test_run_incremental_alerts_equals_batch(spark, odd_dir, tmp_path):
 def test_stream_velocity_equals_batch(spark, odd_dir, tmp_path):
     t = load(spark, odd_dir)
     got = _run_in_two_phases(spark, tmp_path, odd_dir, "txns", TRANSACTIONS,
-                             lambda s, out: S.stream_velocity(spark, s, t.accounts, out, buckets=8))
+                             lambda s, out: S.stream_velocity(spark, s, t.accounts, out))
     want = velocity_alerts(t.txns, t.accounts, None)
     assert want.count() > 0
     _same(got, want.select(*S.VELOCITY_COLUMNS))
@@ -76,7 +78,7 @@ def test_stream_velocity_equals_batch(spark, odd_dir, tmp_path):
 def test_stream_geo_equals_batch(spark, odd_dir, tmp_path):
     t = load(spark, odd_dir)
     got = _run_in_two_phases(spark, tmp_path, odd_dir, "txns", TRANSACTIONS,
-                             lambda s, out: S.stream_geo(spark, s, t.accounts, out, buckets=8))
+                             lambda s, out: S.stream_geo(spark, s, t.accounts, out))
     want = geo_alerts(t.txns, t.accounts)
     assert want.count() > 0
     _same(got, want)
@@ -100,7 +102,6 @@ def test_stream_metrics_equals_batch(spark, odd_dir, tmp_path, size, slide):
     t = load(spark, odd_dir)
     got = _run_in_two_phases(spark, tmp_path, odd_dir, "txns", TRANSACTIONS,
                              lambda s, out: S.stream_metrics(spark, s, t.fraud_labels, out, size, slide))
-    from fraudlens.functions.sqltext import distinct_txns_cte, latest_label_cte
     sql = f"""
     WITH {distinct_txns_cte()}, {latest_label_cte()},
     w AS (SELECT t.amount, coalesce(cur.is_fraud, false) AS f,
@@ -121,3 +122,62 @@ def test_merge_late_labels_equals_batch(spark, odd_dir, tmp_path):
                              lambda s, out: S.merge_late_labels(spark, s, out, buckets=8))
     want, _ = merge_labels(None, None, load(spark, odd_dir).fraud_labels)
     _same(got, want.select(*MERGED_LABEL_COLUMNS))
+
+
+MISSED_FRAUD_SQL = """
+SELECT a.alert_id, a.transaction_id, a.alert_type, a.resolved_at, cur.fraud_type, cur.labeled_at, dt.amount
+FROM alerts a JOIN cur ON a.transaction_id = cur.transaction_id LEFT JOIN dt ON a.transaction_id = dt.transaction_id
+WHERE cur.is_fraud AND cur.labeled_at > a.resolved_at"""
+
+
+def test_stream_missed_fraud_equals_batch(spark, odd_dir, tmp_path):
+    t = load(spark, odd_dir)
+    got = _run_in_two_phases(spark, tmp_path, odd_dir, "fraud_labels", FRAUD_LABELS,
+                             lambda s, out: S.stream_missed_fraud(spark, s, t.alerts, t.txns, out))
+    assert got.count() > 0
+    assert_same(got, odd_dir, f"WITH {distinct_txns_cte()}, {latest_label_cte()} {MISSED_FRAUD_SQL}")
+
+
+def _label(label_id, transaction_id, is_fraud, labeled_at):
+    return [{"label_id": label_id, "transaction_id": transaction_id, "is_fraud": is_fraud, "fraud_type": "Stolen",
+             "labeled_at": labeled_at}]
+
+
+def test_corrected_labels_withdraw_missed_fraud_and_reach_old_windows(spark, odd_dir, tmp_path):
+    t = load(spark, odd_dir)
+    alert = t.alerts.where("resolved_at IS NOT NULL AND transaction_id IS NOT NULL").join(
+        t.txns.select("transaction_id"), "transaction_id", "left_semi").first()
+    (tmp_path / "labels").mkdir()
+    later = lambda days: alert.resolved_at + dt.timedelta(days)
+    seen, counts = [], []
+    for k, (fraud, day) in enumerate([(True, 1), (False, 3), (True, 2), (True, 4)]):
+        spark.createDataFrame(_label(f"l{k}", alert.transaction_id, fraud, later(day)), FRAUD_LABELS).write.mode(
+            "append").parquet(str(tmp_path / "labels"))
+        stream = lambda: S.file_stream(spark, str(tmp_path / "labels"), FRAUD_LABELS)
+        found = S.stream_missed_fraud(spark, stream(), t.alerts, t.txns, str(tmp_path / "missed"))
+        seen.append(sorted(r.labeled_at for r in found.where(F.col("alert_id") == alert.alert_id).collect()))
+        txns = S.file_stream(spark, odd_dir, TRANSACTIONS, glob="txns.parquet")
+        windows = S.stream_metrics(spark, txns, spark.read.schema(FRAUD_LABELS).parquet(str(tmp_path / "labels")),
+                                   str(tmp_path / "metrics"), label_stream=stream())
+        counts.append(windows.agg(F.sum("fraud_count"), F.sum("txn_count")).first()[:])
+    assert seen == [[later(1)], [], [], [later(4)]]
+    total = t.txns.select("transaction_id").distinct().count()
+    assert counts == [(1, total), (0, total), (0, total), (1, total)]
+
+
+def test_a_late_row_reads_and_replaces_a_few_days_only(spark, tmp_path):
+    read = []
+
+    def compute(history):
+        read.append(sorted(r.t.day for r in history.collect()))
+        return history
+
+    sink = DayRecomputeSink(str(tmp_path / "history"), str(tmp_path / "out"), compute, time="t", reach_days=1)
+    rows = lambda days: spark.createDataFrame([(dt.datetime(2024, 1, d),) for d in days], "t timestamp_ntz")
+    sink(rows(range(1, 21)), 0)
+    sink(rows([10]), 1)
+    sink(rows([]), 2)
+    assert read == [list(range(1, 21)), [9, 10, 10, 11]]
+    sink(rows([10]), 1)  # a batch that is run again replaces itself
+    kept = spark.read.parquet(str(tmp_path / "out")).where("_live")
+    assert sorted(r.t.day for r in kept.collect()) == sorted([*range(1, 21), 10])
