@@ -64,13 +64,11 @@ class DayRecomputeSink:
         self.reach_days = reach_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = self._by_day(batch, self.time).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        _overwrite_partitions(rows, self.history_path, DAY, BATCH)
-        spark = batch.sparkSession
-        written = spark.read.parquet(self.history_path).where(F.col(BATCH) == batch_id)
-        self.recompute(spark, [r[0] for r in written.select(DAY).distinct().collect()])
+        touched = [r[0] for r in batch.select(self._day(self.time)).distinct().collect()]
+        if touched:
+            rows = self._by_day(batch, self.time).withColumn(BATCH, F.lit(batch_id).cast("long"))
+            _overwrite_partitions(rows, self.history_path, DAY, BATCH)
+        self.recompute(batch.sparkSession, touched)
 
     def recompute(self, spark: SparkSession, touched: list[dt.date]) -> None:
         """Replace the results that rows of the ``touched`` days can affect."""
@@ -78,7 +76,9 @@ class DayRecomputeSink:
             return
         changed = sorted({d + dt.timedelta(k) for d in touched for k in range(self.reach_days + 1)})
         needed = sorted({d - dt.timedelta(k) for d in changed for k in range(self.reach_days + 1)})
-        history = spark.read.parquet(self.history_path).where(F.col(DAY).isin(needed)).drop(DAY, BATCH)
+        # Only the folders of these days are listed, however long the history is.
+        folders = f"{self.history_path}/{DAY}={{{','.join(map(str, needed))}}}"
+        history = spark.read.option("basePath", self.history_path).parquet(folders).drop(DAY, BATCH)
         result = self._by_day(self.compute(history), self.result_time).where(F.col(DAY).isin(changed))
         # A marker row per changed day makes its partition replaced also when nothing is left in it.
         marks = spark.createDataFrame([(d, False) for d in changed], f"{DAY} date, {LIVE} boolean")
@@ -86,11 +86,13 @@ class DayRecomputeSink:
                               self.output_path, DAY)
 
     @staticmethod
-    def _by_day(rows: DataFrame, time: str) -> DataFrame:
-        """Rows with their day (the first of 1970 without a time); large days are split over tasks,
-        small ones share one."""
-        day = F.coalesce(F.to_date(time), F.lit(dt.date(1970, 1, 1)))
-        return rows.withColumn(DAY, day).hint("rebalance", F.col(DAY))
+    def _day(time: str) -> Column:
+        """The day of a row; the first of 1970 without a time."""
+        return F.coalesce(F.to_date(time), F.lit(dt.date(1970, 1, 1))).alias(DAY)
+
+    def _by_day(self, rows: DataFrame, time: str) -> DataFrame:
+        """Rows with their day, dealt so that large days are split over tasks and small ones share one."""
+        return rows.withColumn(DAY, self._day(time)).hint("rebalance", F.col(DAY))
 
 
 class BucketRecomputeSink:
