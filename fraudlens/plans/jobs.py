@@ -10,6 +10,7 @@ to the inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.functions.model import distinct_transactions
 from fraudlens.operators import incremental, labelling
@@ -58,6 +59,40 @@ def load_landing_transactions(spark: SparkSession, path: str, out: str | None =
     return good
 
 
+def load_daily_batch(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load landing lines into kept transactions, labels and alerts, and account for each file's lines.
+
+    Transactions are appended last. A run that stops before has loaded nothing as far as the next
+    one can tell, and that one adds only the labels and alerts still missing.
+    """
+    base, t = out or run_dir(spark, "load_daily_batch"), load(spark, path)
+    held = t.txns
+    if is_directory(spark, f"{base}/transactions"):
+        held = held.unionByName(spark.read.schema(TRANSACTIONS).parquet(f"{base}/transactions"))
+    lines = landing.judge_lines(t.txn_landing, held).checkpoint(eager=True)
+    loaded = lines.where(F.col("outcome") == landing.LOADED)
+    fields = loaded.select(*landing.FIELDS)
+    labels = labelling.label_transactions(fields).select(*FRAUD_LABELS.names)
+    alerts = labelling.alert_rows(labelling.build_alerts(fields, labels, t.accounts))
+    refused = lines.where(F.col("outcome").isin(landing.BAD, landing.CONFLICTING))
+    append_new(refused.select("file_name", "line_number", "reason"), f"{base}/quarantine")
+    append_new(alerts, f"{base}/alerts", "alert_id")
+    append_new(labels, f"{base}/fraud_labels", "label_id")
+    append_new(fields, f"{base}/transactions", "transaction_id")
+
+    marks = (loaded.select("transaction_id")
+             .join(labels.select("transaction_id", "is_fraud"), "transaction_id")
+             .join(alerts.select("transaction_id", F.lit(True).alias("alerted")), "transaction_id", "left"))
+    is_ = lambda outcome: F.col("outcome") == outcome
+    return (lines.select("file_name", "outcome", "amount", F.when(is_(landing.LOADED), F.col("transaction_id"))
+                         .alias("transaction_id"))
+            .join(marks, "transaction_id", "left").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(is_(o)).alias(o) for o in (landing.BAD, landing.REPEATED, landing.CONFLICTING, landing.LOADED)],
+        F.coalesce(F.sum(F.when(is_(landing.LOADED), F.col("amount"))), F.lit(0)).cast("decimal(22,2)").alias("loaded_amount"),
+        F.count_if("is_fraud").alias("fraud_count"), F.count_if("alerted").alias("alert_count")))
+
+
 def label_transactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Label every transaction and append the labels to a fraud_labels table."""
     table = (out or run_dir(spark, "label_transactions")) + "/fraud_labels"
@@ -139,7 +174,7 @@ def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) ->
                                      out or run_dir(spark, "merge_late_labels"))
 
 
-__all__ = ["dedupe_transactions", "load_landing_transactions", "label_transactions",
+__all__ = ["dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
            "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]

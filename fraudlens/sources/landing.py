@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fraudlens.sources.tables import TRANSACTIONS, TXN_LANDING
 
 NULL_TOKENS = ["", "NULL", "null"]
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 REQUIRED = ["transaction_id", "account_id", "transaction_timestamp", "amount", "transaction_type"]
 # Plain decimal text: optional '-', digits, optionally a point with at most n decimals.
@@ -55,8 +54,8 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     """Typed values, per-field problems and the first reason (NULL for good lines)."""
     cleaned = lines.select("file_name", "line_number", *[_clean(c).alias(c) for c in FIELDS])
     ts_text = F.col("transaction_timestamp")
-    ts = F.when(ts_text.rlike(TIMESTAMP_PATTERN),
-                F.try_to_timestamp(ts_text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz"))
+    # Read without a zone: a session's time changes must not move or refuse a time.
+    ts = F.when(ts_text.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("timestamp_ntz"))
     typed = {"transaction_timestamp": ts}
     for c, (places, dtype) in DECIMALS.items():
         pattern = rf"^-?[0-9]+(\.[0-9]{{0,{places}}})?$"
@@ -88,6 +87,31 @@ def load_landing_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_transactions(parsed), quarantine(parsed)
 
 
+LOADED, REPEATED, CONFLICTING, BAD = "loaded", "repeated", "conflicting", "bad"
+
+
+def judge_lines(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """Every landing line with its typed values, ``outcome`` and, unless it is good, ``reason``.
+
+    Lines are taken in order of file and number. A good line is ``loaded`` when its transaction is
+    neither in ``held`` nor on an earlier good line; otherwise it is ``repeated`` when all its
+    values equal those already known for the transaction, and ``conflicting`` when not.
+    """
+    parsed = parse_landing(lines.select(*[F.col(f.name) for f in TXN_LANDING.fields]))
+    parsed = parsed.withColumn("_values", F.struct(*FIELDS)).withColumn("_place", F.struct("file_name", "line_number"))
+    good = F.col("reason").isNull()
+    first = parsed.where(good).groupBy("transaction_id").agg(
+        F.min("_place").alias("_first"), F.min_by("_values", "_place").alias("_first_values"))
+    known = (held.select(*FIELDS).join(first.select("transaction_id"), "transaction_id", "left_semi")
+             .dropDuplicates(["transaction_id"]).select("transaction_id", F.struct(*FIELDS).alias("_held")))
+    rows = parsed.join(first.join(known, "transaction_id", "left"), "transaction_id", "left")
+    is_new = F.col("_held").isNull() & (F.col("_place") == F.col("_first"))
+    same = F.col("_values").eqNullSafe(F.coalesce("_held", "_first_values"))
+    outcome = F.when(~good, BAD).when(is_new, LOADED).when(same, REPEATED).otherwise(CONFLICTING)
+    reason = F.when(outcome == CONFLICTING, "other values than known").otherwise(F.col("reason"))
+    return rows.select("file_name", "line_number", *FIELDS, outcome.alias("outcome"), reason.alias("reason"))
+
+
 LOAD_LANDING_TRANSACTIONS_SQL = """
 WITH c AS (SELECT file_name, line_number,
   CASE WHEN trim(transaction_id) IN ('', 'NULL', 'null') THEN NULL ELSE trim(transaction_id) END AS transaction_id,

@@ -7,7 +7,7 @@ from fraudlens.operators import incremental, labelling
 from fraudlens.operators.rules import evaluate_rules
 from fraudlens.plans import jobs
 from fraudlens.sources import landing
-from fraudlens.sources.tables import load
+from fraudlens.sources.tables import TXN_LANDING, load
 from tests.oracle import assert_same, duckdb_rows
 
 
@@ -135,3 +135,43 @@ def test_merge_labels_is_order_free_and_repeat_safe(spark, odd_dir):
     assert one == sorted(map(tuple, cur3.select(*cols).collect()))
     _, want = duckdb_rows(odd_dir, "SELECT COUNT(DISTINCT transaction_id) FROM fraud_labels")
     assert len(one) == want[0][0]
+
+
+def test_daily_batch_accounts_for_every_line_and_loads_once(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "kept")
+    t = load(spark, odd_dir)
+    first = {r.file_name: r for r in jobs.load_daily_batch(spark, odd_dir, out).collect()}
+    good, bad = landing.load_landing_transactions(t.txn_landing)
+    assert sum(r.lines for r in first.values()) == t.txn_landing.count()
+    assert sum(r.bad for r in first.values()) == bad.count()
+    fresh = good.join(t.txns, "transaction_id", "left_anti").select("transaction_id").distinct().count()
+    assert sum(r.loaded for r in first.values()) == fresh > 0
+    assert all(r.lines == r.bad + r.repeated + r.conflicting + r.loaded for r in first.values())
+    kept = {name: spark.read.parquet(f"{out}/{name}") for name in ("transactions", "fraud_labels", "alerts")}
+    assert kept["fraud_labels"].where("is_fraud").count() == sum(r.fraud_count for r in first.values())
+    sizes = {name: df.count() for name, df in kept.items()}
+    assert sizes == {"transactions": fresh, "fraud_labels": fresh, "alerts": sum(r.alert_count for r in first.values())}
+    second = jobs.load_daily_batch(spark, odd_dir, out).collect()
+    assert sum(r.loaded + r.fraud_count + r.alert_count for r in second) == 0
+    assert {r.file_name: (r.bad, r.conflicting) for r in second} == {k: (r.bad, r.conflicting) for k, r in first.items()}
+    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in sizes} == sizes
+
+
+def test_lines_of_a_known_transaction_repeat_or_conflict(spark):
+    # Made-up landing lines for the test.
+    base = dict.fromkeys(landing.FIELDS, "") | {
+        "account_id": "a", "transaction_timestamp": "2024-03-10 02:30:00", "amount": "5.00", "transaction_type": "Purchase"}
+    lines = [("f2", 2, "t1", "5"), ("f1", 9, "t1", "5.00"), ("f1", 10, "t1", "6"), ("f1", 2, "old", "5"),
+             ("f1", 3, "old", "7"), ("f1", 4, "t2", "x"), ("f2", 3, "t2", "1")]
+    rows = [base | {"file_name": f, "line_number": n, "transaction_id": i, "amount": a} for f, n, i, a in lines]
+    df = spark.createDataFrame(rows, TXN_LANDING)
+    held = landing.parse_landing(df.where("transaction_id = 'old' AND line_number = 2")).select(*landing.FIELDS)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = landing.judge_lines(df, held).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {(r.file_name, r.line_number): r.outcome for r in found} == {
+        ("f1", 2): "repeated", ("f1", 3): "conflicting", ("f1", 4): "bad", ("f1", 9): "loaded",
+        ("f1", 10): "conflicting", ("f2", 2): "repeated", ("f2", 3): "loaded"}
+    assert {r.transaction_timestamp for r in found} == {dt.datetime(2024, 3, 10, 2, 30)}
