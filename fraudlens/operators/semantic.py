@@ -57,6 +57,26 @@ SEMANTIC_MODEL = {
         ("resolved_date", "resolved_at", TIME), ("alert_risk_score", "risk_score", FACT)],
 }
 
+# Other words that people use for a stored column.
+SYNONYMS = {
+    "customers": {"customer_name": ["name", "client name"], "customer_segment": ["segment", "tier", "classification"],
+                  "is_active": ["active", "active status"], "created_at": ["signup date", "registration date"],
+                  "risk_score": ["risk rating", "risk level"]},
+    "accounts": {"account_type": ["type", "account category"], "status": ["account status"],
+                 "balance": ["current balance", "account balance"]},
+    "transactions": {"transaction_type": ["type", "txn type"], "channel": ["source", "origin"],
+                     "location_city": ["city", "transaction city"], "location_country": ["country"],
+                     "device_type": ["device"], "status": ["transaction status"],
+                     "transaction_timestamp": ["date", "timestamp", "when"],
+                     "amount": ["value", "transaction amount", "transaction value"]},
+    "merchants": {"merchant_name": ["vendor", "store", "business"], "category": ["merchant category", "business type"],
+                  "is_verified": ["verified"], "risk_rating": ["risk rating"]},
+    "fraud_labels": {"is_fraud": ["fraudulent", "fraud flag"], "fraud_type": ["fraud category"],
+                     "detection_method": ["detection source"], "confidence_score": ["confidence", "model score"]},
+    "alerts": {"alert_type": ["alert category"], "severity": ["priority", "urgency"], "status": ["alert status"],
+               "alert_timestamp": ["created date"], "risk_score": ["risk score"]},
+}
+
 
 def semantic_table(df: DataFrame, table: str = "transactions") -> DataFrame:
     """Rows of a model table under business names; the kind is kept in column metadata."""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.model import distinct_transactions
 from fraudlens.operators import incremental, labelling
-from fraudlens.sources import landing
+from fraudlens.sources import catalog, landing
 from fraudlens.sources.storage import append_parquet, is_directory, run_dir, write_parquet
-from fraudlens.sources.tables import FRAUD_LABELS, TRANSACTIONS, load, table_path
+from fraudlens.sources.tables import FRAUD_LABELS, MODEL_TABLES, TRANSACTIONS, load, table_path
 from fraudlens.streaming import jobs as streams
 
 # The slice the incremental job checks by default: the last week of the window.
@@ -59,6 +59,13 @@ def load_landing_transactions(spark: SparkSession, path: str, out: str | None =
     return good
 
 
+def deploy_dataset(spark: SparkSession, path: str, db: str = "fraudlens") -> DataFrame:
+    """Set up a dataset as a database of typed, commented tables and stored reporting views."""
+    t = load(spark, path)
+    return catalog.deploy_dataset(spark, {name: t.table(name) for name in MODEL_TABLES}, db,
+                                  run_dir(spark, "deploy_dataset"))
+
+
 def load_daily_batch(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load landing lines into kept transactions, labels and alerts, and account for each file's lines.
 
@@ -174,7 +181,7 @@ def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) ->
                                      out or run_dir(spark, "merge_late_labels"))
 
 
-__all__ = ["dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
+__all__ = ["deploy_dataset", "dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
            "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.kpis import ntz
+from fraudlens.operators.semantic import SYNONYMS
 from fraudlens.sources.tables import MODEL_TABLES, TABLES
+from fraudlens.sources.views import REPORTING_VIEWS
 
 # Comments stored with each table.
 TABLE_COMMENTS = {
@@ -84,19 +86,41 @@ def append(df: DataFrame, db: str, table: str, as_of=None) -> None:
 
 
 def register_views(spark: SparkSession, db: str) -> None:
-    """Publish the three reporting views over the database's tables."""
-    from fraudlens.operators.reports import daily_fraud_metrics, merchant_risk, transaction_summary
-    t = {name: spark.table(f"`{db}`.`{name}`") for name in MODEL_TABLES}
-    transaction_summary(t["customers"], t["accounts"], t["transactions"],
-                        t["fraud_labels"]).createOrReplaceTempView("transaction_summary")
-    daily_fraud_metrics(t["transactions"], t["fraud_labels"],
-                        t["alerts"]).createOrReplaceTempView("daily_fraud_metrics")
-    merchant_risk(t["merchants"], t["transactions"],
-                  t["fraud_labels"]).createOrReplaceTempView("merchant_risk")
+    """Store the three reporting views in the database, over its tables."""
+    for name, (comment, sql) in REPORTING_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` COMMENT '{comment}' AS {sql.format(db=f'`{db}`')}")
+
+
+def deploy_dataset(spark: SparkSession, tables: dict[str, DataFrame], db: str, folder: str) -> DataFrame:
+    """Fill database ``db`` with the six tables and the reporting views, and list what it holds.
+
+    Rows are written under ``folder``, new for every deployment; only then do the tables point to
+    them, so readers of an earlier deployment keep its files. Column comments carry the words that
+    people use for a column. Returns object_name, object_type, column_count, row_count and comment.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    for name in MODEL_TABLES:
+        schema = TABLES[name][1]
+        tables[name].select(*schema.names).write.parquet(f"{folder}/{name}")
+        words = {c: f" COMMENT 'Also called: {', '.join(known)}'" for c, known in SYNONYMS[name].items()}
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{words.get(f.name, '')}" for f in schema.fields)
+        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{db}`.`{name}` ({columns}) USING parquet LOCATION '{folder}/{name}' "
+                  f"COMMENT '{TABLE_COMMENTS[name]}'")
+    register_views(spark, db)
+    rows = None
+    for name, kind in [*((n, "TABLE") for n in MODEL_TABLES), *((n, "VIEW") for n in REPORTING_VIEWS)]:
+        held = spark.table(f"`{db}`.`{name}`")
+        comment = spark.catalog.getTable(f"`{db}`.`{name}`").description
+        row = held.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"),
+            F.lit(len(held.columns)).alias("column_count"), "row_count", F.lit(comment).alias("comment"))
+        rows = row if rows is None else rows.union(row)
+    return rows
 
 
 def list_objects(spark: SparkSession, db: str) -> DataFrame:
-    """Tables and views of the database plus the session's views, with their kind."""
+    """Tables and views of the database, with their kind."""
     tables = spark.sql(f"SHOW TABLES IN `{db}`").select(F.col("tableName").alias("name"))
     views = spark.sql(f"SHOW VIEWS IN `{db}`").select(F.col("viewName").alias("name"), F.lit("VIEW").alias("kind"))
     return (tables.join(views.distinct(), "name", "left")
