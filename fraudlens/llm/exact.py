@@ -48,9 +48,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents left when one of each set of equal texts stays, with all their columns."""
-    dropped = exact_duplicates(docs, keep=keep).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents left when one of each set of equal texts stays, with all their columns.
+
+    Rows are told apart by id and text, so an id that repeats with another text loses nothing; of
+    rows that repeat both, or share a text and have no id, one stays. Null texts count as empty.
+    """
+    found = stored(exact_duplicates(docs, keep=keep).select("doc_id", "text_sha256", "kept"), "exact-rows")
+    gone = found.filter("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
+    body = F.coalesce(F.col("text"), F.lit(""))
+    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(body, 256) == F.col("_text")), "left_anti")
+    if found.filter("kept").groupBy("doc_id", "text_sha256").count().filter("count > 1").isEmpty():
+        return left
+    return left.withColumn("_body", body).dropDuplicates(["doc_id", "_body"]).drop("_body")
 
 
 def document_duplicates(spark: SparkSession, path: str) -> DataFrame:

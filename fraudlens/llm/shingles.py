@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fraudlens.llm.common import components, corpus_table, pieces, stored, words
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SKETCH_LONGS = 8
 FILTER_BITS = 1 << 26
 
 
@@ -59,12 +58,6 @@ def sketch(items: np.ndarray, bits: int) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def sketch_distance(x: bytes, y: bytes) -> int:
-    """Differing bits of two sketches; the longer one is folded to the other's size first."""
-    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
-    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
-
-
 def signatures(items: np.ndarray, threshold: float, common: np.ndarray) -> np.ndarray:
     """PartEnum signatures of a set: two sets with a Jaccard similarity of at least ``threshold``
     share one or more.
@@ -119,34 +112,33 @@ def common_shingles(docs: DataFrame, sample: int, least: int) -> np.ndarray:
 
 
 def may_be_similar(x: str, y: str, threshold: float) -> Column:
-    """Whether the sketches and sizes of rows ``x`` and ``y`` allow a similarity of ``threshold``."""
-    apart = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]))
-                for k in range(SKETCH_LONGS))
-    sizes = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
-    return apart <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
+    """Whether the sizes and sketches of rows ``x`` and ``y`` allow a similarity of ``threshold``.
+
+    Similar sets are so close in size that the longer sketch has at most twice the other's bits.
+    """
+    size, sketch = (lambda r: F.col(f"{r}.n_shingles")), (lambda r: F.col(f"{r}.wide"))
+    close = F.least(size(x), size(y)) >= F.greatest(size(x), size(y)) * threshold - 1e-6
+    longs = F.least(F.size(sketch(x)), F.size(sketch(y)))
+
+    def word(r: str, at: Column) -> Column:
+        return F.get(sketch(r), at).bitwiseXOR(F.coalesce(F.get(sketch(r), at + longs), F.lit(0)))
+
+    apart = F.aggregate(F.sequence(F.lit(0), longs - 1), F.lit(0),
+                        lambda n, at: n + F.bit_count(word(x, at).bitwiseXOR(word(y, at))))
+    return close & (apart <= (size(x) + size(y)) * ((1 - threshold) / (1 + threshold)) + 1e-6)
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs (a, b) whose sets really are similar.
 
-    Pairs that sketches as long as the sets rule out go first, as do equal sets, which are linked
-    already. Only texts of the others are shuffled. They are told by a bitmap of their hashed ids, which is
-    broadcast: it never has more than a million rows of 64 bits. Other texts it lets through
-    meet no pair.
+    Pairs that sketches rule out go first, as do equal sets, which are linked already. Only texts of
+    the others are shuffled. They are told by a bitmap of their hashed ids, which is broadcast: it
+    never has more than a million rows of 64 bits. Other texts it lets through meet no pair.
     """
-    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        most = (1 - threshold) / (1 + threshold)
-        for batch in batches:
-            near = [sketch_distance(x, y) <= n * most + 1e-6
-                    for x, y, n in zip(batch["x"], batch["y"], batch["n"])]
-            yield batch.loc[near, ["a", "b"]]
-
     x, y = sets.alias("x"), sets.alias("y")
-    pairs = (pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
-             .filter(F.col("x.print") != F.col("y.print"))
-             .select("a", "b", F.col("x.wide").alias("x"), F.col("y.wide").alias("y"),
-                     (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("n")))
-    pairs = stored(pairs.mapInPandas(possible, pairs.select("a", "b").schema), "pairs")
+    pairs = stored(pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+                   .filter((F.col("x.print") != F.col("y.print")) & may_be_similar("x", "y", threshold))
+                   .select("a", "b"), "pairs")
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     word, bit = F.shiftright(slot, 6), F.expr("shiftleft(1L, cast(slot % 64 as int))")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id")).withColumn("slot", slot)
@@ -182,9 +174,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets are linked first. Of the rest, each document is compared with one other: the first
     of those it shares most signatures with. That connects large groups of copies without
-    comparing all their pairs. Then only documents that share a signature and are still in
-    different groups are compared with one another, so no link between groups is lost; sketches of
-    both sets rule out most of these inside the join.
+    comparing all their pairs. The pass is repeated among groups that still meet, each document with
+    one of another group, until it links nothing new. Then only documents that share a signature
+    and are still in different groups are compared with one another, so no link between groups is
+    lost; sketches as long as the sets rule out most of these inside the join.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -196,9 +189,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [shingle_set(t, ids) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in found],
                                 "print": [hashlib.md5(s.tobytes()).digest() for s in found],
-                                "sketch": [np.frombuffer(sketch(s, 64 * SKETCH_LONGS), np.int64)
-                                           for s in found],
-                                "wide": [sketch(s, max(512, 1 << len(s).bit_length())) for s in found]})
+                                "wide": [np.frombuffer(sketch(s, max(512, 1 << len(s).bit_length())), np.int64)
+                                         for s in found]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, seen = WordIds(), set()
@@ -212,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"id": batch["id"], "signs": found})
 
     sets = stored(docs.mapInPandas(describe, f"id {id_type}, n_shingles long, "
-                                           "print binary, sketch array<long>, wide binary"), "sets")
+                                           "print binary, wide array<long>"), "sets")
     filled = sets.filter("n_shingles > 0 AND id IS NOT NULL")
     first = filled.groupBy("print").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b < last")
     equal = filled.join(first, "print").select(F.col("id").alias("a"), "b").filter("a <> b")
@@ -223,19 +215,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(signed.select("sign", "id", F.min("id").over(met).alias("first"),
                                   F.max("id").over(met).alias("last"))
                     .filter("first < last").drop("last"), "shared-signatures")
-    nearest = (shared.filter("id <> first").groupBy("id", "first").count().groupBy("id")
-               .agg(F.max_by("first", F.struct("count", "first")).alias("b"))
-               .select(F.col("id").alias("a"), "b"))
-    links = stored(equal.union(similar_pairs(nearest, docs, sets, threshold)), "links")
+
+    def nearest(met: DataFrame) -> DataFrame:
+        """For each id the other one that it meets in most signatures."""
+        return (met.groupBy("id", "first").count().groupBy("id")
+                .agg(F.max_by("first", F.struct("count", "first")).alias("b")).select(F.col("id").alias("a"), "b"))
+
+    asked = nearest(shared.filter("id <> first").select("id", "first"))
+    links = stored(equal.union(similar_pairs(asked, docs, sets, threshold)), "links")
     groups = components(links, "a", "b")
 
-    labelled = (shared.join(groups, "id", "left")
-                .select("sign", "id", F.coalesce("component_id", "id").alias("label")))
-    mixed = (labelled.groupBy("sign").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .filter("low < high"))
-    open_ = stored(labelled.join(mixed, "sign").select("sign", "id", "label", "low")
-                   .join(sets.select("id", "n_shingles", "sketch"), "id"), "open-signatures")
-    x, y = open_.filter("label <> low").alias("x"), open_.alias("y")
+    while True:
+        labelled = (shared.join(groups, "id", "left")
+                    .select("sign", "id", F.coalesce("component_id", "id").alias("label")))
+        mixed = (labelled.groupBy("sign").agg(F.min(F.struct("label", "id")).alias("low"), F.max("label").alias("high"))
+                 .filter("low.label < high"))
+        open_ = stored(labelled.join(mixed, "sign").select("sign", "id", "label", "low"), "open-signatures")
+        asked = nearest(open_.filter("label <> low.label").select("id", F.col("low.id").alias("first")))
+        more = stored(similar_pairs(asked, docs, sets, threshold), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = components(links, "a", "b")
+
+    open_ = open_.join(sets.select("id", "n_shingles", "wide"), "id")
+    x, y = open_.filter("label <> low.label").alias("x"), open_.alias("y")
     apart = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.label") != F.col("y.label"))
     rest = (x.join(y, apart & may_be_similar("x", "y", threshold))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
@@ -246,9 +250,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents left when one of each group of near copies stays, with all their columns."""
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents left when one of each group of near copies stays, with all their columns.
+
+    That is the one with the smallest id. Where ids repeat or are missing, rows are told apart by
+    id and text instead, so that no text goes because another one has its id.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", F.concat_ws(" ", "doc_id", F.md5(F.coalesce("text", F.lit("")))))
+    dropped = near_duplicates(keyed, id_col="_row").filter("_row <> component_id").select("_row")
+    return keyed.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def document_similarity(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whitening, personal data and source divergence against plain versions, on rows made up for these tests."""
+"""Audits, whitening and the whole corpus pipeline, on rows made up for these tests."""
 
 import hashlib
 import random
@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fraudlens.llm import divergence, personal, whitening
+import corpus_pipeline
+from fraudlens.llm import divergence, exact, personal, shingles, whitening
 
 
 # -------- whitening
@@ -149,3 +150,27 @@ def test_divergence_equals_a_direct_count(spark, monkeypatch):
     wanted = divergences(rows, top=20)
     assert sorted(map(tuple, divergence.source_divergence(df.repartition(3), top=20).collect())) == wanted
     assert divergence.source_divergence(df.limit(0)).count() == 0
+
+
+# -------- dropping copies, and the whole pipeline
+def test_an_id_that_repeats_loses_no_text(spark):
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(0, "A"), (1, "A"), (1, "B"), (1, "B"), (None, "C"), (None, "C"), (2, None), (3, ""), (4, long), (5, long + " x"), (5, "D")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = exact.drop_exact_duplicates(docs)
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [
+        (0, "A"), (1, "B"), (None, "C"), (2, None), (4, long), (5, long + " x"), (5, "D")]))
+    texts = sorted(str(r.text)[:4] for r in shingles.drop_near_duplicates(left).collect())
+    assert texts == ["A", "B", "C", "D", "None", "w0 w"]
+
+
+def test_pipeline_keeps_one_of_each_text_in_training_order(spark, tmp_path):
+    draw = random.Random(8)
+    plain = [" ".join(draw.choices("the cat sat on mat and dog ran far away home now".split(), k=60)) for _ in range(40)]
+    texts = plain + plain[:10] + [t + " end" for t in plain[10:20]] + [None, "", "12 34"]
+    rows = [(k, t, "en", "web", 0) for k, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(range(40)) and all(len(r.ids) for r in found)
+    assert [r.training_position for r in found] == sorted(r.training_position for r in found)
