@@ -21,7 +21,7 @@ DEPTH = 6
 TOP = 2
 END = b"\xff"
 #: Bytes of text whose grams are counted, and later looked up, together.
-BLOCK = 1 << 25
+BLOCK = 1 << 24
 #: Bytes of training text for each bucket of grams.
 BUCKET = 1 << 23
 SLICE = 1 << 20
@@ -321,7 +321,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     tree's log10 probability of the text; null texts count as empty. ``bits_per_byte`` is the code
     length per byte that the tree needs. Rows that repeat an id and text are scored alike.
 
-    Words that make up at least one in ``rarest`` tokens are broadcast, so never more than that many;
+    The end and words that make up at least one in ``rarest`` tokens are broadcast, so never more than that many;
     only rarer words are shuffled to their counts, and none of those can crowd one task.
     """
     spark = docs.sparkSession
@@ -331,7 +331,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     buckets = tree.buckets
     counts = stored(word_counts(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.filter(F.col("n") * rarest >= total).toPandas()
+    top = counts.filter((F.col("n") * rarest >= total) | (F.octet_length("word") == 0)).toPandas()
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), np.log10(top["n"] + 1).tolist())))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
