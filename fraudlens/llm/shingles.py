@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     comparing all their pairs. The pass is repeated among groups that still meet, each document with
     one of another group, until it links nothing new. Then only documents that share a signature
     and are still in different groups are compared with one another, so no link between groups is
-    lost; sketches as long as the sets rule out most of these inside the join.
+    lost; sketches of at least a bit for every two shingles rule out most of these inside the join.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [shingle_set(t, ids) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in found],
                                 "print": [hashlib.md5(s.tobytes()).digest() for s in found],
-                                "wide": [np.frombuffer(sketch(s, max(512, 1 << len(s).bit_length())), np.int64)
+                                "wide": [np.frombuffer(sketch(s, max(512, 1 << len(s).bit_length() - 1)), np.int64)
                                          for s in found]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
