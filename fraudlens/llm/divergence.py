@@ -18,7 +18,7 @@ from fraudlens.llm.common import corpus_table, stored
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).lower()
 SCALE = 1_000_000_000
 #: Bytes of text whose words are counted together.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Postings whose meetings with others are worked out together.
 BLOCK = 1 << 20
 
