@@ -21,7 +21,7 @@ DEPTH = 6
 TOP = 2
 END = b"\xff"
 #: Bytes of text whose grams are counted, and later looked up, together.
-BLOCK = 1 << 24
+BLOCK = 1 << 25
 #: Bytes of training text for each bucket of grams.
 BUCKET = 1 << 23
 SLICE = 1 << 20
