@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [shingle_set(t, ids) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in found],
                                 "print": [hashlib.md5(s.tobytes()).digest() for s in found],
-                                "wide": [np.frombuffer(sketch(s, max(512, 1 << len(s).bit_length() - 1)), np.int64)
+                                "wide": [np.frombuffer(sketch(s, max(512, (1 << len(s).bit_length()) >> 1)), np.int64)
                                          for s in found]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,6 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = links.union(more)
         groups = components(links, "a", "b")
+        shared = open_  # groups only grow, so no other signature can join two of them
 
     open_ = open_.join(sets.select("id", "n_shingles", "wide"), "id")
     x, y = open_.filter("label <> low.label").alias("x"), open_.alias("y")
