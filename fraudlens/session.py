@@ -36,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "fraudlens",
         builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
+    # Checkpoints go when nothing refers to them any more.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
