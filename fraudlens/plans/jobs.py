@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.model import distinct_transactions
-from fraudlens.operators import incremental, labelling
+from fraudlens.operators import incremental, labelling, masking
 from fraudlens.sources import catalog, landing
 from fraudlens.sources.storage import append_parquet, is_directory, run_dir, write_parquet
 from fraudlens.sources.tables import FRAUD_LABELS, MODEL_TABLES, TRANSACTIONS, load, table_path
@@ -66,6 +66,14 @@ def deploy_dataset(spark: SparkSession, path: str, db: str = "fraudlens") -> Dat
                                   run_dir(spark, "deploy_dataset"))
 
 
+def publish_masked_dataset(spark: SparkSession, path: str, salt: str = "demo") -> DataFrame:
+    """Write copies of all six tables without personal data; returns the customers' copy."""
+    t, base = load(spark, path), run_dir(spark, "publish_masked_dataset")
+    for name in MODEL_TABLES:
+        write_parquet(masking.mask_table(t.table(name), name, salt), f"{base}/{name}")
+    return spark.read.parquet(f"{base}/customers")
+
+
 def load_daily_batch(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load landing lines into kept transactions, labels and alerts, and account for each file's lines.
 
@@ -181,7 +189,7 @@ def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) ->
                                      out or run_dir(spark, "merge_late_labels"))
 
 
-__all__ = ["deploy_dataset", "dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
+__all__ = ["deploy_dataset", "publish_masked_dataset", "dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
            "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]

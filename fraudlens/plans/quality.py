@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import quality, sampling, semantic
-from fraudlens.sources.tables import MODEL_TABLES, load
+from fraudlens.operators import quality, questions, sampling, semantic
+from fraudlens.sources.tables import MODEL_TABLES, TABLES, load
 
 
 def _model(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -13,6 +13,10 @@ def _model(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {name: t.table(name) for name in MODEL_TABLES}
 
 
+def _by_file_name(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {TABLES[name][0]: df for name, df in _model(spark, path).items()}
+
+
 def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.duplicate_keys(_model(spark, path))
 
@@ -65,7 +69,9 @@ def approx_amount_quantiles_by_channel(spark: SparkSession, path: str) -> DataFr
 
 def facts_by_dimension(spark: SparkSession, path: str) -> DataFrame:
     """Every fact of the semantic model by every category it can reach."""
-    t = load(spark, path)
-    return semantic.facts_by_dimension({
-        "customers": t.customers, "accounts": t.accounts, "merchants": t.merchants, "txns": t.txns,
-        "fraud_labels": t.fraud_labels, "alerts": t.alerts})
+    return semantic.facts_by_dimension(_by_file_name(spark, path))
+
+
+def semantic_questions(spark: SparkSession, path: str) -> DataFrame:
+    """Five business questions that combine facts with categories, months and filters."""
+    return questions.answer_all(_by_file_name(spark, path), questions.BUSINESS_QUESTIONS)

@@ -9,9 +9,10 @@ the other lines become typed transaction rows, each distinct line once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions.sequence import materialise
 from fraudlens.sources.tables import TRANSACTIONS, TXN_LANDING
 
 NULL_TOKENS = ["", "NULL", "null"]
@@ -36,13 +37,16 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
            .option("multiLine", False).schema(", ".join(f"{c} STRING" for c in FIELDS))
            .csv(path))
+    # A big file is read in parts by many tasks. Its rows are stored with their part and order, as
+    # another read could cut the file elsewhere; then each part is moved past those before it.
+    rows = materialise(raw.select(F.input_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+                      F.monotonically_increasing_id().alias("_order"), *FIELDS))
+    parts = rows.groupBy("file_name", "_part").agg(F.min("_order").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("file_name", "_part", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
     # Line 1 is the header, so data lines start at 2 within each file.
-    from pyspark.sql import Window
-    numbered = raw.withColumn("file_name", F.input_file_name()).withColumn(
-        "_mono", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_mono")
-    return numbered.select("file_name", (F.row_number().over(w) + 1).cast("long")
-                           .alias("line_number"), *FIELDS)
+    return (rows.join(starts, ["file_name", "_part"])
+            .select("file_name", (F.col("_order") - F.col("_first") + F.col("_before") + 2).alias("line_number"), *FIELDS))
 
 
 def _clean(c: str) -> Column:

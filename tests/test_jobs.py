@@ -175,3 +175,16 @@ def test_lines_of_a_known_transaction_repeat_or_conflict(spark):
         ("f1", 2): "repeated", ("f1", 3): "conflicting", ("f1", 4): "bad", ("f1", 9): "loaded",
         ("f1", 10): "conflicting", ("f2", 2): "repeated", ("f2", 3): "loaded"}
     assert {r.transaction_timestamp for r in found} == {dt.datetime(2024, 3, 10, 2, 30)}
+
+
+def test_lines_of_a_file_read_in_parts_keep_their_numbers(spark, tmp_path):
+    for name, lines in [("big", 3000), ("small", 3)]:
+        (tmp_path / f"{name}.csv").write_text(",".join(landing.FIELDS) + "\n" + "".join(
+            f"t{k},a" + "," * (len(landing.FIELDS) - 2) + "\n" for k in range(2, lines + 2)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = landing.read_landing_csv(spark, str(tmp_path))
+        assert rows.selectExpr("count(*)", "count_if('t' || line_number = transaction_id)").first() == (3003, 3003)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
