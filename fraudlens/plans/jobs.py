@@ -9,6 +9,8 @@ to the inputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,7 +194,7 @@ def merge_late_labels(spark: SparkSession, path: str, out: str | None = None) ->
 __all__ = ["deploy_dataset", "publish_masked_dataset", "dedupe_transactions", "load_landing_transactions", "load_daily_batch", "label_transactions",
            "build_alerts", "generate_alerts_incremental", "run_incremental_alerts",
            "stream_rule_alerts", "stream_velocity", "stream_geo", "stream_metrics",
-           "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "refresh_dashboard"]
+           "stream_missed_fraud", "merge_late_labels", "generate_sample_dataset", "generate_lookalike_data", "refresh_dashboard"]
 
 
 def generate_sample_dataset(spark: SparkSession, path: str, copies: int = 1) -> DataFrame:
@@ -209,6 +211,21 @@ def generate_sample_dataset(spark: SparkSession, path: str, copies: int = 1) ->
     return generate.load_checks(written)
 
 
+def generate_lookalike_data(spark: SparkSession, path: str, factor: float = 2.5, seed: str | None = None) -> DataFrame:
+    """Profile a dataset, make new tables ``factor`` times its size from the saved profile alone,
+    and report how common each value is in both. A new ``seed`` is drawn unless one is given."""
+    from fraudlens.operators import lookalike
+    t, base = load(spark, path), run_dir(spark, "generate_lookalike_data")
+
+    def saved(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+        return {name: spark.read.schema(df.schema).parquet(write_parquet(df, f"{base}/{folder}/{name}"))
+                for name, df in tables.items()}
+
+    given = saved(lookalike.profile({name: t.table(name) for name in lookalike.CATEGORIES}), "profile")
+    new = saved(lookalike.generate(given, factor, seed or uuid.uuid4().hex), "tables")
+    return lookalike.resemblance(given, saved(lookalike.profile(new), "new_profile"))
+
+
 def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """Recompute the five dashboard panels and write them as one panel table."""
     from fraudlens.operators import dashboard
