@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,9 +20,13 @@ from fraudlens.llm.common import corpus_table, pieces
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_WORDS = 64
+#: Characters of which ``\s`` above stands for any; those beyond ASCII in the second part.
+BLANKS = "\t\n\v\f\r " + "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANK = re.compile(f"[{BLANKS}]{{1000,}}")
+CHUNK_CHARS = 400
 WINDOW = 8
 CACHE_BYTES = 32 << 20
+OTHER, BLANK, LETTER, MARK = range(4)
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
@@ -36,6 +42,21 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(rest)}
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """Of every code point: blank, letter, punctuation beyond ASCII, or other. Letters and marks are
+    those on which old and new versions of Unicode agree, as libraries follow different ones."""
+    table = np.zeros(0x110000, np.uint8)
+    for code in range(0x30000):
+        now, old = unicodedata.category(chr(code))[0], unicodedata.ucd_3_2_0.category(chr(code))[0]
+        if now == old == "L":
+            table[code] = LETTER
+        elif now == old == "P" and code > 0x7F:
+            table[code] = MARK
+    table[[ord(c) for c in BLANKS]] = BLANK
+    return table
+
+
 class ChunkCoder:
     """Encodes whole texts chunk by chunk; each distinct chunk is encoded once while remembered."""
 
@@ -48,40 +69,63 @@ class ChunkCoder:
                  for token, rank in data["model"]["vocab"].items() if token not in special}
         self.coder = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks,
                                        special_tokens=special)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
         self.bytes = {rank: token for token, rank in ranks.items()} | {
             rank: token.encode() for token, rank in special.items()}
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[str, np.ndarray] = {}
         self.held = 0
 
     @staticmethod
-    def chunks(data: bytes) -> list[bytes]:
-        """Cut a text where a hash rolling over the last bytes before a word says so, about every
-        ``CHUNK_WORDS`` words. Shared passages give shared chunks wherever they stand.
-
-        A join is exact when a single space follows and precedes visible ASCII characters, as
-        splitting before merging never crosses it. At any other join the two sides are encoded
-        again as one chunk, until the joins at both its ends are exact.
+    def chunks(text: str) -> list[str]:
+        """Cut a text wherever a hash rolling over its last characters says so, and mend the joins.
+
+        Shared passages are cut alike wherever they stand. A cut may fall inside a token, so what
+        lies around it is taken out of both chunks, from the last fixed border before it to the
+        first one after, and encoded as a piece of its own. Fixed borders are those where splitting
+        before merging always ends a part, whatever surrounds them: both sides agree there. They
+        lie between a character that is not blank and an ASCII blank, and between a letter and a
+        mark beyond ASCII, as in texts without spaces. Without a border the piece goes on.
         """
-        x = np.frombuffer(data, np.uint8)
-        at = np.flatnonzero(x == 32)
-        at = at[(at >= WINDOW) & (at < len(x) - 1)]
-        rolled = np.zeros(len(at), np.uint32)
-        for back in range(1, WINDOW + 1):
-            rolled = rolled * np.uint32(0x01000193) + x[at - back]
-        at = at[(rolled * np.uint32(0x9E3779B1)) >> np.uint32(8) < (1 << 24) // CHUNK_WORDS]
-        visible = lambda b: (b > 32) & (b < 127)
-        at = at[visible(x[at - 1]) & visible(x[at + 1])]
-        edges = [0, *at.tolist(), len(data)]
-        return [data[a:b] for a, b in zip(edges, edges[1:])]
+        x = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        if len(x) <= WINDOW:
+            return [text]
+        rolled = np.zeros(len(x) - WINDOW, np.uint32)
+        for k in range(WINDOW):
+            rolled *= np.uint32(0x01000193)
+            rolled += x[k:k + len(rolled)]
+        rolled *= np.uint32(0x9E3779B1)
+        cuts = np.flatnonzero(rolled < (1 << 32) // CHUNK_CHARS) + WINDOW
+        kinds = character_kinds()[x]
+        left, right = kinds[:-1], kinds[1:]
+        fixed = np.flatnonzero((left != BLANK) & (right == BLANK) & (x[1:] < 128) | (left == LETTER) & (right == MARK)) + 1
+        fixed = np.concatenate(([0], fixed, [len(x)]))
+        after = np.searchsorted(fixed, cuts)
+        edges = np.unique(np.concatenate((fixed[[0, -1]], fixed[after - 1], fixed[after]))).tolist()
+        return [text[a:b] for a, b in zip(edges, edges[1:])]
+
+    def encode_piece(self, text: str) -> np.ndarray:
+        """Token ids of a text between fixed borders. Very long blanks, on which the splitting pattern
+        runs out of stack, are merged apart: all of one, but for its last character if text follows."""
+        parts, start = [], 0
+        for found in LONG_BLANK.finditer(text):
+            end = found.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            parts += [self.coder.encode_to_numpy(text[start:found.start()], allowed_special="all"),
+                      self.blanks.encode_to_numpy(text[found.start():end])]
+            start = end
+        parts.append(self.coder.encode_to_numpy(text[start:], allowed_special="all"))
+        return np.concatenate(parts).astype(np.int32)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; none for null."""
+        """Token ids of a whole text; none for null. Very long texts are encoded like others."""
         ids = []
-        for chunk in self.chunks((text or "").encode()):
+        for chunk in self.chunks(text or ""):
             found = self.known.get(chunk)
             if found is None:
-                found = self.coder.encode_to_numpy(chunk.decode(), allowed_special="all").astype(np.int32)
-                self.held += len(chunk) + 4 * len(found) + 250
+                found = self.encode_piece(chunk)
+                self.held += 4 * len(chunk) + 4 * len(found) + 250
                 if self.held > CACHE_BYTES:
                     self.known, self.held = {}, 0
                 self.known[chunk] = found
