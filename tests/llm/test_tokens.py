@@ -37,9 +37,10 @@ def test_very_long_runs(coders, text):
     assert coder.encode(text).tolist() == library(text)
 
 
-@pytest.mark.parametrize("sentence", ["这是一个共享的段落，它在许多文件中重复出现。", "Это общий отрывок, он повторяется во многих текстах. "])
-def test_texts_in_any_script_share_chunks(sentence):
+@pytest.mark.parametrize("letters,mark", [("这是一个共享的段落它在许多文件中重复出现", "，"),
+                                          ("абвгдежзиклмнопрстуфхцчшщыэюя", " ")])
+def test_texts_in_any_script_share_chunks(letters, mark):
     draw = random.Random(5)
-    shared = "".join(draw.choice(sentence) + sentence for _ in range(200))
+    shared = mark.join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(3000))
     first, second = (set(tokens.ChunkCoder.chunks(start + shared)) for start in ("一。", "Another start, "))
     assert len(first & second) > 0.8 * len(first) > 8
