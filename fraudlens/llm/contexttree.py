@@ -23,7 +23,7 @@ END = b"\xff"
 #: Bytes of text whose grams are counted, and later looked up, together.
 BLOCK = 1 << 25
 #: Bytes of training text for each bucket of grams.
-BUCKET = 1 << 23
+BUCKET = 1 << 21
 SLICE = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,16 +162,26 @@ def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(at, n, len(keys)).astype(np.int64)
 
 
-def counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams of some texts, sorted, and their counts."""
-    found, held, size = [], [], 0
+def counted(texts: list[bytes], buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every bucket of some texts its distinct grams, sorted, and their counts.
+
+    Grams are counted in slices of the texts, and the slices are merged a bucket at a time, so that
+    no more than one bucket is in memory twice.
+    """
+    parts, held, size = [], [], 0
     for k, text in enumerate(texts):
         held.append(grams(text))
         size += len(held[-1])
-        if size >= 4 * SLICE or k == len(texts) - 1:
-            found.append(np.unique(np.concatenate(held), return_counts=True))
+        if size >= SLICE or k == len(texts) - 1:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            order, found, starts = by_bucket(keys, buckets)
+            ends = np.append(starts[1:], len(keys))
+            parts.append((keys[order], n[order].astype(np.int32), dict(zip(found.tolist(), zip(starts, ends)))))
             held, size = [], 0
-    return found[0] if len(found) == 1 else merged(*map(np.concatenate, zip(*found)))
+    for bucket in sorted(set().union(*(places for _, _, places in parts))):
+        here = [(keys[slice(*places[bucket])], n[slice(*places[bucket])])
+                for keys, n, places in parts if bucket in places]
+        yield bucket, *(merged(*map(np.concatenate, zip(*here))) if len(here) > 1 else here[0])
 
 
 @dataclass
@@ -228,10 +238,9 @@ def train_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in blocks(batches):
-            keys, n = counted(texts["body"])
-            order, found, starts = by_bucket(keys, buckets)
-            yield pd.DataFrame({"bucket": found, "grams": packed(keys[order], starts),
-                                "n": packed(n[order].astype(np.int64), starts)})
+            yield pd.DataFrame([(bucket, *packed(keys, [0]), *packed(n.astype(np.int64), [0]))
+                                for bucket, keys, n in counted(texts["body"], buckets)],
+                               columns=["bucket", "grams", "n"])
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         keys, n = merged(joined(parts["grams"], np.uint64), joined(parts["n"], np.int64))
@@ -300,11 +309,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, with one end (an empty word) for each text."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in pieces(batches):
             for text in batch["text"]:
                 seen.update(words(text))
                 seen[b""] += 1
-            if len(seen) > 400_000:
+            if len(seen) > 100_000:
                 yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                 seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
@@ -337,11 +346,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 32
         for block, texts in enumerate(blocks(batches), first):
-            yield texts.assign(block=block, bucket=None, grams=None)
-            keys, _ = counted(texts["body"])
-            order, found, starts = by_bucket(keys, buckets)
-            yield pd.DataFrame({"id": None, "body": None, "block": block, "bucket": found,
-                                "grams": packed(keys[order], starts)})
+            yield from pieces([texts.assign(block=block, bucket=None, grams=None)])
+            asked = [(bucket, *packed(keys, [0])) for bucket, keys, _ in counted(texts["body"], buckets)]
+            yield pd.DataFrame(asked, columns=["bucket", "grams"]).assign(id=None, body=None, block=block)
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         table, rows = known.value, []

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -235,6 +236,21 @@ def test_likelihood_of_words_and_bytes(spark, docs, texts):
         assert (10 ** tree.log10(keys)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_grams_are_counted_by_bucket_in_little_memory():
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(97, 123, 1 << 20, np.uint8).tobytes() for _ in range(8)]
+    tracemalloc.start()
+    seen = [(bucket, len(keys), int(n.sum())) for bucket, keys, n in contexttree.counted(texts, 64)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [bucket for bucket, _, _ in seen] == list(range(64))
+    assert sum(n for _, _, n in seen) == sum(len(t) + 1 for t in texts)
+    assert peak < 28 * sum(map(len, texts))
+    keys, n = np.unique(np.concatenate([contexttree.grams(t) for t in texts[:3]]), return_counts=True)
+    found = [dict(zip(k.tolist(), m.tolist())) for _, k, m in contexttree.counted(texts[:3], 64)]
+    assert {k: m for part in found for k, m in part.items()} == dict(zip(keys.tolist(), n.tolist()))
+
+
 def test_rare_contexts_are_learned_however_long_the_corpus(spark):
     draw = random.Random(11)
     rare = prose(draw, 40, "uvwxyz")
