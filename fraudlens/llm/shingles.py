@@ -164,6 +164,28 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold:
     return both.select("a", "b", "x", "y").mapInPandas(compare, pairs.select("a", "b").schema)
 
 
+def candidate_pairs(met: DataFrame, sets: DataFrame, threshold: float, places: int = 8) -> DataFrame:
+    """The pairs (a, b) of documents in different groups that share a signature and may be similar.
+
+    ``met`` holds (sign, id, label, low), ``low.label`` being the smallest label of the signature.
+    Near copies share most of their signatures. To meet in one of them only, every document picks
+    its first signature in each of ``places`` random orders; where two documents pick the same one,
+    that is where they are compared. Two that never do are compared wherever they meet, so such a
+    pair may repeat.
+    """
+    picks = [f"pick{k}" for k in range(places)]
+    picked = met.groupBy("id").agg(*(F.min_by("sign", F.xxhash64("sign", F.lit(k))).alias(name)
+                                     for k, name in enumerate(picks)))
+    met = met.join(picked.join(sets.select("id", "n_shingles", "wide"), "id"), "id")
+    x, y = met.filter("label <> low.label").alias("x"), met.alias("y")
+    here = F.coalesce(*(F.when(F.col(f"x.{p}") == F.col(f"y.{p}"), F.col(f"x.{p}")) for p in picks),
+                      F.col("x.sign")) == F.col("x.sign")
+    once = (F.col("y.label") == F.col("y.low.label")) | (F.col("x.id") < F.col("y.id"))
+    apart = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.label") != F.col("y.label"))
+    return (x.join(y, apart & once & here & may_be_similar("x", "y", threshold))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     threshold: float = 0.8, sample: int = 10_000, least: int = 3) -> DataFrame:
     """Groups of documents connected by shingle sets with a Jaccard similarity of ``threshold``.
@@ -239,11 +261,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         groups = components(links, "a", "b")
         shared = open_  # groups only grow, so no other signature can join two of them
 
-    open_ = open_.join(sets.select("id", "n_shingles", "wide"), "id")
-    x, y = open_.filter("label <> low.label").alias("x"), open_.alias("y")
-    apart = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.label") != F.col("y.label"))
-    rest = (x.join(y, apart & may_be_similar("x", "y", threshold))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    rest = candidate_pairs(open_, sets, threshold).distinct()
     more = stored(similar_pairs(rest, docs, sets, threshold), "links")
     groups = components(links.union(more), "a", "b")
     return (sets.join(groups, "id", "left")

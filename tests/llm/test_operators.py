@@ -189,6 +189,15 @@ def test_runs_of_few_words_in_any_order_are_told_apart():
         assert len(shingles.shingle_set(" ".join(found), ids)) == len(set(zip(*(found[k:] for k in range(5)))))
 
 
+def test_copies_that_share_many_signatures_meet_once(spark):
+    ids, signs = range(12), range(40)
+    met = spark.createDataFrame([(s, k, k, (0, 0)) for s in signs for k in ids],
+                                "sign long, id long, label long, low struct<label:long,id:long>")
+    sets = spark.createDataFrame([(k, 100, [0] * 8) for k in ids], "id long, n_shingles long, wide array<long>")
+    found = [tuple(r) for r in shingles.candidate_pairs(met, sets, 0.8).collect()]
+    assert sorted(found) == [(a, b) for a in ids for b in ids if a < b]
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, texts):
     draw = random.Random(5)
     base = prose(draw, 60).split()
