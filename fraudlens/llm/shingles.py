@@ -21,7 +21,7 @@ class WordIds(dict):
     """64-bit hash of each word, remembered; forgets all when it holds too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 400_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return value

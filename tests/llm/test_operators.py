@@ -189,6 +189,13 @@ def test_runs_of_few_words_in_any_order_are_told_apart():
         assert len(shingles.shingle_set(" ".join(found), ids)) == len(set(zip(*(found[k:] for k in range(5)))))
 
 
+def test_remembered_word_hashes_stay_few():
+    ids = shingles.WordIds()
+    for k in range(250_000):
+        ids[b"%d" % k]
+        assert len(ids) <= 100_000
+
+
 def test_copies_that_share_many_signatures_meet_once(spark):
     ids, signs = range(12), range(40)
     met = spark.createDataFrame([(s, k, k, (0, 0)) for s in signs for k in ids],
