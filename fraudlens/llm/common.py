@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.sources.storage import run_dir, write_parquet
+from fraudlens.sources.storage import stored
 from fraudlens.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,13 +38,6 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
                       F.lit(False))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that a lost executor costs no
-    recomputation and several readers share one pass."""
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(write_parquet(df, run_dir(spark, job)))
-
-
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Groups of ids that links connect, as (id, component_id), the smallest id of each group.
 

@@ -12,14 +12,17 @@ from fraudlens.functions.sqltext import distinct_txns_cte
 
 
 def amount_anomalies(txns: DataFrame, accounts: DataFrame, z: float = 3.0, min_history: int = 5,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     customer_rows: DataFrame | None = None) -> DataFrame:
     """Transactions above the customer's prior mean plus ``z`` prior sample deviations.
 
     Count, sum and sum of squares of earlier amounts are exact decimals carried
     across time buckets; mean and deviation are rounded half-up to 6 places
-    before the comparison.
+    before the comparison. ``customer_rows`` may supply the distinct transactions
+    that have a customer, with it attached.
     """
-    rows = (customer_transactions(txns, accounts)
+    source = customer_rows if customer_rows is not None else customer_transactions(txns, accounts)
+    rows = (source
             .select("transaction_id", "customer_id", "amount",
                     ts_micros("transaction_timestamp").alias("_m")))
     a = F.col("amount")

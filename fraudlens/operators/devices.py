@@ -24,8 +24,10 @@ def fingerprint() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in FINGERPRINT]))
 
 
-def _ip_rows(txns: DataFrame) -> DataFrame:
-    return (distinct_transactions(txns).where(F.col("ip_address").isNotNull())
+def _ip_rows(txns: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Transactions with an IP address; ``rows`` may supply the distinct ones."""
+    rows = distinct_transactions(txns) if rows is None else rows
+    return (rows.where(F.col("ip_address").isNotNull())
             .select("transaction_id", "account_id", "transaction_timestamp", "device_type",
                     "ip_address", "location_country")
             .withColumn("_m", ts_micros("transaction_timestamp")))
@@ -76,13 +78,14 @@ def _first_ids(rows: DataFrame, keys: list) -> DataFrame:
 
 
 # -------- new_device_flags
-def new_device_flags(txns: DataFrame) -> DataFrame:
+def new_device_flags(txns: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Whether each transaction's fingerprint is new to its account (never the first one).
 
     First uses are found by aggregates over (account, fingerprint) and joined
-    back on transaction_id, so no task scans a whole busy account.
+    back on transaction_id, so no task scans a whole busy account. ``rows`` may
+    supply the distinct transactions.
     """
-    rows = _ip_rows(txns)
+    rows = _ip_rows(txns, rows)
     first_fp = _first_ids(rows, ["account_id", *FINGERPRINT])
     first_acct = _first_ids(rows, ["account_id"])
     new = (first_fp.join(first_acct, "transaction_id", "left_anti")
@@ -107,9 +110,10 @@ FROM r x
 
 
 # -------- shared_devices
-def shared_devices(txns: DataFrame, min_accounts: int = 2) -> DataFrame:
-    """Fingerprints used by at least ``min_accounts`` accounts."""
-    rows = _ip_rows(txns)
+def shared_devices(txns: DataFrame, min_accounts: int = 2, rows: DataFrame | None = None) -> DataFrame:
+    """Fingerprints used by at least ``min_accounts`` accounts; ``rows`` may supply the distinct
+    transactions."""
+    rows = _ip_rows(txns, rows)
     return (rows.groupBy(*FINGERPRINT)
             .agg(F.count_distinct("account_id").alias("account_count"),
                  F.count(F.lit(1)).alias("transaction_count"),
@@ -128,9 +132,11 @@ GROUP BY device_type, ip_address HAVING COUNT(DISTINCT account_id) >= 2
 
 
 # -------- ip_changes
-def ip_changes(txns: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Transactions whose IP differs from the account's last known (non-NULL) IP."""
-    rows = _ip_rows(txns).select("transaction_id", "account_id", "transaction_timestamp",
+def ip_changes(txns: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               rows: DataFrame | None = None) -> DataFrame:
+    """Transactions whose IP differs from the account's last known (non-NULL) IP; ``rows`` may
+    supply the distinct transactions."""
+    rows = _ip_rows(txns, rows).select("transaction_id", "account_id", "transaction_timestamp",
                                  "ip_address", "_m")
     prev = previous_row(rows, "account_id", "_m", "transaction_id", ["ip_address"], bucket_seconds)
     return (prev.where(F.col("prev").isNotNull()

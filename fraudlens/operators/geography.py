@@ -170,11 +170,15 @@ def hop_flags(rows: DataFrame, seconds: int = 3600,
 
 
 def geo_risk_score(txns: DataFrame, accounts: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Geographic score per transaction: 50 impossible travel, 30 country hop, 20 new country."""
-    rows = _customer_rows(txns, accounts)
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   customer_rows: DataFrame | None = None) -> DataFrame:
+    """Geographic score per transaction: 50 impossible travel, 30 country hop, 20 new country.
+
+    ``customer_rows`` may supply the transactions as ``_customer_rows`` builds them.
+    """
+    rows = customer_rows if customer_rows is not None else _customer_rows(txns, accounts)
     base = rows.select("transaction_id", "customer_id", "location_country", "_m")
-    travel = (impossible_travel(txns, accounts, bucket_seconds=bucket_seconds)
+    travel = (impossible_travel(txns, accounts, bucket_seconds=bucket_seconds, customer_rows=rows)
               .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
     hops = hop_flags(base, 3600, bucket_seconds)
     new = first_seen_country_ids(base).select("transaction_id", F.lit(True).alias("_nc"))

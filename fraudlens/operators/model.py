@@ -16,15 +16,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.expressions import is_night
+from fraudlens.functions.expressions import is_night, ts_micros
 from fraudlens.functions.model import current_labels
 from fraudlens.functions.scoring import geo_points, likelihood_points
 from fraudlens.operators.amounts import amount_anomalies
-from fraudlens.operators.devices import fingerprint, ip_changes, new_device_flags, shared_devices
+from fraudlens.operators.devices import ip_changes, new_device_flags, shared_devices
 from fraudlens.operators.geography import geo_risk_score
 from fraudlens.operators.kpis import ntz
 from fraudlens.operators.rules import rule_flags
-from fraudlens.sources.storage import shared_dir
+from fraudlens.sources.storage import stored
 
 SPLIT_TS = "2024-03-10 00:00:00"
 CATEGORICAL = ["channel", "transaction_type", "device_type", "account_type", "customer_segment",
@@ -38,52 +38,70 @@ MODEL_INPUTS = ["log_amount", "likelihood", "abroad", "velocity", "geo_score", "
                 "ip_change", "night", "high_value"]
 
 
-def _flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select("transaction_id").distinct().withColumn(name, F.lit(1.0))
+def _short_ids(txns: DataFrame, accounts: DataFrame, customers: DataFrame,
+               merchants: DataFrame) -> DataFrame:
+    """Distinct transactions with what accounts, customers and merchants say about them, stored.
 
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the plan here with a reliable checkpoint in the shared checkpoint folder.
-
-    The feature table joins about ten detector outputs; computing each once and
-    cutting its lineage keeps every stage (and its sort and hash memory) small.
+    Detectors shuffle the ids many times, so transaction_id, account_id and customer_id are short
+    here. Transactions are numbered in the order of their ids, which breaks ties between equal
+    times; ``_id`` keeps the id itself.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    known = stored(accounts.where(F.col("account_id").isNotNull())
+                   .select("account_id", "customer_id", "account_type",
+                           F.monotonically_increasing_id().alias("_account")), "numbered-accounts")
+    owners = known.groupBy("customer_id").agg(F.min("_account").alias("_customer"))
+    known = (known.join(owners, "customer_id", "left")
+             .join(customers.select("customer_id", F.col("risk_score").alias("_crisk"),
+                                    "customer_segment"), "customer_id", "left").drop("customer_id"))
+    shops = merchants.select("merchant_id", "category", F.col("risk_rating").alias("_mrisk"), "is_verified")
+    rows = (txns.where(F.col("transaction_id").isNotNull())
+            .select("transaction_id", "account_id", "merchant_id", "transaction_timestamp", "amount",
+                    "channel", "transaction_type", "device_type", "ip_address", "location_country",
+                    "latitude", "longitude")
+            .repartitionByRange("transaction_id").dropDuplicates(["transaction_id"])
+            .sortWithinPartitions("transaction_id").withColumn("_n", F.monotonically_increasing_id()))
+    # An account that is not in the table keeps its id, marked so that it equals no number.
+    account = F.coalesce(F.col("_account").cast("string"), F.concat(F.lit("id "), "account_id"))
+    return stored(rows.join(shops, "merchant_id", "left").drop("merchant_id")
+                  .join(known, "account_id", "left")
+                  .withColumn("account_id", account).drop("_account")
+                  .withColumnsRenamed({"transaction_id": "_id", "_n": "transaction_id",
+                                       "_customer": "customer_id"})
+                  .withColumn("_m", ts_micros("transaction_timestamp")), "model-transactions")
 
 
 def fraud_features(txns: DataFrame, accounts: DataFrame, customers: DataFrame,
                    merchants: DataFrame) -> DataFrame:
-    """One feature row per distinct transaction (no label- or alert-derived input)."""
-    flags = _materialise(rule_flags(txns, accounts))
-    shared = _materialise(shared_devices(txns).select(
-        F.to_json(F.struct("device_type", "ip_address")).alias("_fp"), F.lit(1.0).alias("shared_device")))
-    base = (flags.join(txns.dropDuplicates(["transaction_id"]).select(
-        "transaction_id", "channel", "transaction_type", "device_type", "ip_address",
-        "location_country", "merchant_id"), "transaction_id")
-        .withColumn("_fp", F.when(F.col("ip_address").isNotNull(), fingerprint())))
-    nd = _materialise(new_device_flags(txns).where(F.col("new_device")).select(
-        "transaction_id", F.lit(1.0).alias("new_device")))
-    ip = _materialise(_flag(ip_changes(txns), "ip_change"))
-    anomaly = _materialise(_flag(amount_anomalies(txns, accounts), "amount_anomaly"))
-    geo = _materialise(geo_risk_score(txns, accounts).select("transaction_id", "geo_risk_score"))
-    feats = (base
-             .join(shared, "_fp", "left")
-             .join(nd, "transaction_id", "left")
-             .join(ip, "transaction_id", "left")
-             .join(anomaly, "transaction_id", "left")
-             .join(geo, "transaction_id", "left")
-             .join(accounts.select("account_id", "account_type"), "account_id", "left")
-             .join(customers.select("customer_id", F.col("risk_score").alias("_crisk"),
-                                    "customer_segment"), "customer_id", "left")
-             .join(merchants.select("merchant_id", "category", F.col("risk_rating").alias("_mrisk"),
-                                    "is_verified"), "merchant_id", "left"))
+    """One feature row per distinct transaction (no label- or alert-derived input).
+
+    The detectors read the same stored rows, and each leaves little more than a number per
+    transaction it flags.
+    """
+    rows = _short_ids(txns, accounts, customers, merchants)
+    owned = rows.where(F.col("customer_id").isNotNull())
+
+    def flagged(found: DataFrame, name: str) -> DataFrame:
+        return stored(found.select("transaction_id", F.lit(1.0).alias(name)), "model-flags")
+
+    geo = stored(geo_risk_score(txns, accounts, customer_rows=owned).where("geo_risk_score > 0")
+                 .drop("customer_id"), "model-flags")
+    flags = stored(rule_flags(txns, accounts, rows=rows, moves=geo)
+                   .select("transaction_id", "high_value", "velocity", "geographic", "after_hours"), "model-flags")
+    device = shared_devices(txns, rows=rows).select(F.col("device_type").alias("_d"), F.col("ip_address").alias("_i"))
+    shared = flagged(rows.join(device, F.col("device_type").eqNullSafe(F.col("_d"))
+                               & (F.col("ip_address") == F.col("_i")), "left_semi"), "shared_device")
+    nd = flagged(new_device_flags(txns, rows=rows).where(F.col("new_device")), "new_device")
+    ip = flagged(ip_changes(txns, rows=rows), "ip_change")
+    anomaly = flagged(amount_anomalies(txns, accounts, customer_rows=owned), "amount_anomaly")
+    feats = rows.join(flags, "transaction_id")
+    for found in (shared, nd, ip, anomaly, geo.select("transaction_id", "geo_risk_score")):
+        feats = feats.join(found, "transaction_id", "left")
 
     def b(c):
         return F.col(c).cast("double")
 
     return feats.select(
-        "transaction_id", "transaction_timestamp",
+        F.col("_id").alias("transaction_id"), "transaction_timestamp",
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL],
         F.log1p(F.col("amount").cast("double")).alias("log_amount"),
         F.hour("transaction_timestamp").cast("double").alias("hour"),

@@ -45,26 +45,37 @@ class RuleSettings:
 
 
 def rule_flags(txns: DataFrame, accounts: DataFrame,
-               settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """One row per distinct transaction with a boolean column per rule."""
-    # Every rule reads these rows; compute them once.
-    rows = materialise(with_customer(distinct_transactions(txns), accounts, "left").select(
-        "transaction_id", "account_id", "customer_id", "transaction_timestamp", "amount",
-        "channel", "location_country", "latitude", "longitude",
-        ts_micros("transaction_timestamp").alias("_m")))
+               settings: RuleSettings = RuleSettings(), rows: DataFrame | None = None,
+               moves: DataFrame | None = None) -> DataFrame:
+    """One row per distinct transaction with a boolean column per rule.
+
+    ``rows`` may supply the stored distinct transactions with their customer and time (``_m``)
+    already attached. ``moves`` may supply country_hop and impossible_travel of the transactions
+    that have either, as ``geo_risk_score`` finds them.
+    """
+    if rows is None:
+        # Every rule reads these rows; compute them once.
+        rows = materialise(with_customer(distinct_transactions(txns), accounts, "left").select(
+            "transaction_id", "account_id", "customer_id", "transaction_timestamp", "amount",
+            "channel", "location_country", "latitude", "longitude",
+            ts_micros("transaction_timestamp").alias("_m")))
     known = (rows.where(F.col("customer_id").isNotNull())
              .select("transaction_id", "customer_id", "location_country", "_m"))
     velocity = window_totals(known.select("transaction_id", "customer_id", "_m"), ["customer_id"],
                              "_m", "transaction_id", settings.velocity_seconds,
                              bucket_seconds=settings.bucket_seconds)
-    hops = hop_flags(known, settings.geo_seconds, settings.bucket_seconds)
-    windowed = (velocity.select("transaction_id", (F.col("window_count") >= settings.velocity_count)
-                                .alias("_vel"))
-                .join(hops.select("transaction_id", F.col("country_hop").alias("_hop")),
-                      "transaction_id"))
-    travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds,
-                                customer_rows=rows.where(F.col("customer_id").isNotNull()))
-              .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
+    windowed = velocity.select("transaction_id", (F.col("window_count") >= settings.velocity_count)
+                               .alias("_vel"))
+    if moves is None:
+        hops = hop_flags(known, settings.geo_seconds, settings.bucket_seconds)
+        windowed = windowed.join(hops.select("transaction_id", F.col("country_hop").alias("_hop")),
+                                 "transaction_id")
+        travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds,
+                                    customer_rows=rows.where(F.col("customer_id").isNotNull()))
+                  .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))
+    else:
+        travel = moves.select("transaction_id", F.col("country_hop").alias("_hop"),
+                              F.col("impossible_travel").alias("_it"))
     out = rows.join(windowed, "transaction_id", "left").join(travel, "transaction_id", "left")
     points = likelihood_points() + geo_points()
     return out.select(
