@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import model as M
-from fraudlens.sources.storage import shared_dir
+from fraudlens.sources.storage import shared_dir, stored
 from fraudlens.sources.tables import load
 
 
@@ -23,25 +23,31 @@ def _features(spark: SparkSession, path: str) -> DataFrame:
     return M.fraud_features(t.txns, t.accounts, t.customers, t.merchants)
 
 
-def train_fraud_model(spark: SparkSession, path: str, split_ts=M.SPLIT_TS) -> DataFrame:
-    """Fit on transactions before ``split_ts``, save the model, report AUC on both splits."""
-    t = load(spark, path)
-    examples = M.training_examples(_features(spark, path), t.fraud_labels).checkpoint(eager=True)
+def _train(spark: SparkSession, path: str, features: DataFrame, split_ts=M.SPLIT_TS) -> DataFrame:
+    examples = stored(M.training_examples(features, load(spark, path).fraud_labels), "model-examples")
     train, test = M.split_frames(examples, split_ts)
     model = M.fraud_pipeline().fit(train)
     model.write().overwrite().save(model_path(spark, path))
     return M.evaluate(model, {"train": train, "test": test})
 
 
+def train_fraud_model(spark: SparkSession, path: str, split_ts=M.SPLIT_TS) -> DataFrame:
+    """Fit on transactions before ``split_ts``, save the model, report AUC on both splits."""
+    return _train(spark, path, _features(spark, path), split_ts)
+
+
 def score_fraud_model(spark: SparkSession, path: str) -> DataFrame:
-    """Score every distinct transaction with the saved model (trained first if missing)."""
+    """Score every distinct transaction with the saved model (trained first if missing, on the
+    same features)."""
     location = model_path(spark, path)
+    features = _features(spark, path)
     try:
         model = PipelineModel.load(location)
     except Exception as err:
         if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) \
                 and "Input path" not in str(err):
             raise
-        train_fraud_model(spark, path)
+        features = stored(features, "model-features")
+        _train(spark, path, features)
         model = PipelineModel.load(location)
-    return M.score(model, _features(spark, path))
+    return M.score(model, features)

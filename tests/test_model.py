@@ -32,6 +32,14 @@ def test_features_use_no_labels(spark, sf001):
     assert not {"is_fraud", "fraud_type", "alert_id", "label"} & set(feats.columns)
 
 
+def test_scoring_without_a_model_computes_features_once(spark, sf0001, tmp_path, monkeypatch):
+    (tmp_path / "tables").symlink_to(sf0001)
+    calls, features = [], M.fraud_features
+    monkeypatch.setattr(M, "fraud_features", lambda *tables: calls.append(1) or features(*tables))
+    assert P.score_fraud_model(spark, str(tmp_path / "tables")).count() > 0
+    assert len(calls) == 1
+
+
 def test_detectors_share_one_reading_of_the_transactions(spark, sf0001):
     from fraudlens.sources.tables import load
     t = load(spark, sf0001)
