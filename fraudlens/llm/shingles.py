@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import components, corpus_table, pieces, stored, words
+from fraudlens.llm.common import components, corpus_table, pieces, stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 1 << 26
@@ -32,6 +32,30 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def word_hashes(text: str | None, ids: WordIds, longest: int = 64) -> np.ndarray:
+    """64-bit hash of each word of a text, the same as ``words`` finds. All words are hashed
+    together, eight bytes at a time; those of more than ``longest`` bytes one by one."""
+    raw = (text or "").encode().lower() + bytes(8)
+    chars = np.frombuffer(raw, np.uint8)[:-8]
+    edge = np.ones(len(chars) + 2, bool)
+    edge[1:-1] = (chars == 32) | ((chars >= 9) & (chars <= 13))
+    edges = np.flatnonzero(edge[1:] != edge[:-1])
+    start, size = edges[::2], edges[1::2] - edges[::2]
+    eight = np.ndarray(len(chars) + 1, "<u8", raw, strides=(1,))  # the eight bytes from each place on
+    found = scramble(size.astype(np.uint64))
+    left = np.flatnonzero(size <= longest)
+    for done in range(0, longest, 8):
+        left = left[size[left] > done]
+        if not len(left):
+            break
+        unused = np.maximum(8 - (size[left] - done), 0).astype(np.uint64) * np.uint64(8)
+        part = eight[start[left] + done] << unused
+        found[left] = scramble(scramble(found[left] ^ part))
+    for at in np.flatnonzero(size > longest):
+        found[at] = ids[raw[start[at]:start[at] + size[at]]]
+    return found
+
+
 @cache
 def place_weights(width: int) -> np.ndarray:
     """An odd 64-bit factor for each place of a run. They are unrelated, so that runs of the same
@@ -42,13 +66,13 @@ def place_weights(width: int) -> np.ndarray:
 def shingle_set(text: str | None, ids: WordIds, width: int = 5) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct runs of ``width`` words. A shorter text is one
     run; null and texts without a word have none."""
-    found = words(text)
-    w = np.fromiter(map(ids.__getitem__, found), np.uint64, len(found))
+    w = word_hashes(text, ids)
     runs = max(len(w) - width + 1, min(len(w), 1))
     total = np.full(runs, min(len(w), width), np.uint64)
     for k in range(min(len(w), width)):
         total += w[k:k + runs] * place_weights(width)[k]
-    return np.unique(scramble(total))
+    total = np.sort(scramble(total))
+    return total[np.concatenate((total[:1] == total[:1], total[1:] != total[:-1]))]
 
 
 def sketch(items: np.ndarray, bits: int) -> bytes:
@@ -78,11 +102,13 @@ def signatures(items: np.ndarray, threshold: float, common: np.ndarray) -> np.nd
     usual = np.ones(size, bool)
     if len(common):
         usual = common[np.minimum(np.searchsorted(common, items), len(common) - 1)] != items
-    band, found = (size - 1).bit_length(), []
+    band, found, mixed = (size - 1).bit_length(), [], scramble(items)
     for band in range(band, (largest - 1).bit_length() + 1):
-        part = scramble(items) % np.uint64(max(16, (1 << band) // 3))
-        order = np.argsort(part, kind="stable")
-        first = np.flatnonzero(np.diff(part[order], prepend=np.uint64(1 << 63)))
+        parts = max(16, (1 << band) // 3)
+        part = (mixed % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.uint64)
+        order = np.argsort(part, kind="stable")  # much faster for 16-bit numbers
+        filled = part[order]
+        first = np.flatnonzero(np.concatenate(([True], filled[1:] != filled[:-1])))
         content = np.add.reduceat(scramble(items[order] + np.uint64(band)), first)
         rare = np.logical_or.reduceat(usual[order], first)
         found.append(content[np.lexsort((content, ~rare))[:apart + 1]])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fraudlens.llm import contexttree, exact, language, mixing, sharding, shingles, tokens, toxicity, urls, vectors
-from fraudlens.llm.common import components
+from fraudlens.llm.common import components, words
 from tests.oracle import duckdb_rows
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, label int"
@@ -189,6 +189,21 @@ def test_runs_of_few_words_in_any_order_are_told_apart():
         assert len(shingles.shingle_set(" ".join(found), ids)) == len(set(zip(*(found[k:] for k in range(5)))))
 
 
+def test_words_are_hashed_together_and_told_apart():
+    ids, draw, known = shingles.WordIds(), random.Random(5), {}
+    texts = ["".join(draw.choices(" \t\nabZ\0\x1f\x85é漢", k=draw.randrange(200))) for _ in range(500)]  # made up
+    for text in [None, "", " ", "a" * 64, *texts]:
+        found = words(text)
+        hashes = shingles.word_hashes(text, ids)
+        assert len(found) == len(hashes)
+        assert all(known.setdefault(word, value) == value for word, value in zip(found, hashes.tolist()))
+    assert len(set(known.values())) == len(known) > 1000
+    shingles.shingle_set("only short words here", ids := shingles.WordIds())
+    assert not ids
+    shingles.shingle_set("a word of 65 bytes: " + "a" * 65, ids)
+    assert list(ids) == [b"a" * 65]
+
+
 def test_remembered_word_hashes_stay_few():
     ids = shingles.WordIds()
     for k in range(250_000):
