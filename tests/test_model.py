@@ -54,22 +54,25 @@ def test_detectors_share_one_reading_of_the_transactions(spark, sf0001):
     assert 0 < read.value <= 2 * t.txns.count()  # once to find the borders of id ranges, once to sort
 
 
-def test_features_equal_the_detectors(spark, odd_dir, sf0001):
+def test_features_equal_the_detectors(spark, sf0001):
     from fraudlens.operators import amounts, devices, geography, rules
     from fraudlens.sources.tables import load
-    for path in (odd_dir, sf0001):
-        t = load(spark, path)
-        got = M.fraud_features(t.txns, t.accounts, t.customers, t.merchants).cache()
-        ids = lambda df: sorted(r[0] for r in df.select("transaction_id").distinct().collect())
-        flags = rules.rule_flags(t.txns, t.accounts).cache()
-        for rule in rules.RULE_NAMES:
-            assert ids(got.where(F.col(rule) == 1)) == ids(flags.where(rule)), rule
-        assert ids(got.where("new_device = 1")) == ids(devices.new_device_flags(t.txns).where("new_device"))
-        assert ids(got.where("ip_change = 1")) == ids(devices.ip_changes(t.txns))
-        assert ids(got.where("amount_anomaly = 1")) == ids(amounts.amount_anomalies(t.txns, t.accounts))
-        shared = devices.shared_devices(t.txns)
-        assert ids(got.where("shared_device = 1")) == ids(t.txns.join(
-            shared, t.txns.device_type.eqNullSafe(shared.device_type) & (t.txns.ip_address == shared.ip_address)))
-        geo = geography.geo_risk_score(t.txns, t.accounts)
-        score = lambda df, c: sorted(map(tuple, df.where(F.col(c) > 0).select("transaction_id", F.col(c).cast("int")).collect()))
-        assert score(got, "geo_score") == score(geo, "geo_risk_score")
+    t = load(spark, sf0001)
+    # Made up for the test: many equal times, repeated rows and accounts that are not in the table.
+    txns = (t.txns.union(t.txns.limit(50))
+            .withColumn("transaction_timestamp", F.date_trunc("hour", "transaction_timestamp").cast("timestamp_ntz"))
+            .withColumn("account_id", F.when(F.crc32(F.col("account_id").cast("binary")) % 5 == 0,
+                                             F.concat(F.lit("gone "), "account_id")).otherwise(F.col("account_id"))))
+    got = M.fraud_features(txns, t.accounts, t.customers, t.merchants).cache()
+    ids = lambda df: sorted(r[0] for r in df.select("transaction_id").distinct().collect())
+    flags = rules.rule_flags(txns, t.accounts).cache()
+    for rule in rules.RULE_NAMES:
+        assert ids(got.where(F.col(rule) == 1)) == ids(flags.where(rule)), rule
+    assert ids(got.where("new_device = 1")) == ids(devices.new_device_flags(txns).where("new_device"))
+    assert ids(got.where("ip_change = 1")) == ids(devices.ip_changes(txns))
+    assert ids(got.where("amount_anomaly = 1")) == ids(amounts.amount_anomalies(txns, t.accounts))
+    shared = devices.shared_devices(txns)
+    assert ids(got.where("shared_device = 1")) == ids(txns.join(
+        shared, txns.device_type.eqNullSafe(shared.device_type) & (txns.ip_address == shared.ip_address)))
+    score = lambda df, c: sorted(map(tuple, df.where(F.col(c) > 0).select("transaction_id", F.col(c).cast("int")).collect()))
+    assert score(got, "geo_score") == score(geography.geo_risk_score(txns, t.accounts), "geo_risk_score")
