@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +23,23 @@ DEPTH = 6
 #: Contexts up to this many bytes are weighed on the driver: at most 65,536 of them.
 TOP = 2
 END = b"\xff"
-#: Bytes of text whose grams are counted, and later looked up, together.
-BLOCK = 1 << 25
-#: Bytes of training text for each bucket of grams.
+#: Bytes of text whose grams and words are counted, and later looked up, together.
+BLOCK = 1 << 24
+#: Bytes of training text for each bucket of grams and words.
 BUCKET = 1 << 21
 SLICE = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Mixes the last ``TOP + 1`` bytes of a context, and puts them back.
+SPREAD = 0x9E3779
+GATHER = pow(SPREAD, -1, 1 << 8 * (TOP + 1))
 
 
-def grams(text: bytes) -> np.ndarray:
-    """For every byte of a text and its end: the ``DEPTH`` bytes before it and itself, as a number."""
-    x = np.frombuffer(END * DEPTH + text + END, np.uint8).astype(np.uint64)
-    keys = np.zeros(len(x) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        keys = (keys << np.uint64(8)) | x[k:len(x) - DEPTH + k]
-    return keys
+def grams(*texts: bytes) -> np.ndarray:
+    """For every byte of some texts and their ends: the ``DEPTH`` bytes before it and itself, as a number."""
+    data = END * 7 + (END * DEPTH).join(texts) + END
+    keys = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64) & low(DEPTH + 1)
+    ends = np.cumsum([len(t) + DEPTH for t in texts[:-1]], dtype=np.int64) - DEPTH
+    return np.delete(keys, (ends[:, None] + np.arange(1, DEPTH)).ravel())
 
 
 def body(text: str | None) -> bytes:
@@ -42,6 +47,11 @@ def body(text: str | None) -> bytes:
     return b" ".join(words(text))
 
 
+def split(bodies: Iterable[bytes]) -> pa.Array:
+    """The words of each body; null if it has none."""
+    return pc.split_pattern(pa.array([b or None for b in bodies], pa.large_binary()), b" ")
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence of such counts."""
     def log_gamma(x):
@@ -131,13 +141,31 @@ def log10_by_bits(levels: list[tuple], keys: np.ndarray) -> np.ndarray:
     return total
 
 
-def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order of grams by bucket, the buckets in it and where each starts. Grams whose contexts
-    end in the same ``TOP + 1`` bytes share a bucket, and with them all longer contexts."""
-    bucket = (((keys >> np.uint64(8)) & low(TOP + 1)) * MIX >> np.uint64(32)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    found, starts = np.unique(bucket[order], return_index=True)
-    return order, found.astype(np.int64), starts
+def placed(keys: np.ndarray) -> np.ndarray:
+    """Grams as numbers that sort by bucket: first the last ``TOP + 1`` bytes of the context, mixed,
+    so that all longer contexts of these lie together, then the bytes before them and the last byte."""
+    near = keys >> np.uint64(8)
+    near &= low(TOP + 1)
+    near *= np.uint64(SPREAD)
+    near &= low(TOP + 1)
+    near <<= np.uint64(8 * (DEPTH - TOP))
+    near |= keys >> np.uint64(8 * (TOP + 2)) << np.uint64(8)
+    near |= keys & np.uint64(255)
+    return near
+
+
+def restored(places: np.ndarray) -> np.ndarray:
+    """The grams of such numbers."""
+    near = (places >> np.uint64(8 * (DEPTH - TOP))) * np.uint64(GATHER) & low(TOP + 1)
+    far = (places >> np.uint64(8)) & low(DEPTH - TOP - 1)
+    return far << np.uint64(8 * (TOP + 2)) | near << np.uint64(8) | places & np.uint64(255)
+
+
+def by_bucket(places: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of sorted numbers of ``placed``, and where each starts."""
+    bucket = (places >> np.uint64(8 * (DEPTH - TOP))) * np.uint64(buckets) >> np.uint64(8 * (TOP + 1))
+    starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+    return bucket[starts].astype(np.int64), starts
 
 
 def packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
@@ -157,94 +185,174 @@ def joined(column: pd.Series, kind: type) -> np.ndarray:
 
 
 def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams, sorted, with the sums of their counts."""
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, n, len(keys)).astype(np.int64)
+    """Distinct numbers, sorted, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[starts], np.add.reduceat(n[order], starts, dtype=np.int64) if len(keys) else n
+
+
+def slices(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``SLICE`` bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text) + 1
+        if size >= SLICE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def counted(texts: list[bytes], buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For every bucket of some texts its distinct grams, sorted, and their counts.
+    """For every bucket of some texts its distinct grams and their counts.
 
-    Grams are counted in slices of the texts, and the slices are merged a bucket at a time, so that
-    no more than one bucket is in memory twice.
+    Grams are counted in slices of the texts, and the slices are merged some buckets at a time, so
+    that only a small part of them is in memory twice.
     """
-    parts, held, size = [], [], 0
-    for k, text in enumerate(texts):
-        held.append(grams(text))
-        size += len(held[-1])
-        if size >= SLICE or k == len(texts) - 1:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            order, found, starts = by_bucket(keys, buckets)
-            ends = np.append(starts[1:], len(keys))
-            parts.append((keys[order], n[order].astype(np.int32), dict(zip(found.tolist(), zip(starts, ends)))))
-            held, size = [], 0
-    for bucket in sorted(set().union(*(places for _, _, places in parts))):
-        here = [(keys[slice(*places[bucket])], n[slice(*places[bucket])])
-                for keys, n, places in parts if bucket in places]
-        yield bucket, *(merged(*map(np.concatenate, zip(*here))) if len(here) > 1 else here[0])
+    parts = []
+    for held in slices(texts):
+        keys = placed(grams(*held))
+        keys.sort()
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        parts.append((keys[starts], np.diff(starts, append=len(keys)).astype(np.int32)))
+    # The first number of every 64th part of the buckets.
+    firsts = [-(-(k * buckets // 64 << 8 * (TOP + 1)) // buckets) << 8 * (DEPTH - TOP) for k in range(65)]
+    cuts = [np.searchsorted(keys, np.array(firsts, np.uint64)) for keys, _ in parts]
+    for k in range(64):
+        here = [(keys[at[k]:at[k + 1]], n[at[k]:at[k + 1]]) for (keys, n), at in zip(parts, cuts)]
+        if any(len(keys) for keys, _ in here):
+            keys, n = merged(*map(np.concatenate, zip(*here)))
+            found, starts = by_bucket(keys, buckets)
+            yield from zip(found.tolist(), np.split(restored(keys), starts[1:]), np.split(n, starts[1:]))
+
+
+def listed(found: Iterable[bytes]) -> bytes:
+    return zlib.compress(b" ".join(found), 1)
+
+
+def unlisted(part: bytes) -> list[bytes]:
+    return zlib.decompress(part).split()
+
+
+def word_counts(texts: Iterable[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of some texts and their counts, a slice of the texts at a time."""
+    parts = [split(held).flatten().value_counts() for held in slices(texts)]
+    found = pa.table({name: pa.chunked_array([part.field(name) for part in parts]) for name in ("values", "counts")})
+    found = found.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    return found["values"].combine_chunks(), found["counts_sum"].to_numpy()
+
+
+def by_parts(texts: list[bytes], found: pa.Array, times: np.ndarray, buckets: int) -> Iterator[tuple]:
+    """(bucket, grams, their counts, words, their counts) for texts and the distinct words in them."""
+    order = pc.sort_indices(found)
+    found, times = found.take(order).to_numpy(zero_copy_only=False), times[order.to_numpy()]
+    bucket = np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    names, starts = np.unique(bucket[order], return_index=True)
+    spread = dict(zip(names.tolist(), zip(np.split(found[order], starts[1:]), np.split(times[order], starts[1:]))))
+    none = found[:0], times[:0]
+    for bucket, keys, n in counted(texts, buckets):
+        yield bucket, keys, n, *spread.pop(bucket, none)
+    for bucket, part in spread.items():
+        yield bucket, np.zeros(0, np.uint64), np.zeros(0, np.int64), *part
 
 
 @dataclass
 class ContextTree:
-    """A context tree that lies in the cluster: every gram of the training texts with its count, by
-    bucket; and, on every executor, the short contexts and what they pass on to longer ones."""
+    """A context tree that lies in the cluster: every gram and word of the training texts with its
+    count, by bucket; and, on every executor, the short contexts and what they pass on to longer ones."""
 
     counts: DataFrame
     buckets: int
+    texts: int
     top: Broadcast
 
     def values(self, asked: DataFrame) -> DataFrame:
-        """(block, grams, found) for (block, bucket, grams): log10 probabilities of the last bytes."""
+        """(block, grams, found, words, times) for (block, bucket, grams, words): log10 probabilities
+        of the last bytes of grams, and how often training has the words."""
         top = self.top
 
         def look_up(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+            keys = unpacked(asked["grams"], np.uint64)
+            if not keys:
+                return pd.DataFrame({"block": [], "grams": [], "found": [], "words": [], "times": []})
             levels, given, carry = top.value
-            if len(known) and len(asked):
-                nodes = bit_nodes(joined(known["grams"], np.uint64), joined(known["n"], np.int64))
-                below, above = weigh(*nodes, None, DEPTH, TOP + 1)
+            grams, n = joined(known["grams"], np.uint64), joined(known["n"], np.int64)
+            if len(grams):
+                below, above = weigh(*bit_nodes(grams, n), None, DEPTH, TOP + 1)
                 at = np.searchsorted(levels[-1][0], above[0])
                 levels = levels + mix(below, given[at], carry[at])[0]
-            keys = unpacked(asked["grams"], np.uint64)
-            if not keys:
-                return pd.DataFrame({"block": [], "grams": [], "found": []})
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
             found = log10_by_bits(levels, distinct).astype(np.float32)[at]
             starts = np.cumsum([0, *map(len, keys[:-1])])
-            return pd.DataFrame({"block": asked["block"], "grams": asked["grams"],
-                                 "found": packed(found, starts)})
-
-        return (self.counts.groupBy("bucket").cogroup(asked.groupBy("bucket"))
-                .applyInPandas(look_up, "block long, grams binary, found binary"))
+            times = {w: t for part, n in zip(known["words"], unpacked(known["times"], np.int64))
+                     for w, t in zip(unlisted(part), n.tolist())}
+            return pd.DataFrame({
+                "block": asked["block"], "grams": asked["grams"], "found": packed(found, starts),
+                "words": asked["words"],
+                "times": [packed(np.array([times.get(w, 0) for w in unlisted(part)], np.int64), [0])[0]
+                          for part in asked["words"]]})
+
+        return (self.counts.select("bucket", "grams", "n", "words", "times").groupBy("bucket")
+                .cogroup(asked.groupBy("bucket"))
+                .applyInPandas(look_up, "block long, grams binary, found binary, words binary, times binary"))
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of every gram after the bytes before it."""
-        order, found, starts = by_bucket(keys, self.buckets)
-        rows = list(zip(range(len(found)), found.tolist(), packed(keys[order], starts)))
-        asked = self.counts.sparkSession.createDataFrame(rows, "block long, bucket long, grams binary")
+        places = placed(keys)
+        order = np.argsort(places)
+        found, starts = by_bucket(places[order], self.buckets)
+        rows = [(k, bucket, part, listed([]))
+                for k, (bucket, part) in enumerate(zip(found.tolist(), packed(keys[order], starts)))]
+        asked = self.counts.sparkSession.createDataFrame(rows, "block long, bucket long, grams binary, words binary")
         total = np.zeros(len(keys))
         total[order] = joined(self.values(asked).toPandas().sort_values("block")["found"], np.float32)
         return total
 
+    def common_words(self, least: float) -> pd.DataFrame:
+        """(word, n) for the words that training has at least ``least`` times."""
+        def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in pieces(batches, 1):
+                found = [w for part in batch["words"] for w in unlisted(part)]
+                times = joined(batch["times"], np.int64)
+                at = np.flatnonzero(times >= least)
+                yield pd.DataFrame({"word": [found[k] for k in at], "n": times[at]})
+
+        return self.counts.select("words", "times").mapInPandas(common, "word binary, n long").toPandas()
+
 
 def train_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
-    """Count the contexts of all ``docs`` and weigh the tree they make, both in the cluster.
+    """Count the contexts and words of all ``docs`` and weigh the tree they make, both in the cluster.
 
-    Every context is kept, however rare. Grams are counted before they are shuffled, so a common
-    passage crowds no task; there are more buckets for more text. Only sums for contexts of ``TOP``
-    bytes reach the driver.
+    Every context is kept, however rare. Grams and words are counted before they are shuffled, so a
+    common passage crowds no task; there are more buckets for more text. Only sums for contexts of
+    ``TOP`` bytes reach the driver.
     """
     spark, docs = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
-    buckets = max(64, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET)
+    texts, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = max(64, size // BUCKET)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in blocks(batches):
-            yield pd.DataFrame([(bucket, *packed(keys, [0]), *packed(n.astype(np.int64), [0]))
-                                for bucket, keys, n in counted(texts["body"], buckets)],
-                               columns=["bucket", "grams", "n"])
+        for rows in blocks(batches):
+            yield pd.DataFrame([(bucket, *packed(keys, [0]), *packed(n.astype(np.int64), [0]), listed(found),
+                                 *packed(times, [0]))
+                                for bucket, keys, n, found, times in by_parts(
+                                    rows["body"], *word_counts(rows["body"]), buckets)],
+                               columns=["bucket", "grams", "n", "words", "times"])
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         keys, n = merged(joined(parts["grams"], np.uint64), joined(parts["n"], np.int64))
-        return pd.DataFrame({"bucket": parts["bucket"].iloc[:1], "grams": packed(keys, [0]), "n": packed(n, [0])})
+        times: dict[bytes, int] = defaultdict(int)
+        for part, more in zip(parts["words"], unpacked(parts["times"], np.int64)):
+            for word, t in zip(unlisted(part), more.tolist()):
+                times[word] += t
+        found = sorted(times)
+        return pd.DataFrame({
+            "bucket": parts["bucket"].iloc[:1], "grams": packed(keys, [0]), "n": packed(n, [0]),
+            "words": [listed(found)], "times": packed(np.array([times[w] for w in found], np.int64), [0]),
+            "distinct": [len(found)], "total": [sum(times.values())]})
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in pieces(batches, 1):
@@ -252,16 +360,17 @@ def train_tree(docs: DataFrame, text_col: str = "text") -> ContextTree:
             node, zero, one, split = weigh(*nodes, None, DEPTH, TOP + 1)[1]
             yield pd.DataFrame({"node": node.astype(np.int64), "zero": zero, "one": one, "split": split})
 
-    schema = "bucket long, grams binary, n binary"
-    counts = stored(docs.mapInPandas(count, schema).groupBy("bucket").applyInPandas(merge, schema), "grams")
-    short = (counts.mapInPandas(sums, "node long, zero double, one double, split double")
+    schema = "bucket long, grams binary, n binary, words binary, times binary"
+    counts = stored(docs.mapInPandas(count, schema).groupBy("bucket")
+                    .applyInPandas(merge, f"{schema}, distinct long, total long"), "grams")
+    short = (counts.select("grams", "n").mapInPandas(sums, "node long, zero double, one double, split double")
              .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zero", "one", "split")))
              .toPandas().sort_values("node"))
     if short.empty:
         short = pd.DataFrame({"node": [0], "zero": [0.0], "one": [0.0], "split": [0.0]})
     levels, _ = weigh(short["node"].to_numpy(np.uint64), *(short[c].to_numpy() for c in ("zero", "one", "split")),
                       TOP, 0)
-    return ContextTree(counts, buckets, spark.sparkContext.broadcast(mix(levels, np.zeros(1), np.ones(1))))
+    return ContextTree(counts, buckets, texts, spark.sparkContext.broadcast(mix(levels, np.zeros(1), np.ones(1))))
 
 
 def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -278,49 +387,36 @@ def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Lookup:
-    """Values of the grams of a block. Most are found in a table of hashed places; grams that lost
-    their place to another are searched."""
+    """Values of the grams of a block, in tables of hashed places: grams that lost their place to
+    another are in the next, smaller table."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.shift = np.uint64(64 - max(1, (2 * len(keys)).bit_length()))
-        self.places = np.zeros(1 << (64 - int(self.shift)), np.int32)
-        self.places[(self.keys * MIX) >> self.shift] = np.arange(len(keys))
-
-    def log10(self, texts: list[bytes]) -> np.ndarray:
+        self.tables = []
+        while len(keys):
+            shift = np.uint64(64 - len(keys).bit_length())
+            at = (keys * MIX) >> shift
+            # No gram has all bits set.
+            known, found = np.full(1 << (64 - int(shift)), ~np.uint64(0)), np.zeros(1 << (64 - int(shift)), np.float32)
+            known[at], found[at] = keys, values
+            self.tables.append((shift, known, found))
+            lost = known[at] != keys
+            keys, values = keys[lost], values[lost]
+
+    def log10(self, texts: Iterable[bytes]) -> np.ndarray:
         """Log10 probability of each text."""
-        sums, held, size = [], [], 0
-        for k, text in enumerate(texts):
-            held.append(grams(text))
-            size += len(held[-1])
-            if size >= SLICE or k == len(texts) - 1:
-                keys = np.concatenate(held)
-                at = self.places[(keys * MIX) >> self.shift]
-                lost = np.flatnonzero(self.keys[at] != keys)
-                at[lost] = np.searchsorted(self.keys, keys[lost])
-                starts = np.cumsum([0, *map(len, held[:-1])])
-                sums.append(np.add.reduceat(self.values[at].astype(float), starts))
-                held, size = [], 0
+        sums = [np.zeros(0)]
+        for held in slices(texts):
+            keys = grams(*held)
+            total, left = np.zeros(len(keys)), slice(None)
+            for shift, known, found in self.tables:
+                at = (keys * MIX) >> shift
+                total[left] = found[at]
+                lost = np.flatnonzero(known[at] != keys)
+                keys, left = keys[lost], lost if isinstance(left, slice) else left[lost]
+            sums.append(np.add.reduceat(total, np.cumsum([0, *(len(t) + 1 for t in held[:-1])])))
         return np.concatenate(sums)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts, with one end (an empty word) for each text."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        for batch in pieces(batches):
-            for text in batch["text"]:
-                seen.update(words(text))
-                seen[b""] += 1
-            if len(seen) > 100_000:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-
-    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 rarest: int = 1 << 20) -> DataFrame:
     """Score every text by the context tree and by single words, both learned from ``training``.
@@ -330,57 +426,59 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     tree's log10 probability of the text; null texts count as empty. ``bits_per_byte`` is the code
     length per byte that the tree needs. Rows that repeat an id and text are scored alike.
 
-    The end and words that make up at least one in ``rarest`` tokens are broadcast, so never more than that many;
-    only rarer words are shuffled to their counts, and none of those can crowd one task.
+    Words that make up at least one in ``rarest`` tokens are broadcast, so never more than that many; a
+    block of texts asks for each rarer word once, as for its grams.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    training = training.select(F.col(text_col).alias("text"))
-    tree = train_tree(training)
-    buckets = tree.buckets
-    counts = stored(word_counts(training), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.filter((F.col("n") * rarest >= total) | (F.octet_length("word") == 0)).toPandas()
-    known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), np.log10(top["n"] + 1).tolist())))
+    tree = train_tree(training, text_col)
+    buckets, ends = tree.buckets, tree.texts
+    distinct, total = tree.counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "total"))).first()
+    distinct, total = distinct + (ends > 0), total + ends
+    top = tree.common_words(total / rarest)
+    known = spark.sparkContext.broadcast(
+        (pa.array(top["word"], pa.large_binary()), np.log10(top["n"].to_numpy() + 1.0)))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 32
-        for block, texts in enumerate(blocks(batches), first):
-            yield from pieces([texts.assign(block=block, bucket=None, grams=None)])
-            asked = [(bucket, *packed(keys, [0])) for bucket, keys, _ in counted(texts["body"], buckets)]
-            yield pd.DataFrame(asked, columns=["bucket", "grams"]).assign(id=None, body=None, block=block)
+        for block, rows in enumerate(blocks(batches), first):
+            for piece in pieces([rows]):
+                yield pd.DataFrame({"block": [block], "texts": [zlib.compress(pickle.dumps(piece), 1)],
+                                    "bucket": None, "grams": None, "words": None})
+            seen, n = word_counts(rows["body"])
+            rare = pc.invert(pc.is_in(seen, value_set=known.value[0]))
+            asked = [(bucket, *packed(keys, [0]), listed(found)) for bucket, keys, _, found, _ in
+                     by_parts(rows["body"], seen.filter(rare), n[rare.to_numpy(zero_copy_only=False)], buckets)]
+            yield pd.DataFrame(asked, columns=["bucket", "grams", "words"]).assign(block=block, texts=None)
+
+    def by_words(bodies: pd.Series, values: pd.DataFrame) -> dict[str, np.ndarray]:
+        found, logs = known.value
+        rare = pa.array([w for part in values["words"] for w in unlisted(part)], pa.large_binary())
+        logs = np.concatenate([logs, np.log10(joined(values["times"], np.int64) + 1.0)])
+        each = split(bodies)
+        logs = logs[pc.index_in(each.flatten(), value_set=pa.concat_arrays([found, rare])).to_numpy()]
+        n = pc.list_value_length(each).fill_null(0).to_numpy()
+        text = np.repeat(np.arange(len(n)), n)
+        # Only words that training lacks have a logarithm of zero.
+        return {"n_tokens": n + 1, "n_known": np.bincount(text, logs > 0, len(n)).astype(np.int64) + (ends > 0),
+                "base": np.bincount(text, logs, len(n)) + math.log10(ends + 1)}
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        table, rows = known.value, []
+        rows = pd.concat([pickle.loads(zlib.decompress(part)) for part in texts["texts"]], ignore_index=True)
+        found = by_words(rows["body"], values)
         lookup = Lookup(joined(values["grams"], np.uint64), joined(values["found"], np.float32))
-        for text, value in zip(texts["body"], lookup.log10(texts["body"])):
-            found = text.split()
-            logs = [table.get(w) for w in found]
-            rare = Counter(w for w, v in zip(found, logs) if v is None) if None in logs else {}
-            logs = [v for v in logs if v is not None] + [table.get(b"", 0.0)]
-            rows.append((len(found) + 1, len(logs) - (b"" not in table), math.fsum(logs), value,
-                         len(text) + 1, list(rare), list(rare.values())))
-        return pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "bytes", "rare", "times"]
-                            ).assign(id=texts["id"].to_numpy())
+        return pd.DataFrame({"id": rows["id"], **found, "score": lookup.log10(rows["body"]),
+                             "bytes": rows["body"].map(len) + 1})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    asked = stored(docs.mapInPandas(ask, f"id {id_type}, body binary, block long, bucket long, grams binary"),
-                   "blocks")
-    texts = asked.filter("bucket IS NULL").select("block", "id", "body")
-    values = tree.values(asked.filter("bucket IS NOT NULL").select("block", "bucket", "grams"))
+    asked = stored(docs.mapInPandas(ask, "block long, texts binary, bucket long, grams binary, words binary"), "blocks")
+    texts = asked.filter("bucket IS NULL").select("block", "texts")
+    values = tree.values(asked.filter("bucket IS NOT NULL").select("block", "bucket", "grams", "words"))
     scored = texts.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(
-        score, f"id {id_type}, n_tokens long, known long, base double, score double, "
-               "bytes long, rare array<binary>, times array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-    rare = (rare.select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
-            .join(counts, "word").groupBy("row")
-            .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("value")))
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + zero("more")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("value") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        score, f"id {id_type}, n_tokens long, n_known long, base double, score double, bytes long")
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
         "score", (-F.col("score") * math.log2(10) / F.col("bytes")).alias("bits_per_byte"))
 
 

@@ -6,6 +6,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fraudlens.llm import contexttree, exact, language, mixing, sharding, shingles, tokens, toxicity, urls, vectors
 from fraudlens.llm.common import components, words
+from fraudlens.sources.storage import shared_dir
 from tests.oracle import duckdb_rows
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, label int"
@@ -291,6 +293,17 @@ def test_rare_contexts_are_learned_however_long_the_corpus(spark):
     assert found.bits_per_byte < 1.5
 
 
+def test_likelihood_stores_little_beside_the_texts(spark):
+    draw = random.Random(5)
+    vocabulary = prose(draw, 2000).split()
+    texts = [" ".join(draw.choices(vocabulary, k=3000)) for _ in range(400)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = lambda: sum(p.stat().st_size for p in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    assert contexttree.score_texts(corpus, corpus).count() == len(texts)
+    assert stored() - before < 1.5 * sum(map(len, texts))
+
+
 def test_components_of_chains_and_nulls(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 102), (102, 101), (None, 5), (7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
