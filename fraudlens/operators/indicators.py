fraud_indicators: let all detectors read the same stored transactions

Symptom: the query shuffled 1,069 MB and read 1,240 MB of shuffles for 0.09 GB of tables, as each detector dropped repeated transactions and looked customers up again.
Evidence: five shuffles by transaction_id and three by account_id carried every transaction; 3.8 million rows were read for 630,000 transactions.
Fix: indicator_flags drops repeats and attaches customers once, stores the rows and passes them to the rules, device, IP and amount detectors.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 919 s, shuffle 10.82 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.64 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 457 -> 445 MB; at 6 GB of input CPU 4645 -> 3301 s, shuffle 72.89 -> 42.17 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 3.83 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 449 -> 436 MB; with hot keys, at 1 GB of input CPU 1196 -> 931 s, shuffle 10.82 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.64 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 457 -> 445 MB.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.expressions import fraud_flag, rate_pct, ts_micros
-from fraudlens.functions.model import current_labels, customer_of_account, customer_transactions
+from fraudlens.functions.model import (current_labels, customer_of_account, customer_transactions,
+                                       distinct_transactions, with_customer)
+from fraudlens.functions.sequence import materialise
 from fraudlens.operators.amounts import amount_anomalies
 from fraudlens.operators.devices import ip_changes, new_device_flags
 from fraudlens.operators.geography import first_seen_country_ids
@@ -45,12 +47,19 @@ def takeover_signals(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 
 # -------- indicator_flags
 def indicator_flags(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All seven indicator flags per distinct transaction."""
-    flags = rule_flags(txns, accounts)
-    nd = new_device_flags(txns).where(F.col("new_device")).select(
+    """All seven indicator flags per distinct transaction.
+
+    Repeated transactions are dropped and customers looked up once; all detectors read the stored rows.
+    """
+    seen = materialise(distinct_transactions(txns).select(
+        "transaction_id", "account_id", "transaction_timestamp", "amount", "channel", "location_country",
+        "latitude", "longitude", "device_type", "ip_address", ts_micros("transaction_timestamp").alias("_m")))
+    rows = materialise(with_customer(seen.drop("device_type", "ip_address"), accounts, "left"))
+    flags = rule_flags(txns, accounts, rows=rows)
+    nd = new_device_flags(txns, rows=seen).where(F.col("new_device")).select(
         "transaction_id", F.lit(True).alias("_nd"))
-    ip = _ids(ip_changes(txns), "_ip")
-    am = _ids(amount_anomalies(txns, accounts), "_am")
+    ip = _ids(ip_changes(txns, rows=seen), "_ip")
+    am = _ids(amount_anomalies(txns, accounts, customer_rows=rows.where(F.col("customer_id").isNotNull())), "_am")
     out = (flags.join(nd, "transaction_id", "left").join(ip, "transaction_id", "left")
            .join(am, "transaction_id", "left"))
     return out.select(
