backtest_alert_rules: shuffle each transaction once per window and twice for the previous row

Symptom: for 0.09 GB of tables the query wrote and read 547 MB of shuffles.
Evidence: the velocity window shuffled a second row per transaction to mark where its window begins (83 MB), the previous-row helper shuffled all rows four times (150 MB), and all measured transactions were joined back although few can hit a rule.
Fix: window_totals subtracts a frame that ends before the window instead of adding rows; previous_row sends only the first row of each time bucket on to the pass over a whole customer; only rows that some setting can flag are joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 410 s, shuffle 5.82 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 312 MB; at 6 GB of input CPU 2246 -> 1856 s, shuffle 37.19 -> 26.46 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 369 -> 304 MB; with hot keys, at 1 GB of input CPU 608 -> 485 s, shuffle 5.82 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 312 MB.

@@ -11,12 +11,12 @@ entity's timeline into fixed time buckets and partition by (entity, bucket):
   the next bucket's start into that bucket as context rows, so bounded
   look-back windows are complete inside each (entity, bucket) partition.
 * ``window_totals`` gives counts and sums over a look-back window as running
-  totals minus running totals at the window's lower edge, and
+  totals minus the totals of all rows before the window, and
   ``window_distinct_counts`` counts distinct values as overlapping intervals;
   both only sort, so a dense window costs no more than a sparse one.
 * ``prior_totals`` and ``previous_row`` carry unbounded history across
-  buckets: a small per-(entity, bucket) summary is scanned in bucket order
-  (its size is bounded by the number of buckets, not rows) and joined back.
+  buckets: one row per (entity, bucket) is scanned in bucket order, so the
+  scan's size is bounded by the number of buckets, not rows.
 
 Rows are ordered by (micros, id); ``id`` breaks ties between equal times.
 """
@@ -90,17 +90,22 @@ def prior_totals(df: DataFrame, key: str, micros: str, id_col: str,
 
 def previous_row(df: DataFrame, key: str, micros: str, id_col: str, payload: list[str],
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, name: str = "prev") -> DataFrame:
-    """Add struct ``name`` holding (m, id, *payload) of the key's previous row, NULL for the first."""
-    rows = df.withColumn(BUCKET, bucket_of(F.col(micros), bucket_seconds))
-    record = F.struct(F.col(micros).alias("m"), F.col(id_col).alias("id"),
-                      *[F.col(p) for p in payload])
-    last = rows.groupBy(key, BUCKET).agg(F.max(record).alias("_last"))
-    carried = last.select(key, BUCKET, F.lag("_last").over(
-        Window.partitionBy(key).orderBy(BUCKET)).alias("_carry"))
+    """Add struct ``name`` holding (m, id, *payload) of the key's previous row, NULL for the first.
+
+    Only the first row of each time bucket needs a row of an earlier bucket, so only those rows go on
+    to the pass over the whole key.
+    """
+    fields = {"m": micros, "id": id_col, **{p: p for p in payload}}
     within = Window.partitionBy(key, BUCKET).orderBy(micros, id_col)
-    return (rows.join(carried, [key, BUCKET], "inner")
-            .withColumn(name, F.coalesce(F.lag(record).over(within), F.col("_carry")))
-            .drop(BUCKET, "_carry"))
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Field by field, so that both branches below read one shuffle of plain rows.
+    rows = df.withColumn(BUCKET, bucket_of(F.col(micros), bucket_seconds)).select(
+        "*", F.struct(*[F.lag(c).over(within).alias(f) for f, c in fields.items()]).alias(name),
+        F.struct(*[F.last(c).over(whole).alias(f) for f, c in fields.items()]).alias("_last"))
+    begins = F.col(name).m.isNull()
+    carried = F.lag("_last").over(Window.partitionBy(key).orderBy(BUCKET))
+    return (rows.where(~begins).unionByName(rows.where(begins).withColumn(name, carried))
+            .where(F.col(key).isNotNull() & F.col(micros).isNotNull()).drop(BUCKET, "_last"))
 
 
 def window_totals(rows: DataFrame, keys: list[str], micros: str, id_col: str,
@@ -111,41 +116,20 @@ def window_totals(rows: DataFrame, keys: list[str], micros: str, id_col: str,
 
     The window of row t holds the rows u of the same ``keys`` with
     t.time - span <= u.time and u not after t in (time, id) order. Each total is
-    a running total at t minus the running total at a probe row placed at
-    t.time - span, so only incremental (unbounded-preceding) frames are used and
-    the cost does not grow with how many rows a window holds. The probe's total
-    reaches its row through a window keyed by the row id inside the same
-    (keys, time bucket) partition, so no extra shuffle is needed.
+    a running total at t minus the total of the rows before t.time - span. Both
+    frames only grow as t moves on, so the cost does not depend on how many rows
+    a window holds, and one shuffle and one sort serve both.
     """
     sums = sums or {}
-    names = list(sums)
     span = lookback_seconds * MICROS
-    size = max(bucket_seconds, lookback_seconds)
-    base = rows.withColumn("_t", F.col(micros)).withColumn("_target", F.col(id_col))
-    for n in names:
-        base = base.withColumn("_v_" + n, sums[n])
-    b = lookback_buckets(base, "_t", lookback_seconds, size)
-    data = b.withColumn("_kind", F.lit(1))
-    probes = b.where(~F.col(CONTEXT)).select(
-        *keys, BUCKET, CONTEXT, (F.col("_t") - F.lit(span)).alias("_t"), "_target",
-        F.lit(0).alias("_kind"))
-    both = data.unionByName(probes, allowMissingColumns=True)
-    running = (Window.partitionBy(*keys, BUCKET).orderBy("_t", "_kind", "_target")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = both.select("*", F.sum("_kind").over(running).alias("_rc"),
-                         *[F.sum("_v_" + n).over(running).alias("_rs_" + n) for n in names])
-    pair = Window.partitionBy(*keys, BUCKET, "_target")
-    probe = F.col("_kind") == 0
-    out = totals.select(
-        "*", F.max(F.when(probe, F.col("_rc"))).over(pair).alias("_pc"),
-        *[F.max(F.when(probe, F.col("_rs_" + n))).over(pair).alias("_ps_" + n) for n in names])
-    own = out.where((F.col("_kind") == 1) & ~F.col(CONTEXT))
-    result = own.withColumn(count_name, (F.col("_rc") - F.col("_pc")).cast("long"))
-    for n in names:
-        result = result.withColumn(n, F.col("_rs_" + n) - F.coalesce(F.col("_ps_" + n), F.lit(0)))
-    helper = ["_t", "_target", "_kind", "_rc", "_pc", BUCKET, CONTEXT]
-    helper += [c for n in names for c in ("_v_" + n, "_rs_" + n, "_ps_" + n)]
-    return result.drop(*helper)
+    b = lookback_buckets(rows, micros, lookback_seconds, max(bucket_seconds, lookback_seconds))
+    entity = Window.partitionBy(*keys, BUCKET)
+    upto = entity.orderBy(micros, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = entity.orderBy(micros).rangeBetween(Window.unboundedPreceding, -span - 1)
+    one = F.count(F.lit(1))
+    totals = b.select("*", (one.over(upto) - one.over(before)).alias(count_name), *[
+        (F.sum(v).over(upto) - F.coalesce(F.sum(v).over(before), F.lit(0))).alias(n) for n, v in sums.items()])
+    return totals.where(~F.col(CONTEXT)).drop(BUCKET, CONTEXT)
 
 
 def window_distinct_counts(rows: DataFrame, keys: list[str], value: Column, micros: str,

@@ -51,8 +51,10 @@ def backtest_alert_rules(txns: DataFrame, accounts: DataFrame, labels: DataFrame
     known = rows.where(F.col("customer_id").isNotNull())
     bursts = window_totals(known.select("transaction_id", "customer_id", "_m"), ["customer_id"], "_m",
                            "transaction_id", settings.velocity_seconds, bucket_seconds=settings.bucket_seconds)
+    # Transactions that no setting can flag need no join.
+    bursts = bursts.where(F.col("window_count") >= min(choices["velocity"]))
     moved = since_other_country(known.select("transaction_id", "customer_id", "location_country", "_m"),
-                                max(choices["geographic"]), settings.bucket_seconds)
+                                max(choices["geographic"]), settings.bucket_seconds).where("_apart IS NOT NULL")
     travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds, customer_rows=known)
               .where("flagged").select("transaction_id", F.lit(True).alias("_travel")))
     verdicts = (current_labels(labels, ("label_id", "labeled_at", "is_fraud"))

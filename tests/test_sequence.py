@@ -1,6 +1,7 @@
 """The time-bucketed sequence helpers against brute force on small made-up rows."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,27 @@ def test_window_values_match_brute_force(spark):
         got = {r.id: r.vals for r in window_values(df, ["k"], value, "m", "id", 300,
                                                    bucket_seconds=bucket, name="vals").collect()}
         assert got == want, bucket
+
+
+def _finished_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_rows_are_shuffled_once_for_windows_and_twice_for_the_previous_row(spark):
+    df = spark.createDataFrame(_rows(), "k string, m long, id string, v long")
+    windows = _finished_plan(window_totals(df, ["k"], "m", "id", 300, {"s": F.col("v")}))
+    assert len(re.findall("[-:] Exchange ", windows)) == 1 and "Union" not in windows
+    before = _finished_plan(previous_row(df, "k", "m", "id", ["v"], bucket_seconds=600))
+    assert len(re.findall("[-:] Exchange ", before)) == 2
+
+
+def test_rows_without_key_or_time(spark):
+    df = spark.createDataFrame([("a", None, "untimed", 7), ("a", 10, "x", None), ("a", 10 ** 12, "y", 2),
+                                ("b", 5, "alone", 1), (None, 5, "nobody", 3)], "k string, m long, id string, v long")
+    found = {r.id: r.prev and tuple(r.prev) for r in previous_row(df, "k", "m", "id", ["v"]).collect()}
+    assert found == {"x": (None, "untimed", 7), "y": (10, "x", None), "alone": None}
+    totals = window_totals(df, ["k"], "m", "id", 300, {"s": F.col("v")})
+    assert totals.columns == ["k", "m", "id", "v", "window_count", "s"]
+    assert {r.id: (r.window_count, r.s) for r in totals.collect()} == {
+        "x": (1, None), "y": (1, 2), "alone": (1, 1), "nobody": (1, 3)}
