run_incremental_alerts: keep only the columns that rules read and join back only hits

Symptom: for 0.05 GB of tables the job wrote 585 MB and read 628 MB of shuffles.
Evidence: writing the day history shuffled all 17 transaction columns (146 MB); velocity and country hops then sent a flag for every transaction through three joins (69 MB), though few are true.
Fix: the stream keeps the eight columns that the rules use; rule_flags joins back only transactions that hit a rule; hop_flags adds rows without country or time by a union instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 560 s, shuffle 7.50 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.34 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 193 MB; at 6 GB of input CPU 2968 -> 2254 s, shuffle 46.99 -> 30.04 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 8.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 858 -> 506 s, shuffle 7.47 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.34 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 193 MB.

@@ -165,8 +165,9 @@ def hop_flags(rows: DataFrame, seconds: int = 3600,
                     (F.col("_other").isNotNull()
                      & (F.col("_other") >= F.col("_m") - F.lit(seconds * MICROS)))
                     .alias("country_hop")))
-    return rows.select("transaction_id").join(hops, "transaction_id", "left").select(
-        "transaction_id", F.coalesce("country_hop", F.lit(False)).alias("country_hop"))
+    # A row without country or time ends no hop.
+    others = rows.where(F.col("location_country").isNull() | F.col("_m").isNull())
+    return hops.unionByName(others.select("transaction_id", F.lit(False).alias("country_hop")))
 
 
 def geo_risk_score(txns: DataFrame, accounts: DataFrame,

@@ -64,12 +64,13 @@ def rule_flags(txns: DataFrame, accounts: DataFrame,
     velocity = window_totals(known.select("transaction_id", "customer_id", "_m"), ["customer_id"],
                              "_m", "transaction_id", settings.velocity_seconds,
                              bucket_seconds=settings.bucket_seconds)
-    windowed = velocity.select("transaction_id", (F.col("window_count") >= settings.velocity_count)
-                               .alias("_vel"))
+    # Only transactions that hit a rule are joined back; all others get false.
+    windowed = velocity.where(F.col("window_count") >= settings.velocity_count).select(
+        "transaction_id", F.lit(True).alias("_vel"))
     if moves is None:
         hops = hop_flags(known, settings.geo_seconds, settings.bucket_seconds)
-        windowed = windowed.join(hops.select("transaction_id", F.col("country_hop").alias("_hop")),
-                                 "transaction_id")
+        windowed = windowed.join(hops.where("country_hop").select("transaction_id", F.lit(True).alias("_hop")),
+                                 "transaction_id", "full")
         travel = (impossible_travel(txns, accounts, bucket_seconds=settings.bucket_seconds,
                                     customer_rows=rows.where(F.col("customer_id").isNotNull()))
                   .where(F.col("flagged")).select("transaction_id", F.lit(True).alias("_it")))

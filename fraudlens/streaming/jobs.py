@@ -69,7 +69,8 @@ def run_incremental_alerts(spark: SparkSession, txn_stream: DataFrame, accounts:
 
     sink = DayRecomputeSink(f"{out_dir}/history", f"{out_dir}/alerts", compute,
                             result_time="alert_timestamp", reach_days=REACH_DAYS)
-    run_available(txn_stream, sink, f"{out_dir}/checkpoint")
+    run_available(txn_stream.select("transaction_id", "account_id", "transaction_timestamp", "amount", "channel",
+                                    "location_country", "latitude", "longitude"), sink, f"{out_dir}/checkpoint")
     return read_alerts(spark, f"{out_dir}/alerts")
 
 

@@ -43,3 +43,15 @@ def test_detector_flags_something(spark, sf001, query):
         assert df.where(~df[flag[0]]).count() > 0
     else:
         assert df.count() > 0
+
+
+def test_hop_flags_have_every_row_and_need_no_join(spark):
+    hour = 3600 * 10 ** 6
+    rows = spark.createDataFrame(
+        [("a", "c", "USA", 0), ("b", "c", None, 5), ("c", "c", "FRA", 10), ("d", "c", "FRA", hour), ("e", "c", "FRA", 2 * hour),
+         ("f", "c", "USA", None), ("g", "d", "USA", 10)],
+        "transaction_id string, customer_id string, location_country string, _m long")
+    flags = geography.hop_flags(rows)
+    assert {r.transaction_id: r.country_hop for r in flags.collect()} == {
+        "a": False, "b": False, "c": True, "d": True, "e": False, "f": False, "g": False}
+    assert "Join" not in flags._jdf.queryExecution().optimizedPlan().toString()

@@ -64,6 +64,8 @@ def test_run_incremental_alerts_equals_batch(spark, odd_dir, tmp_path):
                                        "2100-01-01 00:00:00")
     assert want.count() > 0
     _same(got.select(*ALERT_COLUMNS), want.select(*ALERT_COLUMNS))
+    kept = set(spark.read.parquet(str(tmp_path / "out" / "history")).columns)
+    assert "amount" in kept and not kept & {"merchant_id", "description", "reference_id", "ip_address"}
 
 
 def test_stream_velocity_equals_batch(spark, odd_dir, tmp_path):
